@@ -132,4 +132,6 @@ def window_apply(
     df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str
 ) -> DataFrame:
     """Run a user pandas function over all rows of each window (``keys`` include the window)."""
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    from weir.functions.udf import grouped_map
+
+    return grouped_map(df, keys, fn, schema)

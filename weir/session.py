@@ -78,3 +78,32 @@ def remove_own_dir(spark: SparkSession, folder: str) -> None:
     fs, jpath = hadoop_fs(spark, folder)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+_SHIPPED_CONF = "spark.weir.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``weir`` importable in Python workers by adding it to the context's Python files.
+
+    Python UDFs defined in this package refer to its modules by name, so executors need
+    the package too.  The package is zipped once per Spark context on the driver and
+    distributed with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = sc.applicationId
+    if spark.conf.get(_SHIPPED_CONF, None) == marker:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="weir-pyfiles-"), "weir.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("weir", os.path.relpath(full, pkg)))
+    sc.addPyFile(out)
+    spark.conf.set(_SHIPPED_CONF, marker)

@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from weir.session import ship_package
+
 
 def print_rows(df: DataFrame, column: str, to_stderr: bool = False) -> DataFrame:
     """Print ``column`` of every row, one line each, and pass the rows through unchanged.
@@ -25,6 +27,7 @@ def print_rows(df: DataFrame, column: str, to_stderr: bool = False) -> DataFrame
                 out.flush()
             yield pdf
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(_tee, df.schema)
 
 
