@@ -107,6 +107,13 @@ class Accumulator:
     def result(self, acc: Any) -> Any:
         raise NotImplementedError
 
+    def add_groups(self, grouped) -> dict:
+        """Fold every key of a pandas ``groupby`` at once; returns ``{key: accumulator}``.
+
+        Override with a vectorised form when ``add`` is a plain pandas reduction.
+        """
+        return {k: self.add(self.create(), rows) for k, rows in grouped}
+
 
 def aggregate_with(
     df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: T.DataType, out: str = "result"
@@ -127,10 +134,10 @@ def aggregate_with(
         for batch in batches:
             if not len(batch):
                 continue
-            for k, rows in batch.groupby(keys, dropna=False, sort=False):
+            for k, a in acc.add_groups(batch.groupby(keys, dropna=False, sort=False)).items():
                 k = k if isinstance(k, tuple) else (k,)
                 k = tuple(None if _is_missing(x) else x for x in k)
-                accs[k] = acc.add(accs[k] if k in accs else acc.create(), rows)
+                accs[k] = acc.merge(accs[k], a) if k in accs else a
         if accs:
             yield pd.DataFrame(
                 [(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "__acc"]
@@ -159,10 +166,14 @@ def grouped_map(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     order: Sequence[str] = (),
+    whole_groups: bool = False,
 ) -> DataFrame:
     """Apply ``fn`` to all rows of each group (sorted by ``order``), many groups per Arrow batch.
 
     ``fn`` returns the group's output rows as a DataFrame, or a single row as a dict.
+    With ``whole_groups=True`` it is called once per chunk of complete groups instead
+    (a DataFrame holding several whole groups), which lets it use vectorised pandas
+    grouping.
 
     Rows are hash-partitioned by ``keys`` and sorted within partitions, so a group's rows
     are contiguous; groups are cut out of each batch with pandas, and a group that spans
@@ -182,9 +193,9 @@ def grouped_map(
             last = gid.iloc[-1]
             done, pending = batch[gid != last], batch[gid == last]
             if len(done):
-                yield _apply_groups(done, keys, fn)
+                yield fn(done) if whole_groups else _apply_groups(done, keys, fn)
         if pending is not None and len(pending):
-            yield _apply_groups(pending, keys, fn)
+            yield fn(pending) if whole_groups else _apply_groups(pending, keys, fn)
 
     ship_package(df.sparkSession)
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)

@@ -129,9 +129,17 @@ def count_window_sliding(numbered: DataFrame, key: str, n: str, size: int, slide
 # ---------------------------------------------------------------- user function over windows
 
 def window_apply(
-    df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: T.StructType | str,
+    whole_groups: bool = False,
 ) -> DataFrame:
-    """Run a user pandas function over all rows of each window (``keys`` include the window)."""
+    """Run a user pandas function over all rows of each window (``keys`` include the window).
+
+    With ``whole_groups=True`` the function receives several complete windows at once
+    and groups them itself (vectorised); otherwise it is called once per window.
+    """
     from weir.functions.udf import grouped_map
 
-    return grouped_map(df, keys, fn, schema)
+    return grouped_map(df, keys, fn, schema, whole_groups=whole_groups)

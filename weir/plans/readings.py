@@ -50,8 +50,13 @@ def keyed_readings(spark: SparkSession, base: str) -> DataFrame:
     return readings(spark, base).where(F.col("sensor_id").isNotNull())
 
 
-ORDER = [F.col("arrival"), F.col("reading_id")]
-NUMERIC_ORDER = [F.unix_micros(F.col("arrival")), F.col("reading_id")]
+def _order():
+    """Arrival order, ties broken by delivery id."""
+    return [F.col("arrival"), F.col("reading_id")]
+
+
+def _numeric_order():
+    return [F.unix_micros(F.col("arrival")), F.col("reading_id")]
 
 
 def _key_blocks():
@@ -186,7 +191,7 @@ SELECT reading_id, ts, CAST(ts % 2 AS INTEGER) AS shard FROM sensor_readings
 
 def sensor_running_max(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the sensor's highest level so far; other fields from its first reading."""
-    out = running_first_and_max(keyed_readings(spark, base), "sensor_id", ORDER, _key_blocks(), "vc", ["reading_id", "ts"])
+    out = running_first_and_max(keyed_readings(spark, base), "sensor_id", _order(), _key_blocks(), "vc", ["reading_id", "ts"])
     return out.select(
         "reading_id", "sensor_id", F.col("first_reading_id"), F.col("first_ts").alias("ts"), F.col("max_vc").alias("vc")
     )
@@ -204,7 +209,7 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival, reading_id ROWS BETWEEN UN
 
 def sensor_running_max_by(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the whole reading holding the sensor's highest level so far."""
-    out = running_max_by(keyed_readings(spark, base), "sensor_id", NUMERIC_ORDER, _key_blocks(), "vc", ["reading_id", "ts", "vc"])
+    out = running_max_by(keyed_readings(spark, base), "sensor_id", _numeric_order(), _key_blocks(), "vc", ["reading_id", "ts", "vc"])
     return out.select(
         "reading_id", "sensor_id", F.col("best_reading_id").alias("best_id"), F.col("best_ts").alias("ts"), F.col("best_vc").alias("vc")
     )
@@ -224,7 +229,7 @@ SELECT reading_id, sensor_id, best.id AS best_id, best.ts AS ts, best.vc AS vc F
 
 def sensor_running_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Fold a sensor's readings in arrival order: first reading's time, summed level."""
-    out = running_fold(keyed_readings(spark, base), "sensor_id", ORDER, _key_blocks(), "vc", ["ts"])
+    out = running_fold(keyed_readings(spark, base), "sensor_id", _order(), _key_blocks(), "vc", ["ts"])
     return out.select("reading_id", "sensor_id", F.col("first_ts").alias("ts"), F.col("sum_vc").alias("vc_sum"))
 
 
@@ -277,7 +282,7 @@ def _arrival_windows(spark: SparkSession, base: str) -> DataFrame:
 def sensor_process_time_window(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s of arrival: count, formatted bounds and the reading ids in order."""
     g = _arrival_windows(spark, base).groupBy("sensor_id", "w").agg(
-        F.count(F.lit(1)).alias("row_count"), ordered_ids(ORDER, F.col("reading_id")).alias("reading_ids")
+        F.count(F.lit(1)).alias("row_count"), ordered_ids(_order(), F.col("reading_id")).alias("reading_ids")
     )
     return g.select("sensor_id", *window_bounds(), "row_count", *[c for c in _texts_from_w()], "reading_ids")
 
@@ -301,7 +306,7 @@ FROM w GROUP BY sensor_id, s
 def sensor_process_time_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s of arrival: the first reading's id and time, and the level sum."""
     g = _arrival_windows(spark, base).groupBy("sensor_id", "w").agg(
-        first_in_order(ORDER, {"id": F.col("reading_id"), "ts": F.col("ts")}).alias("first"),
+        first_in_order(_order(), {"id": F.col("reading_id"), "ts": F.col("ts")}).alias("first"),
         sum_or_null(F.col("vc")).alias("vc_sum"),
     )
     return g.select("sensor_id", *window_bounds(), F.col("first.id").alias("first_id"), F.col("first.ts").alias("ts"), "vc_sum")
@@ -438,7 +443,7 @@ SENSOR_DYNAMIC_SESSION_WINDOW_SQL = SENSOR_SESSION_WINDOW_SQL.replace(
 # ------------------------------------------------------------------ count and global windows
 
 def _numbered(spark: SparkSession, base: str) -> DataFrame:
-    return running_count(keyed_readings(spark, base), ["sensor_id"], ORDER, _key_blocks(), out="rn")
+    return running_count(keyed_readings(spark, base), ["sensor_id"], _order(), _key_blocks(), out="rn")
 
 
 def sensor_count_window(spark: SparkSession, base: str, size: int = 5) -> DataFrame:
@@ -489,7 +494,7 @@ def sensor_global_window(spark: SparkSession, base: str, spike: int = 5000) -> D
     """
     r = keyed_readings(spark, base)
     out = segmented_scan(
-        r, ["sensor_id"], ORDER, _key_blocks(),
+        r, ["sensor_id"], _order(), _key_blocks(),
         {"row_count": ("sum", F.lit(1).cast("bigint")), "vc_sum": ("sum", F.col("vc").cast("bigint")),
          "vc_max": ("max", F.col("vc"))},
     )
@@ -518,7 +523,7 @@ def _classified(spark: SparkSession, base: str, delay: int, lateness: int, keyed
 def _kept_windows(classified: DataFrame) -> DataFrame:
     g = classified.where(F.col("class") == late.ON_TIME).groupBy("sensor_id", "start_s", "end_s").agg(
         F.sum("copies").alias("row_count"),
-        ordered_ids(ORDER, F.col("reading_id"), F.col("copies")).alias("reading_ids"),
+        ordered_ids(_order(), F.col("reading_id"), F.col("copies")).alias("reading_ids"),
     )
     return g.select(
         "sensor_id",
@@ -566,7 +571,7 @@ SENSOR_BOUNDED_DISORDER_WINDOW_SQL = _CLASSIFIED_SQL.format(delay=3, lateness=0)
 def allowed_lateness_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Window firings per sensor with a 3 s delay and 2 s of allowed lateness: one row per firing."""
     c = _classified(spark, base, DELAY_SECONDS, LATENESS_SECONDS)
-    f = late.firings(c, ["sensor_id"], ORDER, value="vc")
+    f = late.firings(c, ["sensor_id"], _order(), value="vc")
     return f.select(
         "sensor_id",
         F.timestamp_seconds("start_s").alias("window_start"),

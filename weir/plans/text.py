@@ -100,3 +100,14 @@ def word_count_stream(spark: SparkSession, base: str, folder: str | None = None)
 
 
 WORD_COUNT_STREAM_SQL = WORD_COUNT_BATCH_SQL
+
+
+def read_text_folder_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Read a folder of text files as a bounded stream (every file once, then stop; no
+    watermark) and return the lines received: ``file``, ``line_no``, ``line``."""
+    from weir.sources.text import read_text_files_stream
+    from weir.streaming.runner import stream_to_parquet
+
+    work = work or new_run_dir(spark, "text-stream")
+    stream_to_parquet(read_text_files_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("file", "line_no", "line")

@@ -93,6 +93,9 @@ class LevelSumText(Accumulator):
     def result(self, acc: int) -> str:
         return str(acc)
 
+    def add_groups(self, grouped) -> dict:
+        return {k: int(v) for k, v in grouped["vc"].sum(min_count=0).items()}
+
 
 def user_accumulator(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s of arrival, the level sum from a user accumulator, as text."""
@@ -189,15 +192,17 @@ GROUP BY a.key, a.side, a.mark_id, a.arrival, a.rn
 WINDOW_STATS = "sensor_id string, window_start timestamp, window_end timestamp, rows bigint, median_vc double, vc_range int"
 
 
-def level_stats(pdf: pd.DataFrame) -> dict:
-    """User window function: row count, median level and level range of one window."""
-    vc = pdf["vc"].dropna()
-    return {
-        "sensor_id": pdf["sensor_id"].iat[0], "window_start": pdf["window_start"].iat[0],
-        "window_end": pdf["window_end"].iat[0], "rows": len(pdf),
-        "median_vc": float(vc.median()) if len(vc) else None,
-        "vc_range": int(vc.max() - vc.min()) if len(vc) else None,
-    }
+def level_stats(windows: pd.DataFrame) -> pd.DataFrame:
+    """User window function: row count, median level and level range of each window.
+
+    Receives several whole windows at once and summarises them with pandas grouping.
+    """
+    keys = ["sensor_id", "window_start", "window_end"]
+    g = windows.groupby(keys, sort=False)["vc"]
+    out = g.agg(rows="size", median_vc="median", lo="min", hi="max").reset_index()
+    out["vc_range"] = (out["hi"] - out["lo"]).astype("Int32")
+    out["median_vc"] = out["median_vc"].astype("float64")
+    return out[[*keys, "rows", "median_vc", "vc_range"]]
 
 
 def sensor_window_apply(spark: SparkSession, base: str) -> DataFrame:
@@ -205,7 +210,7 @@ def sensor_window_apply(spark: SparkSession, base: str) -> DataFrame:
     r = read_table(spark, base, "sensor_readings").where(F.col("sensor_id").isNotNull())
     start, end = tumbling_seconds(F.col("ts"), 10)
     w = r.select("sensor_id", F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(end).alias("window_end"), "vc")
-    return window_apply(w, ["sensor_id", "window_start", "window_end"], level_stats, WINDOW_STATS)
+    return window_apply(w, ["sensor_id", "window_start", "window_end"], level_stats, WINDOW_STATS, whole_groups=True)
 
 
 SENSOR_WINDOW_APPLY_SQL = """

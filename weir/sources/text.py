@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Schema of a folder of text files written one file per value of ``file`` (Hive-style
-# ``file=<name>`` sub-folders); the whole file arrives as ``value``.
-WHOLE_FILE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("file", T.StringType())])
+# Schema of a folder of files read whole (``binaryFile``), one file per value of ``file``
+# in Hive-style ``file=<name>`` sub-folders.
+WHOLE_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("file", T.StringType()),
+    ]
+)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -33,15 +41,13 @@ def file_lines(whole_files: DataFrame) -> DataFrame:
 def read_text_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of text files as a stream with an explicit schema and no watermark.
 
-    Each file is read whole and cut into numbered lines, so line numbers are exact.
-    Run it with ``trigger(availableNow=True)`` to process every file once and stop.
+    Each file is read whole as UTF-8 and cut into numbered lines, so line numbers are
+    exact and carriage returns stay in their lines (the streaming text source would
+    split on them).  Run it with ``trigger(availableNow=True)`` to process every file
+    once and stop.
     """
-    whole = (
-        spark.readStream.schema(WHOLE_FILE_SCHEMA)
-        .option("wholetext", True)
-        .text(folder)
-    )
-    return file_lines(whole)
+    whole = spark.readStream.schema(WHOLE_FILE_SCHEMA).format("binaryFile").load(folder)
+    return file_lines(whole.select("file", F.decode("content", "UTF-8").alias("value")))
 
 
 def from_elements(spark: SparkSession, rows: Iterable, schema: T.StructType | str) -> DataFrame:
