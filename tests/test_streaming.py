@@ -102,7 +102,9 @@ def test_hourly_buckets_and_rolling_files(spark):
     assert Counter(r.line for r in read_lines(spark, f"{d}/roll").collect()) == Counter(LINES * 20)
     sizes = [os.path.getsize(os.path.join(root, n)) for root, _, files in os.walk(f"{d}/roll")
              for n in files if not n.startswith((".", "_"))]
-    assert sizes and max(sizes) <= 500
+    longest = max(len(line.encode()) + 1 for line in LINES)
+    assert sizes and max(sizes) <= 500 + longest
+    assert len(sizes) <= sum(len(line.encode()) + 1 for line in LINES * 20) // 500 + 16
 
 
 def test_text_folder_stream_keeps_lines_exact(spark):

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from weir.session import new_run_dir
 from weir.sinks.files import (
-    max_records_for_size,
     read_hourly_buckets,
     read_lines,
     write_hourly_buckets,
+    write_size_capped,
     write_text_parts,
 )
 from weir.sources.tables import read_table_stream
@@ -97,12 +97,7 @@ def rolling_lines(stream: DataFrame, folder: str, max_bytes: int = ROLL_BYTES):
     """
 
     def _write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            limit = max_records_for_size(batch, "line", max_bytes)
-            write_text_parts(batch, "line", folder, batch_id, max_records_per_file=limit)
-        finally:
-            batch.unpersist()
+        write_size_capped(batch, "line", folder, batch_id, max_bytes)
 
     return stream.writeStream.foreachBatch(_write)
 

@@ -131,6 +131,52 @@ def read_hourly_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(F.url_decode(hour).alias("bucket"), F.col("value").alias("line"))
 
 
+def write_size_capped(
+    df: DataFrame,
+    column: str,
+    folder: str,
+    batch_id: int,
+    max_bytes: int,
+    prefix: str = "part",
+    suffix: str = ".txt",
+) -> bool:
+    """Write lines into files that close once they reach ``max_bytes``.
+
+    Inside each partition a line's start offset (running UTF-8 byte count) picks its
+    chunk, so a finished file exceeds ``max_bytes`` by at most its last line, and files
+    are as full as the limit allows.  Each chunk becomes one file.
+    """
+    from pyspark.sql import Window as W
+
+    spark = df.sparkSession
+    if _committed(spark, folder, batch_id):
+        return False
+    staged = _stage(spark, folder, batch_id)
+    x = (
+        df.select(F.col(column).cast("string").alias("value"))
+        .withColumn("__p", F.spark_partition_id())
+        .withColumn("__i", F.monotonically_increasing_id())
+        .withColumn("__n", F.octet_length("value") + 1)
+    )
+    w = W.partitionBy("__p").orderBy("__i").rowsBetween(W.unboundedPreceding, 0)
+    x = x.withColumn("__chunk", F.floor((F.sum("__n").over(w) - F.col("__n")) / max_bytes).cast("bigint"))
+    x.select("value", "__p", "__chunk").write.partitionBy("__p", "__chunk").option("lineSep", UTF8_LINE_SEP).text(staged)
+    parts = sorted(
+        f for d in list_dirs(spark, staged) for c in list_dirs(spark, d) for f in list_files(spark, c)
+        if f.rsplit("/", 1)[-1].startswith("part-")
+    )
+    for i, f in enumerate(parts):
+        move(spark, f, f"{staged}/{prefix}-{batch_id:012d}-{i:05d}{suffix}")
+    for d in list_dirs(spark, staged):
+        remove_own_dir(spark, d)
+    for f in list_files(spark, staged):
+        if f.rsplit("/", 1)[-1].startswith(("_", ".")):
+            fs, jp = hadoop_fs(spark, f)
+            fs.delete(jp, False)
+    _commit(spark, staged, folder, batch_id)
+    return True
+
+
 def max_records_for_size(df: DataFrame, column: str, max_bytes: int) -> int:
     """Rows per file that keep every file at or under ``max_bytes`` for this batch.
 
