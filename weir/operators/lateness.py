@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from weir.operators.scan import segmented_scan, time_block
+from weir.operators.scan import ROWS_PER_BLOCK, block_width_us, segmented_scan, with_blocks
 from weir.operators.windows import tumbling_seconds
 
 ON_TIME, REVISION, TOO_LATE = "on_time", "revision", "too_late"
@@ -46,19 +46,26 @@ def with_prior_max(
     value: Column,
     arrival: str,
     tiebreak: Sequence[Column],
-    block_seconds: float,
+    rows_per_block: int = ROWS_PER_BLOCK,
     out: str = "prior_max",
     keys: Sequence[str] = (),
+    width_us: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over rows strictly earlier in ``(arrival, *tiebreak)``.
 
     Rows must be distinct in that order (collapse copies first).  Null when no earlier row
-    has a value.
+    has a value.  Arrival time is cut into blocks of about ``rows_per_block`` rows;
+    pass ``width_us`` (see :func:`arrival_block_width`) to size them from the raw input.
     """
     order = [F.col(arrival), *tiebreak]
-    return segmented_scan(
-        df, keys, order, [("__blk", time_block(F.col(arrival), block_seconds))], {out: ("max", value)}, inclusive=False
-    )
+    x = with_blocks(df, keys, F.unix_micros(F.col(arrival)), rows_per_block=rows_per_block, width_us=width_us)
+    out_df = segmented_scan(x, keys, order, [("__blk", F.col("__blk"))], {out: ("max", value)}, inclusive=False)
+    return out_df.drop("__blk")
+
+
+def arrival_block_width(raw: DataFrame, arrival: str = "arrival", rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Arrival block width for :func:`with_prior_max`, measured on the raw input."""
+    return block_width_us(raw, F.unix_micros(F.col(arrival)), rows_per_block)
 
 
 def lateness_class(m: Column, end: Column, delay: int, lateness: int = 0) -> Column:
@@ -78,12 +85,13 @@ def classify(
     size: int,
     delay: int,
     lateness: int,
-    block_seconds: float,
+    rows_per_block: int = ROWS_PER_BLOCK,
+    width_us: int | None = None,
 ) -> DataFrame:
     """Add ``start_s``, ``end_s`` (window bounds in seconds), ``prior_max`` and ``class``."""
     start, end = tumbling_seconds(F.col(ts), size)
     x = collapsed.withColumn("start_s", start).withColumn("end_s", end)
-    x = with_prior_max(x, F.col(ts), arrival, tiebreak, block_seconds)
+    x = with_prior_max(x, F.col(ts), arrival, tiebreak, rows_per_block, width_us=width_us)
     return x.withColumn("class", lateness_class(F.col("prior_max"), F.col("end_s"), delay, lateness))
 
 

@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
@@ -51,6 +52,7 @@ def segmented_scan(
     ``keys``     non-null partition columns (may be empty for one global order);
     ``order``    the total order inside a key; rows tied on it must be exact copies;
     ``blocks``   ``(name, expr)`` pairs, a coarse prefix of ``order`` (monotone in it);
+                 a block column already present in ``df`` (see :func:`with_blocks`) is kept;
     ``specs``    ``out -> (op, value)`` with ``op`` in sum/count/max/min;
     ``inclusive`` include the current row (``True``) or only strictly earlier rows.
     """
@@ -87,7 +89,7 @@ def segmented_scan(
     y = x.join(carry, on=[*keys, *bnames], how="inner")
     for out, (op, _) in specs.items():
         y = y.withColumn(out, _combine(op, F.col(f"__scan_c_{out}"), F.col(f"__scan_i_{out}")))
-    drop = [c for c in y.columns if c.startswith("__scan_")] + bnames
+    drop = [c for c in y.columns if c.startswith("__scan_")] + [b for b in bnames if b not in df.columns]
     return y.drop(*drop)
 
 
@@ -100,3 +102,68 @@ def time_block(ts: Column, width_seconds: float) -> Column:
 def seconds_block(ts_seconds: Column, width_seconds: int) -> Column:
     """Block number of an epoch-seconds column."""
     return F.floor(ts_seconds / F.lit(width_seconds)).cast("bigint")
+
+
+# Rows one task should sort for a block; keys with more rows are cut into time blocks.
+ROWS_PER_BLOCK = 1_000_000
+# Upper bound on the keys that get their own block widths, which bounds the broadcast
+# table of widths.
+MAX_SPLIT_KEYS = 10_000
+
+
+def block_width_us(df: DataFrame, time_us: Column, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """Block width (microseconds) giving about ``rows_per_block`` rows per block of one
+    global time order: the span times ``rows_per_block`` over the row count, at least 1 s.
+
+    One aggregate over the time column; run it on the raw input rather than on a
+    derived frame whose computation it would repeat.
+    """
+    st = df.select(time_us.alias("t")).agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    n, lo, hi = st["n"] or 0, st["lo"], st["hi"]
+    if not n or lo is None:
+        return 1_000_000
+    return max(1_000_000, -(-(hi - lo + 1) * rows_per_block // n))
+
+
+def with_blocks(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_us: Column,
+    out: str = "__blk",
+    rows_per_block: int = ROWS_PER_BLOCK,
+    max_split_keys: int = MAX_SPLIT_KEYS,
+    width_us: int | None = None,
+) -> DataFrame:
+    """Add block column ``out`` sized from the data, for :func:`segmented_scan`.
+
+    ``time_us`` is the leading order column as an integer (e.g. ``unix_micros``).
+
+    * Without keys (one global order) the block width is ``width_us`` or, when not
+      given, :func:`block_width_us` of ``df``.
+    * With keys, one partially aggregated count per key finds the keys holding more than
+      ``rows_per_block`` rows (the ``max_split_keys`` largest of them).  Those keys get a
+      block width that gives about ``rows_per_block`` rows per block, carried in a
+      broadcast table of at most ``max_split_keys`` rows; every other key is one block,
+      so the block table has one row per ordinary key.
+    """
+    t = "__blk_t"
+    x = df.withColumn(t, time_us)
+    if not keys:
+        width = width_us or block_width_us(df, time_us, rows_per_block)
+        return x.withColumn(out, F.floor(F.col(t) / F.lit(width)).cast("bigint")).drop(t)
+
+    counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
+    # One job: the largest keys above the threshold.  Keys beyond ``max_split_keys`` are
+    # still scanned exactly, each as a single block; the bound only caps the width table.
+    hot = counts.where(F.col("n") > rows_per_block).orderBy(F.col("n").desc()).limit(max_split_keys).collect()
+    if not hot:
+        return x.withColumn(out, F.lit(0).cast("bigint")).drop(t)
+    spark = df.sparkSession
+    key_fields = [df.schema[k] for k in keys]
+    widths = spark.createDataFrame(
+        [(*[r[k] for k in keys], max(1_000_000, -(-(r["hi"] - r["lo"] + 1) * rows_per_block // r["n"]))) for r in hot],
+        T.StructType([*key_fields, T.StructField("__blk_w", T.LongType(), False)]),
+    )
+    x = x.join(F.broadcast(widths), on=list(keys), how="left")
+    block = F.when(F.col("__blk_w").isNull(), F.lit(0)).otherwise(F.floor(F.col(t) / F.col("__blk_w")))
+    return x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w")

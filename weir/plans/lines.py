@@ -17,10 +17,6 @@ from weir.operators.transforms import route
 from weir.sinks.kafka import kafka_records
 from weir.sources.tables import read_table
 
-# Block width (seconds of arrival) of the global watermark scan; see weir.plans.readings.
-GLOBAL_BLOCK_SECONDS = 60
-
-
 def lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sensor_lines")
 
@@ -113,7 +109,7 @@ SELECT CASE WHEN sensor_id = 's1' THEN 's1' WHEN sensor_id = 's2' THEN 's2' ELSE
 def _late_classified(spark: SparkSession, base: str) -> DataFrame:
     typed = sensor_line_parse(spark, base)
     collapsed = late.collapse_copies(typed, ["seq", "arrival", "sensor_id", "ts", "vc"])
-    return late.classify(collapsed, "ts", "arrival", [F.col("seq")], 10, 3, 2, GLOBAL_BLOCK_SECONDS)
+    return late.classify(collapsed, "ts", "arrival", [F.col("seq")], 10, 3, 2, width_us=late.arrival_block_width(typed))
 
 
 def sensor_late_window_from_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from weir.operators import lateness as late
 from weir.operators.joins import full_history_join, interval_join, window_join
-from weir.operators.scan import segmented_scan, time_block
+from weir.operators.scan import segmented_scan, with_blocks
 from weir.operators.transforms import connect_map, union_all
 from weir.sources.tables import read_table
 
-# Block width (seconds of arrival) of the two-sided watermark scan.
-GLOBAL_BLOCK_SECONDS = 60
 JOIN_DELAY_SECONDS = 3
 
 
@@ -99,10 +97,12 @@ def _two_sided_lateness(spark: SparkSession, base: str) -> DataFrame:
         F.lit(0).alias("side"), "mark_id", "key", "ts", "arrival", F.lit(None).cast("int").alias("v")
     )
     r = _right(spark, base).where(F.col("key").isNotNull()).select(F.lit(1).alias("side"), "mark_id", "key", "ts", "arrival", "v")
-    u = late.collapse_copies(l.unionByName(r), ["side", "mark_id", "key", "ts", "arrival", "v"])
+    both = l.unionByName(r)
+    u = late.collapse_copies(both, ["side", "mark_id", "key", "ts", "arrival", "v"])
+    u = with_blocks(u, [], F.unix_micros("arrival"), width_us=late.arrival_block_width(both))
     m = segmented_scan(
         u, [], [F.col("arrival"), F.col("side"), F.col("mark_id")],
-        [("__blk", time_block(F.col("arrival"), GLOBAL_BLOCK_SECONDS))],
+        [("__blk", F.col("__blk"))],
         {"m_left": ("max", F.when(F.col("side") == 0, F.col("ts"))), "m_right": ("max", F.when(F.col("side") == 1, F.col("ts")))},
         inclusive=False,
     )

@@ -13,7 +13,7 @@ from weir.functions.text import labelled, millis_text, sensor_record_text
 from weir.operators import lateness as late
 from weir.operators import partitioning as part
 from weir.operators.running import running_count, running_first_and_max, running_fold, running_max_by
-from weir.operators.scan import segmented_scan, time_block
+from weir.operators.scan import segmented_scan, with_blocks
 from weir.operators.transforms import filter_by_key, filter_odd, flat_map_cases, with_event_time
 from weir.operators.windows import (
     bound_texts,
@@ -29,13 +29,6 @@ from weir.operators.windows import (
 from weir.sinks.console import print_rows
 from weir.sources.tables import read_table
 
-# Width of the arrival-time blocks that cut a key's ordered rows into independent
-# pieces for running aggregates: per-key scans, and the one global scan behind
-# watermarks.  Smaller blocks bound the rows a task sorts; larger ones shrink the
-# block table.  Tune so that a block of the hottest key holds about a million rows.
-KEY_BLOCK_SECONDS = 300
-GLOBAL_BLOCK_SECONDS = 60
-
 WINDOW_SECONDS = 10
 DELAY_SECONDS = 3
 LATENESS_SECONDS = 2
@@ -59,8 +52,13 @@ def _numeric_order():
     return [F.unix_micros(F.col("arrival")), F.col("reading_id")]
 
 
-def _key_blocks():
-    return [("__kb", time_block(F.col("arrival"), KEY_BLOCK_SECONDS))]
+def _blocked(df: DataFrame, key: str = "sensor_id") -> DataFrame:
+    """Rows with a ``__blk`` column: arrival-time blocks for keys too large for one task."""
+    return with_blocks(df, [key], F.unix_micros("arrival"))
+
+
+def _blocks():
+    return [("__blk", F.col("__blk"))]
 
 
 # ------------------------------------------------------------------ record level
@@ -191,7 +189,7 @@ SELECT reading_id, ts, CAST(ts % 2 AS INTEGER) AS shard FROM sensor_readings
 
 def sensor_running_max(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the sensor's highest level so far; other fields from its first reading."""
-    out = running_first_and_max(keyed_readings(spark, base), "sensor_id", _order(), _key_blocks(), "vc", ["reading_id", "ts"])
+    out = running_first_and_max(_blocked(keyed_readings(spark, base)), "sensor_id", _order(), _blocks(), "vc", ["reading_id", "ts"])
     return out.select(
         "reading_id", "sensor_id", F.col("first_reading_id"), F.col("first_ts").alias("ts"), F.col("max_vc").alias("vc")
     )
@@ -209,7 +207,7 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival, reading_id ROWS BETWEEN UN
 
 def sensor_running_max_by(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the whole reading holding the sensor's highest level so far."""
-    out = running_max_by(keyed_readings(spark, base), "sensor_id", _numeric_order(), _key_blocks(), "vc", ["reading_id", "ts", "vc"])
+    out = running_max_by(_blocked(keyed_readings(spark, base)), "sensor_id", _numeric_order(), _blocks(), "vc", ["reading_id", "ts", "vc"])
     return out.select(
         "reading_id", "sensor_id", F.col("best_reading_id").alias("best_id"), F.col("best_ts").alias("ts"), F.col("best_vc").alias("vc")
     )
@@ -229,7 +227,7 @@ SELECT reading_id, sensor_id, best.id AS best_id, best.ts AS ts, best.vc AS vc F
 
 def sensor_running_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Fold a sensor's readings in arrival order: first reading's time, summed level."""
-    out = running_fold(keyed_readings(spark, base), "sensor_id", _order(), _key_blocks(), "vc", ["ts"])
+    out = running_fold(_blocked(keyed_readings(spark, base)), "sensor_id", _order(), _blocks(), "vc", ["ts"])
     return out.select("reading_id", "sensor_id", F.col("first_ts").alias("ts"), F.col("sum_vc").alias("vc_sum"))
 
 
@@ -409,7 +407,7 @@ def _session_summary(tagged: DataFrame) -> DataFrame:
 def sensor_session_window(spark: SparkSession, base: str, gap_seconds: int = 10) -> DataFrame:
     """Per sensor, arrival-time sessions that close after ``gap_seconds`` without a reading."""
     r = keyed_readings(spark, base)
-    tagged = sessions(r, "sensor_id", F.unix_micros("arrival"), F.lit(gap_seconds * 1_000_000), F.col("reading_id"), _key_blocks())
+    tagged = sessions(_blocked(r), "sensor_id", F.unix_micros("arrival"), F.lit(gap_seconds * 1_000_000), F.col("reading_id"), _blocks())
     return _session_summary(tagged)
 
 
@@ -430,7 +428,7 @@ def sensor_dynamic_session_window(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, arrival-time sessions in which each reading's level sets its own gap in seconds."""
     r = keyed_readings(spark, base).where(F.col("vc") > 0)
     gap = F.col("vc").cast("bigint") * 1_000_000
-    tagged = sessions(r, "sensor_id", F.unix_micros("arrival"), gap, F.col("reading_id"), _key_blocks())
+    tagged = sessions(_blocked(r), "sensor_id", F.unix_micros("arrival"), gap, F.col("reading_id"), _blocks())
     return _session_summary(tagged)
 
 
@@ -443,7 +441,7 @@ SENSOR_DYNAMIC_SESSION_WINDOW_SQL = SENSOR_SESSION_WINDOW_SQL.replace(
 # ------------------------------------------------------------------ count and global windows
 
 def _numbered(spark: SparkSession, base: str) -> DataFrame:
-    return running_count(keyed_readings(spark, base), ["sensor_id"], _order(), _key_blocks(), out="rn")
+    return running_count(_blocked(keyed_readings(spark, base)), ["sensor_id"], _order(), _blocks(), out="rn")
 
 
 def sensor_count_window(spark: SparkSession, base: str, size: int = 5) -> DataFrame:
@@ -494,7 +492,7 @@ def sensor_global_window(spark: SparkSession, base: str, spike: int = 5000) -> D
     """
     r = keyed_readings(spark, base)
     out = segmented_scan(
-        r, ["sensor_id"], _order(), _key_blocks(),
+        _blocked(r), ["sensor_id"], _order(), _blocks(),
         {"row_count": ("sum", F.lit(1).cast("bigint")), "vc_sum": ("sum", F.col("vc").cast("bigint")),
          "vc_max": ("max", F.col("vc"))},
     )
@@ -517,7 +515,8 @@ SELECT sensor_id, reading_id AS fired_by, arrival, row_count, vc_sum, vc_max FRO
 def _classified(spark: SparkSession, base: str, delay: int, lateness: int, keyed: bool = True) -> DataFrame:
     r = keyed_readings(spark, base) if keyed else readings(spark, base)
     collapsed = late.collapse_copies(r, ["reading_id", "sensor_id", "ts", "vc", "arrival", "feed"])
-    return late.classify(collapsed, "ts", "arrival", [F.col("reading_id")], WINDOW_SECONDS, delay, lateness, GLOBAL_BLOCK_SECONDS)
+    return late.classify(collapsed, "ts", "arrival", [F.col("reading_id")], WINDOW_SECONDS, delay, lateness,
+                         width_us=late.arrival_block_width(r))
 
 
 def _kept_windows(classified: DataFrame) -> DataFrame:
@@ -624,7 +623,7 @@ def watermark_audit(spark: SparkSession, base: str) -> DataFrame:
     """For every reading, the watermark in force on its arrival (3 s delay) and how far behind it it is."""
     r = readings(spark, base)
     collapsed = late.collapse_copies(r, ["reading_id", "ts", "arrival"])
-    m = late.with_prior_max(collapsed, F.col("ts"), "arrival", [F.col("reading_id")], GLOBAL_BLOCK_SECONDS)
+    m = late.with_prior_max(collapsed, F.col("ts"), "arrival", [F.col("reading_id")], width_us=late.arrival_block_width(r))
     return late.expand_copies(m).select(
         "reading_id", "ts", *late.watermark_columns(F.col("prior_max"), F.col("ts"), DELAY_SECONDS)
     )
@@ -646,8 +645,7 @@ def idle_feed_spans(spark: SparkSession, base: str, timeout_seconds: int = 5) ->
     """Spans in which a feed delivered nothing for longer than the idleness timeout."""
     r = readings(spark, base).select("feed", "arrival", "reading_id").withColumn("__t", F.unix_micros("arrival"))
     prev = segmented_scan(
-        r, ["feed"], [F.col("__t"), F.col("reading_id")],
-        [("__kb", time_block(F.col("arrival"), KEY_BLOCK_SECONDS))],
+        _blocked(r, "feed"), ["feed"], [F.col("__t"), F.col("reading_id")], _blocks(),
         {"__prev": ("max", F.col("__t"))}, inclusive=False,
     )
     gaps = prev.where(F.col("__t") - F.col("__prev") > timeout_seconds * 1_000_000)
