@@ -119,3 +119,54 @@ def test_text_folder_stream_keeps_lines_exact(spark):
     got = sorted((r.file, r.line_no, r.line) for r in read_text_folder_stream(spark, f"{d}/files", f"{d}/work").collect())
     want = sorted((f, i + 1, line) for f, body in files.items() for i, line in enumerate(body))
     assert got == want
+
+
+def test_event_windows_stream_equals_table_on_ordered_input(spark):
+    from weir.streaming.event_windows import event_windows
+    from weir.streaming.runner import run_available
+
+    d = _scratch()
+    rows = _readings(600)
+    ordered = [r for r in rows if r[1] is not None]
+    for part in range(3):
+        _write_readings(spark, f"{d}/in", part, ordered[part * 200:(part + 1) * 200])
+    stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+    aggs = [F.count(F.lit(1)).alias("row_count"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")]
+    out = event_windows(stream, ["sensor_id"], "ts", 10, 3, aggs)
+
+    def writer():
+        return out.writeStream.format("parquet").option("path", f"{d}/out").outputMode("append")
+
+    run_available(writer(), f"{d}/ck")
+    # a far-future reading closes every open window; then restart from the checkpoint
+    far = [(10**6, "s1", 1_800_000_000, 1, dt.datetime.fromtimestamp(1_800_000_000, UTC), "f0")]
+    _write_readings(spark, f"{d}/in", 9, far)
+    run_available(writer(), f"{d}/ck")
+    got = {(r.sensor_id, int(r.window_start.timestamp())): (r.row_count, r.vc_sum)
+           for r in spark.read.parquet(f"{d}/out").collect()}
+    want = {}
+    for _, sid, ts, vc, _, _ in ordered:
+        k = (sid, ts - ts % 10)
+        n, s = want.get(k, (0, None))
+        want[k] = (n + 1, s if vc is None else (s or 0) + vc)
+    assert got == want
+
+
+def test_running_stream_equals_table_scan(spark):
+    from pyspark.sql import Window as W
+
+    from weir.streaming.running import running_stream
+
+    d = _scratch()
+    ordered = [r for r in _readings(450) if r[1] is not None]
+    for part in range(3):
+        _write_readings(spark, f"{d}/in", part, ordered[part * 150:(part + 1) * 150])
+    stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+    out = running_stream(stream, "sensor_id", ["arrival", "reading_id"], "vc")
+    run_available(out.writeStream.format("parquet").option("path", f"{d}/out").outputMode("append"), f"{d}/ck")
+    got = {r.reading_id: (r.run_count, r.run_sum, r.run_max) for r in spark.read.parquet(f"{d}/out").collect()}
+    table = spark.createDataFrame(ordered, SENSOR_READINGS)
+    w = W.partitionBy("sensor_id").orderBy("arrival", "reading_id").rowsBetween(W.unboundedPreceding, 0)
+    ref = table.select("reading_id", F.count(F.lit(1)).over(w).alias("c"), F.sum(F.col("vc").cast("bigint")).over(w).alias("s"),
+                       F.max(F.col("vc").cast("bigint")).over(w).alias("m"))
+    assert got == {r.reading_id: (r.c, r.s, r.m) for r in ref.collect()}

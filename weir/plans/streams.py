@@ -139,3 +139,44 @@ def socket_line_source(spark: SparkSession, base: str, folder: str | None = None
 SOCKET_LINE_SOURCE_SQL = """
 SELECT seq, arrival, line FROM sensor_lines
 """
+
+
+def sensor_event_window_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Per sensor, 10 s event-time windows on the reading stream with Spark's watermark
+    (3 s delay), written in append mode, stopped and restarted; the windows written.
+
+    Windows are emitted once the watermark passes their end, so windows still open when
+    the input ends are not in the result.
+    """
+    from weir.streaming.event_windows import event_windows
+
+    folder = folder or new_run_dir(spark, "event-windows")
+    s = read_table_stream(spark, base, "sensor_readings").where(F.col("sensor_id").isNotNull())
+    out = event_windows(
+        s, ["sensor_id"], "ts", 10, 3,
+        [F.count(F.lit(1)).alias("row_count"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")],
+    )
+    run_with_restart(lambda: out.writeStream.format("parquet").option("path", f"{folder}/out").outputMode("append"),
+                     f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/out")
+
+
+def sensor_running_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Per sensor, after every reading of the stream: count, level sum and maximum so far,
+    kept in checkpointed keyed state; stopped and restarted; the rows emitted."""
+    from weir.streaming.running import running_stream
+
+    folder = folder or new_run_dir(spark, "running-stream")
+    s = read_table_stream(spark, base, "sensor_readings").where(F.col("sensor_id").isNotNull())
+    out = running_stream(s, "sensor_id", ["arrival", "reading_id"], "vc")
+    run_with_restart(lambda: out.writeStream.format("parquet").option("path", f"{folder}/out").outputMode("append"),
+                     f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/out")
+
+
+SENSOR_RUNNING_STREAM_SQL = """
+SELECT sensor_id, arrival, reading_id, count(*) OVER w AS run_count, CAST(sum(vc) OVER w AS BIGINT) AS run_sum,
+       CAST(max(vc) OVER w AS BIGINT) AS run_max
+FROM sensor_readings WHERE sensor_id IS NOT NULL
+WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
