@@ -175,13 +175,16 @@ def test_hot_keys_get_blocks_and_results_do_not_change(spark):
     rows = [("hot", i, i % 17) for i in range(400)] + [("warm", i * 3, i) for i in range(40)] + \
            [(f"k{i}", i, i) for i in range(30)]
     df = spark.createDataFrame(rows, "k string, t bigint, v int")
-    blocked = with_blocks(df, ["k"], F.col("t") * 1_000_000, rows_per_block=25, max_split_keys=5)
+    blocked, blocks = with_blocks(df, ["k"], F.col("t") * 1_000_000, rows_per_block=25, max_split_keys=5)
+    assert blocks
     per_key = {r.k: r.n for r in blocked.groupBy("k").agg(F.countDistinct("__blk").alias("n")).collect()}
     assert per_key["hot"] > 10 and per_key["k0"] == 1
-    out = segmented_scan(blocked, ["k"], [F.col("t")], [("__blk", F.col("__blk"))],
+    out = segmented_scan(blocked, ["k"], [F.col("t")], blocks,
                          {"s": ("sum", F.col("v").cast("bigint")), "p": ("max", F.col("v"))}, inclusive=False)
     w = W.partitionBy("k").orderBy("t").rowsBetween(W.unboundedPreceding, -1)
     ref = df.select("k", "t", F.sum(F.col("v").cast("bigint")).over(w).alias("s"), F.max("v").over(w).alias("p"))
     assert {(r.k, r.t): (r.s, r.p) for r in out.collect()} == {(r.k, r.t): (r.s, r.p) for r in ref.collect()}
-    glob = with_blocks(df.select("t", "v"), [], F.col("t") * 1_000_000, rows_per_block=50)
+    glob, _ = with_blocks(df.select("t", "v"), [], F.col("t") * 1_000_000, rows_per_block=50)
     assert glob.select("__blk").distinct().count() > 5
+    same, none = with_blocks(df, ["k"], F.col("t") * 1_000_000)
+    assert none == [] and same.columns == df.columns

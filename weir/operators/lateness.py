@@ -58,9 +58,9 @@ def with_prior_max(
     pass ``width_us`` (see :func:`arrival_block_width`) to size them from the raw input.
     """
     order = [F.col(arrival), *tiebreak]
-    x = with_blocks(df, keys, F.unix_micros(F.col(arrival)), rows_per_block=rows_per_block, width_us=width_us)
-    out_df = segmented_scan(x, keys, order, [("__blk", F.col("__blk"))], {out: ("max", value)}, inclusive=False)
-    return out_df.drop("__blk")
+    x, blocks = with_blocks(df, keys, F.unix_micros(F.col(arrival)), rows_per_block=rows_per_block, width_us=width_us)
+    out_df = segmented_scan(x, keys, order, blocks, {out: ("max", value)}, inclusive=False)
+    return out_df.drop(*[b for b, _ in blocks])
 
 
 def arrival_block_width(raw: DataFrame, arrival: str = "arrival", rows_per_block: int = ROWS_PER_BLOCK) -> int:
@@ -109,43 +109,47 @@ def firings(
     holds all on-time and revision rows of the window up to and including it.  Returns
     ``keys``, ``start_s``, ``end_s``, ``revision``, ``row_count`` and, when asked,
     ``vc_sum`` (sum of ``value``) and ``ids`` (ascending, copies repeated).
+
+    One shuffle by window: an unordered window over the group gives the on-time totals
+    once per group, an ordered running frame gives each revision's running totals, and
+    the group's first row (on-time rows sort first) carries firing 0.
     """
     group = [*keys, "start_s", "end_s"]
-    on_time = classified.where(F.col("class") == ON_TIME)
-    first_aggs = [F.sum("copies").alias("row_count")]
-    if value:
-        first_aggs.append(F.sum(F.col(value).cast("bigint") * F.col("copies")).alias("vc_sum"))
-    if ids:
-        first_aggs.append(F.flatten(F.collect_list(F.array_repeat(F.col(ids), F.col("copies").cast("int")))).alias("ids"))
-    base = on_time.groupBy(*group).agg(*first_aggs)
-    fire0 = base.withColumn("revision", F.lit(0))
-
-    rev = expand_copies(classified.where(F.col("class") == REVISION))
-    w = W.partitionBy(*group).orderBy(*order).rowsBetween(W.unboundedPreceding, 0)
-    rev = rev.withColumn("revision", F.row_number().over(W.partitionBy(*group).orderBy(*order)))
+    is_rev = F.col("class") == REVISION
+    on = F.col("class") == ON_TIME
+    x = classified.where(F.col("class") != TOO_LATE)
+    # Revision copies are separate firings; on-time copies only add weight.
+    x = x.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.when(is_rev, F.col("copies")).otherwise(F.lit(1)).cast("int"))))
+    x = x.withColumn("__w", F.when(is_rev, F.lit(1)).otherwise(F.col("copies")))
+    whole = W.partitionBy(*group)
+    ordered = W.partitionBy(*group).orderBy(is_rev.cast("int"), *order, F.col("__copy"))
+    running = ordered.rowsBetween(W.unboundedPreceding, 0)
+    x = x.withColumn("__on_n", F.sum(F.when(on, F.col("__w"))).over(whole))
+    x = x.withColumn("__rev_k", F.sum(F.when(is_rev, F.lit(1))).over(running))
+    x = x.withColumn("__first", F.row_number().over(ordered) == 1)
     if value:
-        rev = rev.withColumn("__rsum", F.sum(F.col(value).cast("bigint")).over(w))
+        v = F.col(value).cast("bigint")
+        x = x.withColumn("__on_sum", F.sum(F.when(on, v * F.col("__w"))).over(whole))
+        x = x.withColumn("__rev_sum", F.sum(F.when(is_rev, v)).over(running))
     if ids:
-        rev = rev.withColumn("__rids", F.collect_list(F.col(ids)).over(w))
-    rev = rev.join(
-        base.select(*group, *[F.col(c).alias(f"__b_{c}") for c in base.columns if c not in group]),
-        on=group,
-        how="left",
-    )
-    cols = [*group, "revision", (F.coalesce(F.col("__b_row_count"), F.lit(0)) + F.col("revision")).alias("row_count")]
+        x = x.withColumn("__on_ids", F.flatten(F.collect_list(F.when(on, F.array_repeat(F.col(ids), F.col("__w").cast("int")))).over(whole)))
+        x = x.withColumn("__rev_ids", F.collect_list(F.when(is_rev, F.col(ids))).over(running))
+
+    # Each row yields at most one firing: the group's first row, if on time, fires 0;
+    # every revision row fires its running number.  One filter keeps it a single pass.
+    x = x.where((F.col("__first") & on) | is_rev)
+    zero = F.lit(0)
+    k = F.when(is_rev, F.col("__rev_k")).otherwise(zero)
+    cols = [*group, k.cast("int").alias("revision"),
+            (F.coalesce(F.col("__on_n"), zero) + k).cast("bigint").alias("row_count")]
     if value:
-        cols.append(
-            F.when(F.col("__b_vc_sum").isNull() & F.col("__rsum").isNull(), F.lit(None).cast("bigint"))
-            .otherwise(F.coalesce(F.col("__b_vc_sum"), F.lit(0)) + F.coalesce(F.col("__rsum"), F.lit(0)))
-            .alias("vc_sum")
-        )
-    if ids:
-        cols.append(F.concat(F.coalesce(F.col("__b_ids"), F.array().cast("array<bigint>")), F.col("__rids")).alias("ids"))
-    fires = rev.select(*cols)
-    out = fire0.select(*fires.columns).unionByName(fires)
+        both = F.coalesce(F.col("__on_sum"), zero) + F.coalesce(F.col("__rev_sum"), zero)
+        rev_total = F.when(F.col("__on_sum").isNull() & F.col("__rev_sum").isNull(), F.lit(None)).otherwise(both)
+        cols.append(F.when(is_rev, rev_total).otherwise(F.col("__on_sum")).cast("bigint").alias("vc_sum"))
     if ids:
-        out = out.withColumn("ids", F.array_sort("ids"))
-    return out.withColumn("revision", F.col("revision").cast("int"))
+        arr = F.when(is_rev, F.concat(F.col("__on_ids"), F.col("__rev_ids"))).otherwise(F.col("__on_ids"))
+        cols.append(F.array_sort(arr).alias("ids"))
+    return x.select(*cols)
 
 
 def watermark_columns(prior_max: Column, ts: Column, delay_seconds: int) -> list[Column]:

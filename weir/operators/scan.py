@@ -53,9 +53,14 @@ def segmented_scan(
     ``order``    the total order inside a key; rows tied on it must be exact copies;
     ``blocks``   ``(name, expr)`` pairs, a coarse prefix of ``order`` (monotone in it);
                  a block column already present in ``df`` (see :func:`with_blocks`) is kept;
+                 with no blocks the scan is one window per key;
     ``specs``    ``out -> (op, value)`` with ``op`` in sum/count/max/min;
     ``inclusive`` include the current row (``True``) or only strictly earlier rows.
     """
+    if not blocks:
+        # Every key fits in one task: a plain running window per key.
+        frame = W.partitionBy(*keys).orderBy(*order).rowsBetween(W.unboundedPreceding, 0 if inclusive else -1)
+        return df.select("*", *[_AGG[op](value).over(frame).alias(out) for out, (op, value) in specs.items()])
     bnames = [n for n, _ in blocks]
     x = df
     for name, expr in blocks:
@@ -133,8 +138,11 @@ def with_blocks(
     rows_per_block: int = ROWS_PER_BLOCK,
     max_split_keys: int = MAX_SPLIT_KEYS,
     width_us: int | None = None,
-) -> DataFrame:
-    """Add block column ``out`` sized from the data, for :func:`segmented_scan`.
+) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Block column ``out`` sized from the data, for :func:`segmented_scan`.
+
+    Returns the frame and the ``blocks`` argument for the scan: empty when no key needs
+    splitting, in which case no column is added and the scan is a plain window per key.
 
     ``time_us`` is the leading order column as an integer (e.g. ``unix_micros``).
 
@@ -150,14 +158,14 @@ def with_blocks(
     x = df.withColumn(t, time_us)
     if not keys:
         width = width_us or block_width_us(df, time_us, rows_per_block)
-        return x.withColumn(out, F.floor(F.col(t) / F.lit(width)).cast("bigint")).drop(t)
+        return x.withColumn(out, F.floor(F.col(t) / F.lit(width)).cast("bigint")).drop(t), [(out, F.col(out))]
 
     counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
     # One job: the largest keys above the threshold.  Keys beyond ``max_split_keys`` are
     # still scanned exactly, each as a single block; the bound only caps the width table.
     hot = counts.where(F.col("n") > rows_per_block).orderBy(F.col("n").desc()).limit(max_split_keys).collect()
     if not hot:
-        return x.withColumn(out, F.lit(0).cast("bigint")).drop(t)
+        return df, []
     spark = df.sparkSession
     key_fields = [df.schema[k] for k in keys]
     widths = spark.createDataFrame(
@@ -166,4 +174,4 @@ def with_blocks(
     )
     x = x.join(F.broadcast(widths), on=list(keys), how="left")
     block = F.when(F.col("__blk_w").isNull(), F.lit(0)).otherwise(F.floor(F.col(t) / F.col("__blk_w")))
-    return x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w")
+    return x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w"), [(out, F.col(out))]

@@ -13,6 +13,7 @@ from weir.operators import lateness as late
 from weir.operators.joins import full_history_join, interval_join, window_join
 from weir.operators.scan import segmented_scan, with_blocks
 from weir.operators.transforms import connect_map, union_all
+from weir.session import checkpoint_root
 from weir.sources.tables import read_table
 
 JOIN_DELAY_SECONDS = 3
@@ -99,10 +100,10 @@ def _two_sided_lateness(spark: SparkSession, base: str) -> DataFrame:
     r = _right(spark, base).where(F.col("key").isNotNull()).select(F.lit(1).alias("side"), "mark_id", "key", "ts", "arrival", "v")
     both = l.unionByName(r)
     u = late.collapse_copies(both, ["side", "mark_id", "key", "ts", "arrival", "v"])
-    u = with_blocks(u, [], F.unix_micros("arrival"), width_us=late.arrival_block_width(both))
+    u, blocks = with_blocks(u, [], F.unix_micros("arrival"), width_us=late.arrival_block_width(both))
     m = segmented_scan(
         u, [], [F.col("arrival"), F.col("side"), F.col("mark_id")],
-        [("__blk", F.col("__blk"))],
+        blocks,
         {"m_left": ("max", F.when(F.col("side") == 0, F.col("ts"))), "m_right": ("max", F.when(F.col("side") == 1, F.col("ts")))},
         inclusive=False,
     )
@@ -120,26 +121,29 @@ def marks_interval_join_late(spark: SparkSession, base: str, lower: int = -2, up
     A row is late when its own time is behind both sides' watermarks; late rows go to
     ``left_late`` / ``right_late`` unjoined, the others are paired into ``matched``.
     """
-    t = _two_sided_lateness(spark, base)
+    # The tagged rows feed three branches (late rows, and both sides of the join), so
+    # they are computed once and checkpointed to the shared checkpoint folder.
+    checkpoint_root(spark)
+    t = _two_sided_lateness(spark, base).checkpoint(eager=True)
     null_id = F.lit(None).cast("bigint")
-    left_late = late.expand_copies(t.where((F.col("side") == 0) & F.col("late"))).select(
-        F.lit("left_late").alias("output"), "key", F.col("mark_id").alias("left_id"), null_id.alias("right_id"),
-        F.col("ts").alias("left_ts"), null_id.alias("right_ts"),
-    )
-    right_late = late.expand_copies(t.where((F.col("side") == 1) & F.col("late"))).select(
-        F.lit("right_late").alias("output"), "key", null_id.alias("left_id"), F.col("mark_id").alias("right_id"),
-        null_id.alias("left_ts"), F.col("ts").alias("right_ts"),
+    left = F.col("side") == 0
+    late_rows = late.expand_copies(t.where(F.col("late"))).select(
+        F.when(left, F.lit("left_late")).otherwise(F.lit("right_late")).alias("output"), "key",
+        F.when(left, F.col("mark_id")).otherwise(null_id).alias("left_id"),
+        F.when(left, null_id).otherwise(F.col("mark_id")).alias("right_id"),
+        F.when(left, F.col("ts")).otherwise(null_id).alias("left_ts"),
+        F.when(left, null_id).otherwise(F.col("ts")).alias("right_ts"),
     )
     ok = t.where(~F.col("late"))
-    lk = ok.where(F.col("side") == 0).select("key", F.col("mark_id").alias("left_id"), F.col("ts").alias("left_ts"), "copies")
-    rk = ok.where(F.col("side") == 1).select("key", F.col("mark_id").alias("right_id"), F.col("ts").alias("right_ts"),
-                                             F.col("copies").alias("__rc"))
+    lk = ok.where(left).select("key", F.col("mark_id").alias("left_id"), F.col("ts").alias("left_ts"), "copies")
+    rk = ok.where(~left).select("key", F.col("mark_id").alias("right_id"), F.col("ts").alias("right_ts"),
+                                F.col("copies").alias("__rc"))
     pairs = interval_join(lk, rk, "key", "left_ts", "right_ts", lower, upper)
     pairs = pairs.withColumn("copies", F.col("copies") * F.col("__rc"))
     matched = late.expand_copies(pairs).select(
         F.lit("matched").alias("output"), "key", "left_id", "right_id", "left_ts", "right_ts"
     )
-    return left_late.unionByName(right_late).unionByName(matched)
+    return late_rows.unionByName(matched)
 
 
 def marks_interval_join_late_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:

@@ -52,15 +52,11 @@ def _numeric_order():
     return [F.unix_micros(F.col("arrival")), F.col("reading_id")]
 
 
-def _blocked(df: DataFrame, key: str = "sensor_id") -> DataFrame:
-    """Rows with a ``__blk`` column: arrival-time blocks for keys too large for one task."""
+def _blocked(df: DataFrame, key: str = "sensor_id"):
+    """Rows and scan blocks: arrival-time blocks only for keys too large for one task."""
     return with_blocks(df, [key], F.unix_micros("arrival"))
 
 
-def _blocks():
-    return [("__blk", F.col("__blk"))]
-
-
 # ------------------------------------------------------------------ record level
 
 def sensor_event_time(spark: SparkSession, base: str) -> DataFrame:
@@ -189,7 +185,8 @@ SELECT reading_id, ts, CAST(ts % 2 AS INTEGER) AS shard FROM sensor_readings
 
 def sensor_running_max(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the sensor's highest level so far; other fields from its first reading."""
-    out = running_first_and_max(_blocked(keyed_readings(spark, base)), "sensor_id", _order(), _blocks(), "vc", ["reading_id", "ts"])
+    r, blocks = _blocked(keyed_readings(spark, base))
+    out = running_first_and_max(r, "sensor_id", _order(), blocks, "vc", ["reading_id", "ts"])
     return out.select(
         "reading_id", "sensor_id", F.col("first_reading_id"), F.col("first_ts").alias("ts"), F.col("max_vc").alias("vc")
     )
@@ -207,7 +204,8 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY arrival, reading_id ROWS BETWEEN UN
 
 def sensor_running_max_by(spark: SparkSession, base: str) -> DataFrame:
     """After every reading, the whole reading holding the sensor's highest level so far."""
-    out = running_max_by(_blocked(keyed_readings(spark, base)), "sensor_id", _numeric_order(), _blocks(), "vc", ["reading_id", "ts", "vc"])
+    r, blocks = _blocked(keyed_readings(spark, base))
+    out = running_max_by(r, "sensor_id", _numeric_order(), blocks, "vc", ["reading_id", "ts", "vc"])
     return out.select(
         "reading_id", "sensor_id", F.col("best_reading_id").alias("best_id"), F.col("best_ts").alias("ts"), F.col("best_vc").alias("vc")
     )
@@ -227,7 +225,8 @@ SELECT reading_id, sensor_id, best.id AS best_id, best.ts AS ts, best.vc AS vc F
 
 def sensor_running_reduce(spark: SparkSession, base: str) -> DataFrame:
     """Fold a sensor's readings in arrival order: first reading's time, summed level."""
-    out = running_fold(_blocked(keyed_readings(spark, base)), "sensor_id", _order(), _blocks(), "vc", ["ts"])
+    r, blocks = _blocked(keyed_readings(spark, base))
+    out = running_fold(r, "sensor_id", _order(), blocks, "vc", ["ts"])
     return out.select("reading_id", "sensor_id", F.col("first_ts").alias("ts"), F.col("sum_vc").alias("vc_sum"))
 
 
@@ -407,7 +406,8 @@ def _session_summary(tagged: DataFrame) -> DataFrame:
 def sensor_session_window(spark: SparkSession, base: str, gap_seconds: int = 10) -> DataFrame:
     """Per sensor, arrival-time sessions that close after ``gap_seconds`` without a reading."""
     r = keyed_readings(spark, base)
-    tagged = sessions(_blocked(r), "sensor_id", F.unix_micros("arrival"), F.lit(gap_seconds * 1_000_000), F.col("reading_id"), _blocks())
+    r, blocks = _blocked(r)
+    tagged = sessions(r, "sensor_id", F.unix_micros("arrival"), F.lit(gap_seconds * 1_000_000), F.col("reading_id"), blocks)
     return _session_summary(tagged)
 
 
@@ -428,7 +428,8 @@ def sensor_dynamic_session_window(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, arrival-time sessions in which each reading's level sets its own gap in seconds."""
     r = keyed_readings(spark, base).where(F.col("vc") > 0)
     gap = F.col("vc").cast("bigint") * 1_000_000
-    tagged = sessions(_blocked(r), "sensor_id", F.unix_micros("arrival"), gap, F.col("reading_id"), _blocks())
+    r, blocks = _blocked(r)
+    tagged = sessions(r, "sensor_id", F.unix_micros("arrival"), gap, F.col("reading_id"), blocks)
     return _session_summary(tagged)
 
 
@@ -441,7 +442,8 @@ SENSOR_DYNAMIC_SESSION_WINDOW_SQL = SENSOR_SESSION_WINDOW_SQL.replace(
 # ------------------------------------------------------------------ count and global windows
 
 def _numbered(spark: SparkSession, base: str) -> DataFrame:
-    return running_count(_blocked(keyed_readings(spark, base)), ["sensor_id"], _order(), _blocks(), out="rn")
+    r, blocks = _blocked(keyed_readings(spark, base))
+    return running_count(r, ["sensor_id"], _order(), blocks, out="rn")
 
 
 def sensor_count_window(spark: SparkSession, base: str, size: int = 5) -> DataFrame:
@@ -490,9 +492,9 @@ def sensor_global_window(spark: SparkSession, base: str, spike: int = 5000) -> D
     Each firing reports the window's contents so far (count, level sum and maximum) at
     the reading that fired it; without a firing the window stays silent.
     """
-    r = keyed_readings(spark, base)
+    r, blocks = _blocked(keyed_readings(spark, base))
     out = segmented_scan(
-        _blocked(r), ["sensor_id"], _order(), _blocks(),
+        r, ["sensor_id"], _order(), blocks,
         {"row_count": ("sum", F.lit(1).cast("bigint")), "vc_sum": ("sum", F.col("vc").cast("bigint")),
          "vc_max": ("max", F.col("vc"))},
     )
@@ -644,8 +646,9 @@ FROM sensor_readings r JOIN m ON r.reading_id = m.reading_id AND r.arrival = m.a
 def idle_feed_spans(spark: SparkSession, base: str, timeout_seconds: int = 5) -> DataFrame:
     """Spans in which a feed delivered nothing for longer than the idleness timeout."""
     r = readings(spark, base).select("feed", "arrival", "reading_id").withColumn("__t", F.unix_micros("arrival"))
+    r, blocks = _blocked(r, "feed")
     prev = segmented_scan(
-        _blocked(r, "feed"), ["feed"], [F.col("__t"), F.col("reading_id")], _blocks(),
+        r, ["feed"], [F.col("__t"), F.col("reading_id")], blocks,
         {"__prev": ("max", F.col("__t"))}, inclusive=False,
     )
     gaps = prev.where(F.col("__t") - F.col("__prev") > timeout_seconds * 1_000_000)
