@@ -688,3 +688,17 @@ def idle_tolerant_window(spark: SparkSession, base: str) -> DataFrame:
         F.timestamp_seconds("end_s").alias("window_end"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"), "feeds", "vc_sum", "dropped",
     )
+
+
+IDLE_TOLERANT_WINDOW_SQL = """
+WITH c AS (SELECT *, CAST(floor(ts / 10.0) * 10 AS BIGINT) AS s,
+                  max(ts) OVER (ORDER BY arrival, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+           FROM sensor_readings),
+k AS (SELECT *, m IS NULL OR m < s + 13 AS kept FROM c)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end,
+       count(*) FILTER (WHERE kept) AS row_count,
+       count(DISTINCT feed) FILTER (WHERE kept) AS feeds,
+       CAST(sum(vc) FILTER (WHERE kept) AS BIGINT) AS vc_sum,
+       count(*) FILTER (WHERE NOT kept) AS dropped
+FROM k GROUP BY s
+"""
