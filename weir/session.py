@@ -19,13 +19,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only when
-    neither is set, as in a local test session, a fresh local folder is made and
-    registered on the session.
+    neither is set and the session runs in local mode, as in a test, a fresh local folder
+    is made and registered on the session; on a cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder; jobs write checkpoints and outputs there")
         root = tempfile.mkdtemp(prefix="weir-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
@@ -87,9 +89,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``weir`` importable in Python workers by adding it to the context's Python files.
 
     Python UDFs defined in this package refer to its modules by name, so executors need
-    the package too.  The package is zipped once per Spark context on the driver and
-    distributed with ``addPyFile``.
+    the package too.  Once per Spark context the package is zipped in memory, written
+    below the shared checkpoint root and distributed with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -98,12 +101,19 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(_SHIPPED_CONF, None) == marker:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="weir-pyfiles-"), "weir.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _dirs, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.join("weir", os.path.relpath(full, pkg)))
-    sc.addPyFile(out)
+    target = f"{checkpoint_root(spark)}/weir/pyfiles-{marker}/weir.zip"
+    fs, jpath = hadoop_fs(spark, target)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, marker)
