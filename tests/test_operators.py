@@ -188,3 +188,36 @@ def test_hot_keys_get_blocks_and_results_do_not_change(spark):
     assert glob.select("__blk").distinct().count() > 5
     same, none = with_blocks(df, ["k"], F.col("t") * 1_000_000)
     assert none == [] and same.columns == df.columns
+
+
+def test_sessions_with_hot_keys_match_plain_sessions(spark):
+    from weir.operators.scan import with_blocks
+
+    # made-up arrivals: one busy key with bursts and gaps, one quiet key
+    times = [t for burst in range(12) for t in range(burst * 100, burst * 100 + 30, 3)] + [5000, 5011, 5030]
+    rows = [("busy", t, i) for i, t in enumerate(times)] + [("quiet", t, 1000 + i) for i, t in enumerate([0, 50, 55])]
+    df = spark.createDataFrame(rows, "k string, t bigint, i bigint")
+    us = F.col("t") * 1_000_000
+
+    def summary(blocked, blocks):
+        tagged = sessions(blocked, "k", us, F.lit(10_000_000), F.col("i"), blocks)
+        return sorted((r.k, r.s, r.n) for r in tagged.groupBy("k", F.col("session_start_us").alias("s")).agg(F.count("*").alias("n")).collect())
+
+    split, blocks = with_blocks(df, ["k"], us, rows_per_block=20)
+    assert blocks
+    assert summary(split, blocks) == summary(df, [])
+
+
+def test_word_blocks_only_for_frequent_words(spark):
+    from weir.operators.scan import with_key_blocks
+
+    rows = [("the", f"f{i % 3}", i, 0) for i in range(60)] + [("rare", "f0", 1, 1)]
+    df = spark.createDataFrame(rows, "word string, file string, line_no int, pos int")
+    x, blocks = with_key_blocks(df, ["word"], [("__file", F.col("file"))], rows_per_block=10)
+    got = {r.word: r.n for r in x.groupBy("word").agg(F.countDistinct("__file").alias("n")).collect()}
+    assert got == {"the": 3, "rare": 1}
+    out = segmented_scan(x, ["word"], [F.col("file"), F.col("line_no"), F.col("pos")], blocks, {"cnt": ("sum", F.lit(1))})
+    w = W.partitionBy("word").orderBy("file", "line_no", "pos").rowsBetween(W.unboundedPreceding, 0)
+    ref = df.select("word", "file", "line_no", F.count(F.lit(1)).over(w).alias("cnt"))
+    assert sorted((r.word, r.file, r.line_no, r.cnt) for r in out.collect()) == \
+        sorted((r.word, r.file, r.line_no, r.cnt) for r in ref.collect())

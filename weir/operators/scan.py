@@ -175,3 +175,34 @@ def with_blocks(
     x = x.join(F.broadcast(widths), on=list(keys), how="left")
     block = F.when(F.col("__blk_w").isNull(), F.lit(0)).otherwise(F.floor(F.col(t) / F.col("__blk_w")))
     return x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w"), [(out, F.col(out))]
+
+
+def with_key_blocks(
+    df: DataFrame,
+    keys: Sequence[str],
+    blocks: Sequence[tuple[str, Column]],
+    rows_per_block: int = ROWS_PER_BLOCK,
+    max_split_keys: int = MAX_SPLIT_KEYS,
+) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Apply fixed ``blocks`` only to keys with more than ``rows_per_block`` rows.
+
+    For orders without one numeric time column (for example file, line and position):
+    the largest keys (at most ``max_split_keys``) are found with one partially
+    aggregated count and get the given block columns; all other keys get constant blocks,
+    so they run as one window each and add one row to the block table.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") > rows_per_block).orderBy(F.col("__n").desc()).limit(max_split_keys).collect()
+    if not hot:
+        return df, []
+    key_fields = [df.schema[k] for k in keys]
+    flags = df.sparkSession.createDataFrame(
+        [(*[r[k] for k in keys], True) for r in hot],
+        T.StructType([*key_fields, T.StructField("__hot", T.BooleanType(), False)]),
+    )
+    x = df.join(F.broadcast(flags), on=list(keys), how="left")
+    for name, expr in blocks:
+        # A constant (not null, which would not join) for keys that are not split.
+        const = F.lit(0).cast(df.select(expr.alias(name)).schema[name].dataType)
+        x = x.withColumn(name, F.when(F.col("__hot"), expr).otherwise(const))
+    return x.drop("__hot"), [(name, F.col(name)) for name, _ in blocks]

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from weir.functions.text import millis_text
 from weir.operators.scan import segmented_scan
+from weir.session import checkpoint_root
 
 
 # ---------------------------------------------------------------- assignment
@@ -88,6 +89,11 @@ def sessions(
     x = df.withColumn("__t", time_us).withColumn("row_end_us", time_us + gap_us)
     x = segmented_scan(x, [key], order, blocks, {"__prev_end": ("max", F.col("row_end_us"))}, inclusive=False)
     x = x.withColumn("__start", F.when(F.col("__prev_end").isNull() | (F.col("__t") > F.col("__prev_end")), F.col("__t")))
+    if blocks:
+        # The second scan reads its input twice (block totals and rows); materialise the
+        # first scan once in the shared checkpoint folder instead of computing it twice.
+        checkpoint_root(df.sparkSession)
+        x = x.checkpoint(eager=True)
     x = segmented_scan(x, [key], order, blocks, {"session_start_us": ("max", F.col("__start"))})
     return x.drop("__t", "__prev_end", "__start")
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.functions.text import pair_text, split_words
-from weir.operators.scan import segmented_scan
+from weir.operators.scan import segmented_scan, with_key_blocks
 from weir.session import new_run_dir
 from weir.sinks.files import read_lines, write_text_parts
 from weir.sources.tables import read_table, read_table_stream
 from weir.streaming.totals import latest_totals, start_keyed_totals
 
-# Lines per block of a file in the running word count: a hot word's occurrences are
-# scanned in blocks of (file, line range) rather than all in one task.
+# Lines per block of a file in the running word count: a word with more occurrences than
+# one task should sort is scanned in blocks of (file, line range).
 LINES_PER_BLOCK = 4096
 
 
@@ -64,7 +64,9 @@ def word_count_running(spark: SparkSession, base: str) -> DataFrame:
     """After every word, in (file, line, position) order, that word's count so far."""
     t = tokens(text_lines(spark, base))
     order = [F.col("file"), F.col("line_no"), F.col("pos")]
-    blocks = [("__file", F.col("file")), ("__lines", F.floor(F.col("line_no") / LINES_PER_BLOCK).cast("bigint"))]
+    t, blocks = with_key_blocks(
+        t, ["word"], [("__file", F.col("file")), ("__lines", F.floor(F.col("line_no") / LINES_PER_BLOCK).cast("bigint"))]
+    )
     out = segmented_scan(t, ["word"], order, blocks, {"cnt": ("sum", F.lit(1).cast("bigint"))})
     return out.select("file", "line_no", "pos", "word", "cnt")
 
