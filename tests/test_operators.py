@@ -221,3 +221,18 @@ def test_word_blocks_only_for_frequent_words(spark):
     ref = df.select("word", "file", "line_no", F.count(F.lit(1)).over(w).alias("cnt"))
     assert sorted((r.word, r.file, r.line_no, r.cnt) for r in out.collect()) == \
         sorted((r.word, r.file, r.line_no, r.cnt) for r in ref.collect())
+
+
+def test_gated_parser_keeps_exactly_the_valid_lines(spark, data_dir):
+    from weir.functions.parsing import parse_valid
+
+    # made-up lines plus the odd table's lines, which hold every malformed kind
+    extra = [("s1,1,2,",), ("s1,+1,-2,x,y",), (",1,2",), ("s1,1,2\n",), ("s1,9223372036854775807,2147483647",),
+             ("s1,9223372036854775808,1",), ("s1,1,2147483648",), ("a,b",), (",",)]
+    odd = spark.read.parquet(f"{data_dir}/odd/sensor_lines.parquet").select("line")
+    df = odd.unionByName(spark.createDataFrame(extra, "line string"))
+    for schema in (SENSOR_LINE_SCHEMA, T.StructType([T.StructField("key", T.StringType()), T.StructField("ts", T.IntegerType())])):
+        names = schema.fieldNames()
+        slow = parse_fields(df, "line", schema).where(F.col("_reason").isNull()).select("line", *names)
+        fast = parse_valid(df, "line", schema).select("line", *names)
+        assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)

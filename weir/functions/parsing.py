@@ -54,6 +54,41 @@ def parse_fields(df: DataFrame, line: str, schema: T.StructType, sep: str = ",")
     return x.withColumn("_reason", reason).drop("__fields")
 
 
+def line_pattern(schema: T.StructType, sep: str = ",") -> str:
+    """A whole-line regex accepting exactly the lines :func:`parse_fields` finds valid
+    (apart from range): the schema's fields in order, integral ones as sign and ASCII
+    digits, string ones as anything but the separator, then optionally more fields."""
+    field = {True: "[+-]?[0-9]+", False: f"[^{re.escape(sep)}]*"}
+    parts = [field[isinstance(f.dataType, _INTEGRAL)] for f in schema.fields]
+    return "(?s)\\A" + re.escape(sep).join(parts) + f"(?:{re.escape(sep)}.*)?\\z"
+
+
+def parse_valid(df: DataFrame, line: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Only the valid lines of :func:`parse_fields`, typed, without a reason column.
+
+    One regex over the whole line gates the row, the line is split once, and integral
+    fields are cast; a cast that overflows drops the row.  Cheaper than computing a
+    reason for every line when the rejects are not needed.
+    """
+    for f in schema.fields:
+        if not isinstance(f.dataType, (T.StringType, *_INTEGRAL)):
+            raise TypeError(f"field {f.name}: only string and integer fields are supported")
+    gated = df.where(F.regexp_like(F.col(line), F.lit(line_pattern(schema, sep))))
+    x = gated.withColumn("__fields", split_fields(F.col(line), sep))
+    checks = []
+    for i, f in enumerate(schema.fields):
+        raw = F.get(F.col("__fields"), i)
+        if isinstance(f.dataType, T.StringType):
+            x = x.withColumn(f.name, raw)
+        else:
+            x = x.withColumn(f.name, raw.try_cast(f.dataType))
+            checks.append(F.col(f.name).isNotNull())
+    x = x.drop("__fields")
+    for c in checks:
+        x = x.where(c)
+    return x
+
+
 SENSOR_LINE_SCHEMA = T.StructType(
     [
         T.StructField("sensor_id", T.StringType()),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weir.functions.parsing import SENSOR_LINE_SCHEMA, parse_fields
+from weir.functions.parsing import SENSOR_LINE_SCHEMA, parse_fields, parse_valid
 from weir.operators import lateness as late
 from weir.operators.transforms import route
 from weir.sinks.kafka import kafka_records
@@ -28,8 +28,7 @@ def parsed_lines(df: DataFrame) -> DataFrame:
 
 def sensor_line_parse(spark: SparkSession, base: str) -> DataFrame:
     """Typed readings from the well-formed lines; the rest go to :func:`sensor_line_rejects`."""
-    p = parsed_lines(lines(spark, base))
-    return p.where(F.col("_reason").isNull()).select("seq", "arrival", "sensor_id", "ts", "vc")
+    return parse_valid(lines(spark, base), "line", SENSOR_LINE_SCHEMA).select("seq", "arrival", "sensor_id", "ts", "vc")
 
 
 def sensor_line_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -78,8 +77,7 @@ KEY_TS_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructFiel
 
 def delimited_line_parse(spark: SparkSession, base: str, schema: T.StructType = KEY_TS_SCHEMA) -> DataFrame:
     """Parse lines against a caller-given schema, here ``key string, ts int``."""
-    p = parse_fields(lines(spark, base), "line", schema)
-    return p.where(F.col("_reason").isNull()).select("seq", *schema.fieldNames())
+    return parse_valid(lines(spark, base), "line", schema).select("seq", *schema.fieldNames())
 
 
 DELIMITED_LINE_PARSE_SQL = f"""
