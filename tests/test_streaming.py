@@ -170,3 +170,32 @@ def test_running_stream_equals_table_scan(spark):
     ref = table.select("reading_id", F.count(F.lit(1)).over(w).alias("c"), F.sum(F.col("vc").cast("bigint")).over(w).alias("s"),
                        F.max(F.col("vc").cast("bigint")).over(w).alias("m"))
     assert got == {r.reading_id: (r.c, r.s, r.m) for r in ref.collect()}
+
+
+def test_keyed_co_process_stream_keeps_state_across_batches(spark):
+    from weir.plans.user import CO_SCHEMA, seen_from_other_side
+    from weir.sources.tables import LEFT_MARKS, RIGHT_MARKS
+    from weir.streaming.running import co_process_stream
+
+    d = _scratch()
+    base = dt.datetime(2024, 3, 10, tzinfo=UTC)
+    # made-up marks: keys 'a' and 'b' interleaved over three delivery files
+    left = [(i, "a" if i % 3 else "b", 100 + i, base + dt.timedelta(seconds=2 * i)) for i in range(30)]
+    right = [(i, "a" if i % 2 else "b", 100 + i, i, base + dt.timedelta(seconds=2 * i + 1)) for i in range(30)]
+    for part in range(3):
+        spark.createDataFrame(left[part * 10:(part + 1) * 10], LEFT_MARKS).coalesce(1).write.parquet(f"{d}/l/p{part}")
+        spark.createDataFrame(right[part * 10:(part + 1) * 10], RIGHT_MARKS).coalesce(1).write.parquet(f"{d}/r/p{part}")
+    ls = spark.readStream.schema(LEFT_MARKS).option("maxFilesPerTrigger", 1).parquet(f"{d}/l/*").select("key", "mark_id", "ts", "arrival")
+    rs = spark.readStream.schema(RIGHT_MARKS).option("maxFilesPerTrigger", 1).parquet(f"{d}/r/*").select("key", "mark_id", "ts", "arrival")
+    schema = spark.createDataFrame([], CO_SCHEMA).schema
+    out = co_process_stream(ls, rs, "key", ["arrival", "side", "mark_id"], seen_from_other_side, schema)
+    run_available(out.writeStream.format("parquet").option("path", f"{d}/out").outputMode("append"), f"{d}/ck")
+    got = sorted((r.side, r.mark_id, r.other_seen, r.last_other_ts) for r in spark.read.parquet(f"{d}/out").collect())
+    rows = sorted([(a, "left", m, ts, k) for m, k, ts, a in left] + [(a, "right", m, ts, k) for m, k, ts, _, a in right])
+    seen, last, want = {}, {}, []
+    for _, side, m, ts, k in rows:
+        other = "right" if side == "left" else "left"
+        want.append((side, m, seen.get((k, other), 0), last.get((k, other))))
+        seen[(k, side)] = seen.get((k, side), 0) + 1
+        last[(k, side)] = max(last.get((k, side), ts), ts)
+    assert got == sorted(want)

@@ -153,11 +153,14 @@ UNION ALL SELECT 'spike', reading_id, sensor_id, ts, vc FROM sensor_readings WHE
 CO_SCHEMA = "key string, side string, mark_id bigint, arrival timestamp, other_seen bigint, last_other_ts bigint"
 
 
-def seen_from_other_side(key, rows: pd.DataFrame) -> pd.DataFrame:
+def seen_from_other_side(key, rows: pd.DataFrame, state: dict | None = None):
     """User keyed state over both sides: for each mark, in arrival order, how many marks of
-    the other side this key has seen so far and the latest of their times."""
-    seen = {"left": 0, "right": 0}
-    last = {"left": None, "right": None}
+    the other side this key has seen so far and the latest of their times.
+
+    Returns the output rows and the state to carry into later rows of the key.
+    """
+    state = state or {"seen": {"left": 0, "right": 0}, "last": {"left": None, "right": None}}
+    seen, last = state["seen"], state["last"]
     out = []
     for side, mark_id, arrival, ts in rows[["side", "mark_id", "arrival", "ts"]].itertuples(index=False):
         other = "right" if side == "left" else "left"
@@ -166,14 +169,14 @@ def seen_from_other_side(key, rows: pd.DataFrame) -> pd.DataFrame:
         last[side] = ts if last[side] is None else max(last[side], ts)
     frame = pd.DataFrame(out, columns=["key", "side", "mark_id", "arrival", "other_seen", "last_other_ts"])
     frame["last_other_ts"] = frame["last_other_ts"].astype("Int64")
-    return frame
+    return frame, state
 
 
 def keyed_co_process(spark: SparkSession, base: str) -> DataFrame:
     """Keyed user code over the left and right marks, processed in arrival order per key."""
     l = read_table(spark, base, "left_marks").where(F.col("key").isNotNull()).select("key", "mark_id", "ts", "arrival")
     r = read_table(spark, base, "right_marks").where(F.col("key").isNotNull()).select("key", "mark_id", "ts", "arrival")
-    return co_process(l, r, "key", ["arrival", "side", "mark_id"], seen_from_other_side, CO_SCHEMA)
+    return co_process(l, r, "key", ["arrival", "side", "mark_id"], lambda k, rows: seen_from_other_side(k, rows)[0], CO_SCHEMA)
 
 
 KEYED_CO_PROCESS_SQL = """

@@ -1,4 +1,5 @@
-"""Running aggregates on a stream: one output row per input row, state kept per key.
+"""Keyed state on streams: running aggregates (one output row per input row) and keyed
+user code over two streams.
 
 Streams reject window functions over unbounded frames, and update mode gives one row
 per key per micro-batch.  Here each key's new rows of a micro-batch are sorted by the
@@ -8,10 +9,12 @@ the value), emitting the running values after every row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -71,3 +74,37 @@ def running_stream(stream: DataFrame, key: str, order: Sequence[str], value: str
     return stream.select(*cols).groupBy(key).applyInPandasWithState(
         fold, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout
     )
+
+
+_PICKLED_STATE = T.StructType([T.StructField("blob", T.BinaryType())])
+
+
+def co_process_stream(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    order: Sequence[str],
+    fn: Callable,
+    schema: T.StructType,
+) -> DataFrame:
+    """Keyed user code with state over two streams that share ``key``.
+
+    Both streams are tagged with ``side`` and merged.  For every key with new rows in a
+    micro-batch, ``fn(key, rows, state)`` gets those rows sorted by ``order`` and the
+    key's state from earlier batches (``None`` at first), and returns
+    ``(output_rows, new_state)``.  The state is any picklable Python value, kept in
+    Spark's checkpointed keyed state, so it survives restarts.  Runs in append mode.
+    """
+    l = left.withColumn("side", F.lit("left"))
+    r = right.withColumn("side", F.lit("right"))
+    both = l.unionByName(r, allowMissingColumns=True)
+
+    def step(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(list(order), kind="stable")
+        before = pickle.loads(state.get[0]) if state.exists else None
+        out, after = fn(k[0], rows, before)
+        state.update((pickle.dumps(after),))
+        yield out
+
+    ship_package(both.sparkSession)
+    return both.groupBy(key).applyInPandasWithState(step, schema, _PICKLED_STATE, "append", GroupStateTimeout.NoTimeout)
