@@ -199,3 +199,32 @@ def test_keyed_co_process_stream_keeps_state_across_batches(spark):
         seen[(k, side)] = seen.get((k, side), 0) + 1
         last[(k, side)] = max(last.get((k, side), ts), ts)
     assert got == sorted(want)
+
+
+def test_stream_lateness_tags_follow_the_batch_watermark(spark):
+    from weir.streaming.event_windows import tag_lateness
+
+    d = _scratch()
+    # made-up deliveries of one sensor: event times per file, arriving out of order
+    files = [[1, 12, 5], [13, 6, 7, 24], [8, 9, 14, 40], [24, 31, 2]]
+    rid = 0
+    for part, times in enumerate(files):
+        rows = []
+        for t in times:
+            rows.append((rid, "s1", t, 1, dt.datetime.fromtimestamp(1_700_000_000 + rid, UTC), "f0"))
+            rid += 1
+        _write_readings(spark, f"{d}/in", part, rows)
+    stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+    tagged = tag_lateness(stream, "sensor_id", "ts", 10, 3, 2)
+    run_available(tagged.writeStream.format("parquet").option("path", f"{d}/out").outputMode("append"), f"{d}/ck")
+    got = {r.reading_id: r["class"] for r in spark.read.parquet(f"{d}/out").collect()}
+    want, seen_max, rid = {}, None, 0
+    for times in files:
+        wm = None if seen_max is None else (seen_max - 3) * 1000
+        for t in times:
+            end = (t // 10 + 1) * 10 * 1000
+            want[rid] = "on_time" if wm is None or wm < end else ("revision" if wm < end + 2000 else "too_late")
+            rid += 1
+        seen_max = max([*times, seen_max or 0])
+    assert got == want
+    assert {"on_time", "revision", "too_late"} <= set(got.values())
