@@ -14,10 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from weir.operators.transforms import union_all
+from weir.session import ship_package
 
 
 def with_event_watermark(stream: DataFrame, ts_seconds: str, delay_seconds: int, out: str = "event_time") -> DataFrame:
@@ -72,13 +77,6 @@ def tag_lateness(
     delay is at least ``delay + lateness``.  Adds ``event_time``, ``window_start`` and
     ``class``.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from weir.session import ship_package
-
     wm = with_event_watermark(stream, ts_seconds, delay_seconds)
     out_schema = T.StructType(
         [*wm.schema.fields, T.StructField("window_start", T.TimestampType()), T.StructField("class", T.StringType())]
