@@ -93,7 +93,9 @@ def write_hourly_buckets(df: DataFrame, column: str, time_col: str, folder: str,
         return False
     staged = _stage(spark, folder, batch_id)
     out = df.select(F.date_format(F.col(time_col), fmt).alias("bucket"), F.col(column).cast("string").alias("value"))
-    out.repartition("bucket").write.partitionBy("bucket").option("lineSep", UTF8_LINE_SEP).text(staged)
+    # No shuffle: each task writes its own file per hour it holds, so a busy hour is
+    # written by many tasks; the commit below moves whole hour folders.
+    out.write.partitionBy("bucket").option("lineSep", UTF8_LINE_SEP).text(staged)
     for d in list_dirs(spark, staged):
         name = d.rsplit("/", 1)[-1]
         if not name.startswith("bucket="):
