@@ -240,8 +240,9 @@ def process_rows(
     def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for rec in batch.to_dict("records"):
-                rec = {k: (None if _is_missing(v) else v) for k, v in rec.items()}
+            # Nulls become None once per batch, not per value.
+            clean = batch.astype(object).where(batch.notna(), None)
+            for rec in clean.to_dict("records"):
                 for t, row in fn(rec):
                     out.append([t or default_tag, *[row.get(n) for n in names]])
             frame = pd.DataFrame(out, columns=[tag, *names])

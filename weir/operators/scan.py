@@ -57,6 +57,8 @@ def segmented_scan(
     ``specs``    ``out -> (op, value)`` with ``op`` in sum/count/max/min;
     ``inclusive`` include the current row (``True``) or only strictly earlier rows.
     """
+    if not blocks and not keys:
+        raise ValueError("a scan over one global order needs blocks (see with_blocks)")
     if not blocks:
         # Every key fits in one task: a plain running window per key.
         frame = W.partitionBy(*keys).orderBy(*order).rowsBetween(W.unboundedPreceding, 0 if inclusive else -1)
