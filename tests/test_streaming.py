@@ -228,3 +228,34 @@ def test_stream_lateness_tags_follow_the_batch_watermark(spark):
         seen_max = max([*times, seen_max or 0])
     assert got == want
     assert {"on_time", "revision", "too_late"} <= set(got.values())
+
+
+def test_generator_stream_and_full_history_stream_join(spark):
+    from weir.operators.joins import full_history_join
+    from weir.sources.socket import generated_numbers_in_batches
+    from weir.sources.tables import LEFT_MARKS, RIGHT_MARKS
+
+    d = _scratch()
+    gen = generated_numbers_in_batches(spark, 25)
+    q = gen.writeStream.format("parquet").option("path", f"{d}/gen").option("checkpointLocation", f"{d}/ck0") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination(120)
+    got = spark.read.parquet(f"{d}/gen").collect()
+    assert got and all(r.value.startswith("Number-") for r in got)
+
+    base = dt.datetime(2024, 3, 10, tzinfo=UTC)
+    # made-up marks over two delivery files per side; keys meet across files
+    left = [(i, "ab"[i % 2], i, base + dt.timedelta(seconds=i)) for i in range(20)]
+    right = [(i, "abc"[i % 3], i, i, base + dt.timedelta(seconds=i)) for i in range(18)]
+    for part in range(2):
+        spark.createDataFrame(left[part * 10:(part + 1) * 10], LEFT_MARKS).coalesce(1).write.parquet(f"{d}/l/p{part}")
+        spark.createDataFrame(right[part * 9:(part + 1) * 9], RIGHT_MARKS).coalesce(1).write.parquet(f"{d}/r/p{part}")
+    ls = spark.readStream.schema(LEFT_MARKS).option("maxFilesPerTrigger", 1).parquet(f"{d}/l/*") \
+        .select("key", F.col("mark_id").alias("left_id"))
+    rs = spark.readStream.schema(RIGHT_MARKS).option("maxFilesPerTrigger", 1).parquet(f"{d}/r/*") \
+        .select("key", F.col("mark_id").alias("right_id"))
+    j = full_history_join(ls, rs, "key")
+    run_available(j.writeStream.format("parquet").option("path", f"{d}/j").outputMode("append"), f"{d}/ck1")
+    got = sorted((r.key, r.left_id, r.right_id) for r in spark.read.parquet(f"{d}/j").collect())
+    want = sorted((a[1], a[0], b[0]) for a in left for b in right if a[1] == b[1])
+    assert got == want

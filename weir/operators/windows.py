@@ -132,6 +132,25 @@ def count_window_sliding(numbered: DataFrame, key: str, n: str, size: int, slide
     )
 
 
+# ---------------------------------------------------------------- global windows
+
+def global_window(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    blocks,
+    contents: dict[str, tuple[str, Column]],
+    fire_when: Column,
+) -> DataFrame:
+    """One endless window per key that fires only where ``fire_when`` holds.
+
+    ``contents`` are running aggregates of the window so far (``out -> (op, value)``, as
+    in :func:`weir.operators.scan.segmented_scan`); each firing row reports them at the
+    row that fired it.  Without a firing the window emits nothing.
+    """
+    return segmented_scan(df, keys, order, blocks, contents).where(fire_when)
+
+
 # ---------------------------------------------------------------- user function over windows
 
 def window_apply(

@@ -20,6 +20,7 @@ from weir.operators.windows import (
     count_window_sliding,
     count_window_tumbling,
     first_in_order,
+    global_window,
     ordered_ids,
     sessions,
     sum_or_null,
@@ -493,12 +494,13 @@ def sensor_global_window(spark: SparkSession, base: str, spike: int = 5000) -> D
     the reading that fired it; without a firing the window stays silent.
     """
     r, blocks = _blocked(keyed_readings(spark, base))
-    out = segmented_scan(
+    out = global_window(
         r, ["sensor_id"], _order(), blocks,
         {"row_count": ("sum", F.lit(1).cast("bigint")), "vc_sum": ("sum", F.col("vc").cast("bigint")),
          "vc_max": ("max", F.col("vc"))},
+        fire_when=F.col("vc") > spike,
     )
-    return out.where(F.col("vc") > spike).select(
+    return out.select(
         "sensor_id", F.col("reading_id").alias("fired_by"), "arrival", "row_count", "vc_sum", "vc_max"
     )
 

@@ -16,9 +16,20 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return raw.select(F.col("value").alias("line"), F.col("timestamp").alias("arrival"))
 
 
-def generated_numbers(spark: SparkSession, rows_per_second: int = 500, prefix: str = "Number-") -> DataFrame:
-    """An endless stream of ``<prefix><uuid>`` values at a fixed rate, with their index."""
+def generated_numbers(
+    spark: SparkSession, rows_per_second: int = 500, prefix: str = "Number-", count: int | None = None
+) -> DataFrame:
+    """A stream of ``<prefix><uuid>`` values at a fixed rate with their ``index``; with
+    ``count``, only indices below it (the source then idles)."""
     rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    out = rate.select(F.col("value").alias("index"), F.concat(F.lit(prefix), F.expr("uuid()")).alias("value"))
+    return out.where(F.col("index") < count) if count is not None else out
+
+
+def generated_numbers_in_batches(spark: SparkSession, rows_per_batch: int, prefix: str = "Number-") -> DataFrame:
+    """Like :func:`generated_numbers` but a fixed number of rows per micro-batch, which makes
+    runs repeatable (``rate-micro-batch`` source)."""
+    rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
     return rate.select(F.col("value").alias("index"), F.concat(F.lit(prefix), F.expr("uuid()")).alias("value"))
 
 
