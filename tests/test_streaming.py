@@ -259,3 +259,53 @@ def test_generator_stream_and_full_history_stream_join(spark):
     got = sorted((r.key, r.left_id, r.right_id) for r in spark.read.parquet(f"{d}/j").collect())
     want = sorted((a[1], a[0], b[0]) for a in left for b in right if a[1] == b[1])
     assert got == want
+
+
+def test_allowed_lateness_revises_windows_in_update_mode(spark):
+    from weir.streaming.event_windows import event_windows
+
+    d = _scratch()
+    # made-up deliveries of one sensor: window [0,10) gets a row inside the allowed
+    # lateness (revised) and, once the watermark has passed it, one that is ignored
+    files = [[1, 5], [14], [6], [17], [30], [7]]
+    rid = 0
+    for part, times in enumerate(files):
+        rows = []
+        for t in times:
+            rows.append((rid, "s1", t, 1, dt.datetime.fromtimestamp(1_700_000_000 + rid, UTC), "f0"))
+            rid += 1
+        _write_readings(spark, f"{d}/in", part, rows)
+    stream = spark.readStream.schema(SENSOR_READINGS).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+    out = event_windows(stream, ["sensor_id"], "ts", 10, 3, [F.count(F.lit(1)).alias("n")], allowed_lateness_seconds=2)
+
+    def keep(batch, batch_id):
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{d}/out")
+
+    run_available(out.writeStream.outputMode("update").foreachBatch(keep), f"{d}/ck")
+    first = sorted((r.batch, r.n) for r in spark.read.parquet(f"{d}/out").collect() if r.window_start.timestamp() % 100 == 0
+                   and int(r.window_start.timestamp()) == 0)
+    counts = [n for _, n in first]
+    # [0,10): 2 rows, revised to 3 by the row at 6 (watermark 14 - 5 = 9 < 10); the row at 7
+    # comes after the watermark 17 - 5 = 12 took effect, so the window never reaches 4
+    assert counts[0] == 2 and 3 in counts and 4 not in counts
+
+
+def test_jdbc_insert_retries_then_fails(spark):
+    from weir.sinks.jdbc import insert_batch
+
+    df = spark.createDataFrame([("s1", 1, 2)], "id string, ts bigint, vc int")
+    calls = {"n": 0}
+    original = type(df.write).jdbc
+
+    def counting(self, *args, **kwargs):
+        calls["n"] += 1
+        return original(self, *args, **kwargs)
+
+    type(df.write).jdbc = counting
+    try:
+        with pytest.raises(Exception):
+            # made-up URL of a driver that does not exist: every attempt fails at once
+            insert_batch(df, "jdbc:nosuchdriver://nowhere/db", "ws", "user", "secret", retries=3, backoff_s=0)
+    finally:
+        type(df.write).jdbc = original
+    assert calls["n"] == 4

@@ -49,7 +49,9 @@ def event_windows(
 
     Write with ``outputMode("append")`` for one final result per window once the
     watermark passes its end, or ``outputMode("update")`` to emit a revised result for
-    late rows until ``delay + allowed lateness`` has passed.
+    late rows until ``delay + allowed lateness`` has passed.  Spark judges late rows
+    against the watermark of the previous micro-batch, so a row can still revise a window
+    in the batch in which the watermark passes it.
     """
     wm = with_event_watermark(stream, ts_seconds, delay_seconds + allowed_lateness_seconds)
     g = wm.groupBy(*keys, F.window("event_time", f"{size_seconds} seconds").alias("w")).agg(*aggs)
