@@ -72,7 +72,13 @@ def test_partitioning_shards(spark):
     assert part.partition_broadcast(df, 3).count() == 12000
     custom = part.partition_custom(df, 2, F.col("id") % 2)
     assert custom.where(F.col("shard") != F.col("id") % 2).count() == 0
-    assert custom.groupBy(F.spark_partition_id().alias("p")).agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    moved = part.partition_custom(df, 2, F.col("id") % 2, move=True)
+    assert moved.where(F.spark_partition_id() != F.col("shard")).count() == 0
+    hashed = part.partition_by_key(df, 3, "k").select("id", "shard")
+    placed = part.partition_by_key(df, 3, "k", move=True).select("id", F.col("shard").alias("placed"))
+    assert hashed.join(placed, "id").where("shard != placed").count() == 0
+    shrink = part.partition_rescale(df.repartition(8), 2)
+    assert shrink.groupBy(F.spark_partition_id().alias("p")).agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
 
 
 class _Mean(Accumulator):
