@@ -236,3 +236,14 @@ def test_gated_parser_keeps_exactly_the_valid_lines(spark, data_dir):
         slow = parse_fields(df, "line", schema).where(F.col("_reason").isNull()).select("line", *names)
         fast = parse_valid(df, "line", schema).select("line", *names)
         assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
+
+
+def test_bad_clock_values_give_nulls_not_failures(spark):
+    from weir.functions.text import epoch_seconds_to_timestamp
+
+    # made-up clock values far outside the timestamp range
+    df = spark.createDataFrame([(1, 10), (2, 9_000_000_000_000_000), (3, -9_000_000_000_000_000)], "id bigint, ts bigint")
+    got = {r.id: r.t for r in df.select("id", epoch_seconds_to_timestamp(F.col("ts")).alias("t")).collect()}
+    assert got[1] is not None and got[2] is None and got[3] is None
+    wm = df.select("id", *late.watermark_columns(F.col("ts"), F.col("ts"), 3)).collect()
+    assert {r.id: r.late for r in wm} == {1: False, 2: False, 3: False}

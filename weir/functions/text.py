@@ -41,9 +41,15 @@ def pair_text(word: Column, count: Column) -> Column:
     return F.concat(F.lit("("), word, F.lit(","), count.cast("string"), F.lit(")"))
 
 
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """The instant ``seconds`` after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_seconds(seconds)
+# Largest whole number of seconds a Spark timestamp (microseconds in a long) can hold.
+MAX_EPOCH_SECONDS = 9_223_372_036_854
+
+
+def epoch_seconds_to_timestamp(seconds: Column | str) -> Column:
+    """The instant ``seconds`` after 1970-01-01 00:00:00 UTC; null beyond the timestamp
+    range instead of failing the job on one bad clock value."""
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.when((c <= MAX_EPOCH_SECONDS) & (c >= -MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
 
 
 def millis_text(ts: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weir.functions.text import epoch_seconds_to_timestamp
 from weir.operators.windows import tumbling_seconds
 
 
@@ -20,7 +21,7 @@ def window_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: str,
     """
     l = left.withColumn("__w", tumbling_seconds(F.col(lts), size)[0])
     r = right.withColumn("__w", tumbling_seconds(F.col(rts), size)[0])
-    return l.join(r, on=[key, "__w"], how="inner").withColumn("window_start", F.timestamp_seconds("__w")).drop("__w")
+    return l.join(r, on=[key, "__w"], how="inner").withColumn("window_start", epoch_seconds_to_timestamp("__w")).drop("__w")
 
 
 def interval_join(

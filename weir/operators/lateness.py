@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from weir.functions.text import MAX_EPOCH_SECONDS
 from weir.operators.scan import ROWS_PER_BLOCK, block_width_us, segmented_scan, with_blocks
 from weir.operators.windows import tumbling_seconds
 
@@ -154,10 +155,11 @@ def firings(
 
 def watermark_columns(prior_max: Column, ts: Column, delay_seconds: int) -> list[Column]:
     """Watermark ``m - delay - 1 ms`` (timestamp), how far behind it the row is (ms), and lateness."""
-    wm_ms = prior_max * 1000 - delay_seconds * 1000 - 1
-    behind = wm_ms - ts * 1000
+    # try_ arithmetic: a bad clock value gives null instead of failing the job
+    wm_ms = F.try_subtract(F.try_multiply(prior_max, F.lit(1000)), F.lit(delay_seconds * 1000 + 1))
+    behind = F.try_subtract(wm_ms, F.try_multiply(ts, F.lit(1000)))
     return [
-        F.timestamp_millis(wm_ms).alias("watermark"),
+        F.when(F.abs(wm_ms) <= F.lit(MAX_EPOCH_SECONDS * 1000), F.timestamp_millis(wm_ms)).alias("watermark"),
         behind.alias("behind_ms"),
         F.coalesce(behind >= 0, F.lit(False)).alias("late"),
     ]

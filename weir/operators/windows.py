@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weir.functions.text import millis_text
+from weir.functions.text import epoch_seconds_to_timestamp, millis_text
 from weir.operators.scan import segmented_scan
 from weir.session import checkpoint_root
 
@@ -31,7 +31,7 @@ def tumbling_seconds(ts_seconds: Column, size: int) -> tuple[Column, Column]:
 def with_event_window(df: DataFrame, ts: str, size: int) -> DataFrame:
     """Add ``window_start``/``window_end`` timestamps of the event-time window of ``ts`` (seconds)."""
     start, end = tumbling_seconds(F.col(ts), size)
-    return df.withColumn("window_start", F.timestamp_seconds(start)).withColumn("window_end", F.timestamp_seconds(end))
+    return df.withColumn("window_start", epoch_seconds_to_timestamp(start)).withColumn("window_end", epoch_seconds_to_timestamp(end))
 
 
 def time_window(ts: str, size: str, slide: str | None = None) -> Column:

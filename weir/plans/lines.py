@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weir.functions.text import epoch_seconds_to_timestamp
 from weir.functions.parsing import SENSOR_LINE_SCHEMA, parse_fields, parse_valid
 from weir.operators import lateness as late
 from weir.operators.transforms import route
@@ -117,8 +118,8 @@ def sensor_late_window_from_lines(spark: SparkSession, base: str) -> DataFrame:
     f = late.firings(c, ["sensor_id"], [F.col("arrival"), F.col("seq")], ids="seq")
     return f.select(
         "sensor_id",
-        F.timestamp_seconds("start_s").alias("window_start"),
-        F.timestamp_seconds("end_s").alias("window_end"),
+        epoch_seconds_to_timestamp("start_s").alias("window_start"),
+        epoch_seconds_to_timestamp("end_s").alias("window_end"),
         "revision", "row_count", F.col("ids").alias("seqs"),
     )
 
@@ -127,7 +128,7 @@ def sensor_late_lines(spark: SparkSession, base: str) -> DataFrame:
     """The late output of :func:`sensor_late_window_from_lines`: its too-late rows."""
     c = _late_classified(spark, base).where(F.col("class") == late.TOO_LATE)
     return late.expand_copies(c).select(
-        "seq", "arrival", "sensor_id", "ts", "vc", F.timestamp_seconds("start_s").alias("window_start")
+        "seq", "arrival", "sensor_id", "ts", "vc", epoch_seconds_to_timestamp("start_s").alias("window_start")
     )
 
 

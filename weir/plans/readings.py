@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.functions.text import labelled, millis_text, sensor_record_text
+from weir.functions.text import epoch_seconds_to_timestamp, labelled, millis_text, sensor_record_text
 from weir.operators import lateness as late
 from weir.operators import partitioning as part
 from weir.operators.running import running_count, running_first_and_max, running_fold, running_max_by
@@ -256,8 +256,8 @@ def sensor_hourly_levels(spark: SparkSession, base: str) -> DataFrame:
         F.max("vc").alias("vc_max"),
     ).select(
         "sensor_id",
-        F.timestamp_seconds("__h").alias("window_start"),
-        F.timestamp_seconds(F.col("__h") + 3600).alias("window_end"),
+        epoch_seconds_to_timestamp("__h").alias("window_start"),
+        epoch_seconds_to_timestamp(F.col("__h") + 3600).alias("window_end"),
         "row_count", "vc_sum", "vc_min", "vc_max",
     )
 
@@ -530,8 +530,8 @@ def _kept_windows(classified: DataFrame) -> DataFrame:
     )
     return g.select(
         "sensor_id",
-        F.timestamp_seconds("start_s").alias("window_start"),
-        F.timestamp_seconds("end_s").alias("window_end"),
+        epoch_seconds_to_timestamp("start_s").alias("window_start"),
+        epoch_seconds_to_timestamp("end_s").alias("window_end"),
         "row_count",
         *bound_texts(),
         "reading_ids",
@@ -577,8 +577,8 @@ def allowed_lateness_revisions(spark: SparkSession, base: str) -> DataFrame:
     f = late.firings(c, ["sensor_id"], _order(), value="vc")
     return f.select(
         "sensor_id",
-        F.timestamp_seconds("start_s").alias("window_start"),
-        F.timestamp_seconds("end_s").alias("window_end"),
+        epoch_seconds_to_timestamp("start_s").alias("window_start"),
+        epoch_seconds_to_timestamp("end_s").alias("window_end"),
         "revision", "row_count", "vc_sum",
     )
 
@@ -603,7 +603,7 @@ def late_rows_side_output(spark: SparkSession, base: str) -> DataFrame:
     """The too-late readings (3 s delay, 2 s allowed lateness), separate from the window results."""
     c = _classified(spark, base, DELAY_SECONDS, LATENESS_SECONDS).where(F.col("class") == late.TOO_LATE)
     return late.expand_copies(c).select(
-        "reading_id", "sensor_id", "ts", "vc", "arrival", F.timestamp_seconds("start_s").alias("window_start")
+        "reading_id", "sensor_id", "ts", "vc", "arrival", epoch_seconds_to_timestamp("start_s").alias("window_start")
     )
 
 
@@ -686,8 +686,8 @@ def idle_tolerant_window(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("class") != late.ON_TIME, F.col("copies"))), F.lit(0)).alias("dropped"),
     )
     return g.select(
-        F.timestamp_seconds("start_s").alias("window_start"),
-        F.timestamp_seconds("end_s").alias("window_end"),
+        epoch_seconds_to_timestamp("start_s").alias("window_start"),
+        epoch_seconds_to_timestamp("end_s").alias("window_end"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"), "feeds", "vc_sum", "dropped",
     )
 

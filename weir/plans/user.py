@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weir.functions.text import epoch_seconds_to_timestamp
 from weir.functions.udf import Accumulator, TaskInfo, aggregate_with, co_process, key_by, process_rows, rich_map, scalar_filter, scalar_map
 from weir.operators.windows import tumbling_seconds, window_apply
 from weir.sources.tables import read_table
@@ -212,7 +213,7 @@ def sensor_window_apply(spark: SparkSession, base: str) -> DataFrame:
     """A user function over all readings of each sensor's 10 s event-time window."""
     r = read_table(spark, base, "sensor_readings").where(F.col("sensor_id").isNotNull())
     start, end = tumbling_seconds(F.col("ts"), 10)
-    w = r.select("sensor_id", F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(end).alias("window_end"), "vc")
+    w = r.select("sensor_id", epoch_seconds_to_timestamp(start).alias("window_start"), epoch_seconds_to_timestamp(end).alias("window_end"), "vc")
     return window_apply(w, ["sensor_id", "window_start", "window_end"], level_stats, WINDOW_STATS, whole_groups=True)
 
 

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from weir.functions.text import epoch_seconds_to_timestamp
 from weir.operators.transforms import union_all
 from weir.session import ship_package
 
 
 def with_event_watermark(stream: DataFrame, ts_seconds: str, delay_seconds: int, out: str = "event_time") -> DataFrame:
     """Event time from an epoch-seconds column and a watermark ``delay_seconds`` behind it."""
-    return stream.withColumn(out, F.timestamp_seconds(F.col(ts_seconds))).withWatermark(out, f"{delay_seconds} seconds")
+    return stream.withColumn(out, epoch_seconds_to_timestamp(F.col(ts_seconds))).withWatermark(out, f"{delay_seconds} seconds")
 
 
 def merge_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
