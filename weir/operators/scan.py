@@ -151,10 +151,11 @@ def with_blocks(
     * Without keys (one global order) the block width is ``width_us`` or, when not
       given, :func:`block_width_us` of ``df``.
     * With keys, one partially aggregated count per key finds the keys holding more than
-      ``rows_per_block`` rows (the ``max_split_keys`` largest of them).  Those keys get a
-      block width that gives about ``rows_per_block`` rows per block, carried in a
-      broadcast table of at most ``max_split_keys`` rows; every other key is one block,
-      so the block table has one row per ordinary key.
+      ``rows_per_block`` rows and more than the total over ``max_split_keys`` (so there
+      are fewer than ``max_split_keys`` of them).  Those keys get a block width that gives
+      about ``rows_per_block`` rows per block, carried in a broadcast table of that
+      bounded size; every other key is one block, so the block table has one row per
+      ordinary key.
     """
     t = "__blk_t"
     x = df.withColumn(t, time_us)
@@ -163,9 +164,7 @@ def with_blocks(
         return x.withColumn(out, F.floor(F.col(t) / F.lit(width)).cast("bigint")).drop(t), [(out, F.col(out))]
 
     counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
-    # One job: the largest keys above the threshold.  Keys beyond ``max_split_keys`` are
-    # still scanned exactly, each as a single block; the bound only caps the width table.
-    hot = counts.where(F.col("n") > rows_per_block).orderBy(F.col("n").desc()).limit(max_split_keys).collect()
+    hot = _large_keys(counts, rows_per_block, max_split_keys)
     if not hot:
         return df, []
     spark = df.sparkSession
@@ -189,12 +188,12 @@ def with_key_blocks(
     """Apply fixed ``blocks`` only to keys with more than ``rows_per_block`` rows.
 
     For orders without one numeric time column (for example file, line and position):
-    the largest keys (at most ``max_split_keys``) are found with one partially
-    aggregated count and get the given block columns; all other keys get constant blocks,
-    so they run as one window each and add one row to the block table.
+    keys found large by :func:`with_blocks`' rule (fewer than ``max_split_keys`` of them)
+    get the given block columns; all other keys get constant blocks, so they run as one
+    window each and add one row to the block table.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") > rows_per_block).orderBy(F.col("__n").desc()).limit(max_split_keys).collect()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    hot = _large_keys(counts, rows_per_block, max_split_keys)
     if not hot:
         return df, []
     key_fields = [df.schema[k] for k in keys]
@@ -208,3 +207,19 @@ def with_key_blocks(
         const = F.lit(0).cast(df.select(expr.alias(name)).schema[name].dataType)
         x = x.withColumn(name, F.when(F.col("__hot"), expr).otherwise(const))
     return x.drop("__hot"), [(name, F.col(name)) for name, _ in blocks]
+
+
+def _large_keys(counts: DataFrame, rows_per_block: int, max_split_keys: int) -> list:
+    """Rows of ``counts`` (one per key, with ``n``) for keys too large for one task.
+
+    A key is large when it holds more than ``rows_per_block`` rows and more than the
+    total over ``max_split_keys``; fewer than ``max_split_keys`` keys can exceed the
+    latter, which bounds what is collected and broadcast.
+    """
+    counts = counts.persist()
+    try:
+        total = counts.agg(F.sum("n").alias("total")).first()["total"] or 0
+        threshold = max(rows_per_block, total // max_split_keys)
+        return counts.where(F.col("n") > threshold).collect()
+    finally:
+        counts.unpersist()
