@@ -93,7 +93,15 @@ def rich_map(
 
 class Accumulator:
     """A user aggregate: ``create`` an empty accumulator, ``add`` a batch of a key's rows,
-    ``merge`` two accumulators, and read the ``result``.  ``merge`` must be associative."""
+    ``merge`` two accumulators, and read the ``result``.  ``merge`` must be associative.
+
+    Optional vectorised forms speed up simple accumulators: ``add_groups`` folds every
+    key of a pandas ``groupby`` at once, ``merge_groups`` merges grouped partials, and
+    ``results`` maps merged states to results.  Setting ``state_type`` (a Spark type in
+    DDL form, e.g. ``"bigint"``) ships partial states as plain columns instead of pickles.
+    """
+
+    state_type: str | None = None
 
     def create(self) -> Any:
         raise NotImplementedError
@@ -108,12 +116,23 @@ class Accumulator:
         raise NotImplementedError
 
     def add_groups(self, grouped) -> dict:
-        """Fold every key of a pandas ``groupby`` at once; returns ``{key: accumulator}``.
-
-        Override with a vectorised form when ``add`` is a plain pandas reduction.
-        """
+        """``{key: accumulator}`` for every key of a pandas ``groupby`` of rows."""
         return {k: self.add(self.create(), rows) for k, rows in grouped}
 
+    def merge_groups(self, grouped) -> pd.Series:
+        """One merged accumulator per key of a pandas ``SeriesGroupBy`` of partials."""
+        return grouped.agg(lambda part: _fold(self, part))
+
+    def results(self, merged: pd.Series) -> pd.Series:
+        return merged.map(self.result)
+
+
+def _fold(acc: Accumulator, partials: pd.Series) -> Any:
+    total = acc.create()
+    for p in partials:
+        total = acc.merge(total, p)
+    return total
+
 
 def aggregate_with(
     df: DataFrame, keys: Sequence[str], acc: Accumulator, result_type: T.DataType, out: str = "result"
@@ -121,13 +140,17 @@ def aggregate_with(
     """One row per key with the user accumulator's result.
 
     Phase 1 folds each input partition's rows per key into a partial accumulator
-    (``mapInPandas``); phase 2 shuffles only those partials and merges them per key
-    (``applyInPandas``).  A hot key therefore costs one partial per partition in the
-    merge, never all its rows in one task.
+    (``mapInPandas``); phase 2 shuffles only those partials by key and merges them,
+    many keys per Arrow batch.  A hot key therefore costs one partial per input
+    partition in the merge, never all its rows in one task.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
-    partial_schema = T.StructType([*key_fields, T.StructField("__acc", T.BinaryType())])
+    plain = acc.state_type is not None
+    state_field = (
+        T.StructField("__acc", T.DataType.fromDDL(acc.state_type)) if plain else T.StructField("__acc", T.BinaryType())
+    )
+    partial_schema = T.StructType([*key_fields, state_field])
 
     def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
@@ -140,20 +163,21 @@ def aggregate_with(
                 accs[k] = acc.merge(accs[k], a) if k in accs else a
         if accs:
             yield pd.DataFrame(
-                [(*k, pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "__acc"]
+                [(*k, a if plain else pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "__acc"]
             )
 
     out_schema = T.StructType([*key_fields, T.StructField(out, result_type)])
 
     def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[tuple, Any] = {}
-        for batch in batches:
-            for rec in batch.itertuples(index=False):
-                k = tuple(None if _is_missing(x) else x for x in rec[:-1])
-                part = pickle.loads(rec[-1])
-                totals[k] = acc.merge(totals[k], part) if k in totals else acc.merge(acc.create(), part)
-        if totals:
-            yield pd.DataFrame([(*k, acc.result(a)) for k, a in totals.items()], columns=[*keys, out])
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        partials = pd.concat(parts, ignore_index=True)
+        if not plain:
+            partials["__acc"] = partials["__acc"].map(pickle.loads)
+        merged = acc.merge_groups(partials.groupby(keys, dropna=False, sort=False)["__acc"])
+        result = acc.results(merged).rename(out).reset_index()
+        yield result[[*keys, out]]
 
     ship_package(df.sparkSession)
     partials = df.mapInPandas(_partials, partial_schema)

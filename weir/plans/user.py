@@ -82,6 +82,8 @@ def sensor_level_increment(spark: SparkSession, base: str) -> DataFrame:
 class LevelSumText(Accumulator):
     """Sum of non-null levels, starting at 0, reported as plain decimal text."""
 
+    state_type = "bigint"
+
     def create(self) -> int:
         return 0
 
@@ -97,6 +99,12 @@ class LevelSumText(Accumulator):
     def add_groups(self, grouped) -> dict:
         return {k: int(v) for k, v in grouped["vc"].sum(min_count=0).items()}
 
+    def merge_groups(self, grouped) -> pd.Series:
+        return grouped.sum()
+
+    def results(self, merged: pd.Series) -> pd.Series:
+        return merged.astype("int64").astype(str)
+
 
 def user_accumulator(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s of arrival, the level sum from a user accumulator, as text."""
