@@ -309,3 +309,19 @@ def test_jdbc_insert_retries_then_fails(spark):
     finally:
         type(df.write).jdbc = original
     assert calls["n"] == 4
+
+
+def test_stream_ingest_splits_lines_into_readings_and_quarantine(spark):
+    from weir.plans.lines import ingest_lines_stream
+
+    d = _scratch()
+    _lines_frame(spark, f"{d}/in", 0, LINES)
+    _lines_frame(spark, f"{d}/in", 1, ["s9,7,8", "bad"])
+    stream = spark.readStream.schema(SENSOR_LINES).option("maxFilesPerTrigger", 1).parquet(f"{d}/in/*")
+    run_available(ingest_lines_stream(stream, f"{d}/good", f"{d}/bad"), f"{d}/ck")
+    run_available(ingest_lines_stream(stream, f"{d}/good", f"{d}/bad"), f"{d}/ck")
+    good = spark.read.parquet(f"{d}/good").collect()
+    bad = spark.read.parquet(f"{d}/bad").collect()
+    assert sorted((r.sensor_id, r.ts, r.vc) for r in good) == [("s1", 1, 2), ("s1", 1, 2), ("s2", 5, 6), ("s9", 7, 8)]
+    assert len(good) + len(bad) == len(LINES) + 2
+    assert {r.reason for r in bad} == {"too_few_fields", "bad_ts"}

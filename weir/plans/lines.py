@@ -50,6 +50,18 @@ def ingest_lines(df: DataFrame, good_path: str, reject_path: str, mode: str = "a
         p.unpersist()
 
 
+def ingest_lines_stream(stream: DataFrame, good_path: str, reject_path: str):
+    """A stream writer that validates each micro-batch's lines once and writes typed
+    readings and quarantined lines under ``batch_id=<id>``, replacing its own folder on a
+    replay so a restart neither loses nor repeats rows.  Read either table back with
+    ``spark.read.parquet``."""
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        ingest_lines(batch, f"{good_path}/batch_id={batch_id}", f"{reject_path}/batch_id={batch_id}", mode="overwrite")
+
+    return stream.writeStream.foreachBatch(_write)
+
+
 _FIELDS = "string_split(line, ',')"
 _OK = "(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS {t}) IS NOT NULL)"
 _VALID = (
