@@ -325,3 +325,21 @@ def test_stream_ingest_splits_lines_into_readings_and_quarantine(spark):
     assert sorted((r.sensor_id, r.ts, r.vc) for r in good) == [("s1", 1, 2), ("s1", 1, 2), ("s2", 5, 6), ("s9", 7, 8)]
     assert len(good) + len(bad) == len(LINES) + 2
     assert {r.reason for r in bad} == {"too_few_fields", "bad_ts"}
+
+
+def test_rolling_files_on_a_processing_time_trigger(spark):
+    from weir.plans.streams import start_rolling_files
+
+    d = _scratch()
+    _lines_frame(spark, f"{d}/in", 0, LINES * 30)
+    stream = spark.readStream.schema(SENSOR_LINES).parquet(f"{d}/in/*").select("line")
+    q = start_rolling_files(stream, f"{d}/out", f"{d}/ck", max_bytes=400, interval_seconds=1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert Counter(r.line for r in read_lines(spark, f"{d}/out").collect()) == Counter(LINES * 30)
+    longest = max(len(line.encode()) + 1 for line in LINES)
+    sizes = [os.path.getsize(os.path.join(root, n)) for root, _, files in os.walk(f"{d}/out")
+             for n in files if not n.startswith((".", "_")) and "_staging" not in root]
+    assert sizes and max(sizes) <= 400 + longest
