@@ -277,16 +277,17 @@ def _arrival_windows(spark: SparkSession, base: str) -> DataFrame:
     return keyed_readings(spark, base).withColumn("w", time_window("arrival", f"{WINDOW_SECONDS} seconds"))
 
 
+def _window_texts():
+    """Bounds of window struct ``w`` as ``yyyy-MM-dd HH:mm:ss.SSS`` text."""
+    return [millis_text(F.col("w.start")).alias("start_text"), millis_text(F.col("w.end")).alias("end_text")]
+
+
 def sensor_process_time_window(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor and 10 s of arrival: count, formatted bounds and the reading ids in order."""
     g = _arrival_windows(spark, base).groupBy("sensor_id", "w").agg(
         F.count(F.lit(1)).alias("row_count"), ordered_ids(_order(), F.col("reading_id")).alias("reading_ids")
     )
-    return g.select("sensor_id", *window_bounds(), "row_count", *[c for c in _texts_from_w()], "reading_ids")
-
-
-def _texts_from_w():
-    return [millis_text(F.col("w.start")).alias("start_text"), millis_text(F.col("w.end")).alias("end_text")]
+    return g.select("sensor_id", *window_bounds(), "row_count", *_window_texts(), "reading_ids")
 
 
 _ARRIVAL_BUCKET = "to_timestamp((epoch_us(arrival) // 10000000) * 10)"
@@ -341,7 +342,7 @@ def sensor_window_aggregate_process(spark: SparkSession, base: str) -> DataFrame
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.sum(F.col("vc").cast("bigint")), F.lit(0)).cast("string").alias("result"),
     )
-    return g.select("sensor_id", *window_bounds(), *_texts_from_w(), "row_count", "result")
+    return g.select("sensor_id", *window_bounds(), *_window_texts(), "row_count", "result")
 
 
 SENSOR_WINDOW_AGGREGATE_PROCESS_SQL = f"""
