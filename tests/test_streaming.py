@@ -343,3 +343,18 @@ def test_rolling_files_on_a_processing_time_trigger(spark):
     sizes = [os.path.getsize(os.path.join(root, n)) for root, _, files in os.walk(f"{d}/out")
              for n in files if not n.startswith((".", "_")) and "_staging" not in root]
     assert sizes and max(sizes) <= 400 + longest
+
+
+def test_exactly_once_lines_on_a_one_second_trigger(spark):
+    from weir.plans.streams import start_exactly_once_lines
+
+    d = _scratch()
+    _lines_frame(spark, f"{d}/in", 0, LINES)
+    stream = spark.readStream.schema(SENSOR_LINES).parquet(f"{d}/in/*").select("line")
+    for _ in range(2):  # start, stop, and start again from the checkpoint
+        q = start_exactly_once_lines(stream, f"{d}/out", f"{d}/ck")
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    assert Counter(r.line for r in read_lines(spark, f"{d}/out").collect()) == Counter(LINES)

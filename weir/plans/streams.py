@@ -54,6 +54,17 @@ def exactly_once_lines(stream: DataFrame, folder: str, prefix: str = "sink", suf
     return stream.writeStream.foreachBatch(_write)
 
 
+def start_exactly_once_lines(stream: DataFrame, folder: str, checkpoint: str, trigger_seconds: int = 1,
+                             prefix: str = "sink", suffix: str = ".log"):
+    """Start :func:`exactly_once_lines`, checkpointing every ``trigger_seconds``."""
+    return (
+        exactly_once_lines(stream, folder, prefix, suffix)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=f"{trigger_seconds} seconds")
+        .start()
+    )
+
+
 def sensor_lines_exactly_once_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Raw lines streamed into ``sink-*.log`` files, stopped and restarted; the lines read back."""
     folder = folder or new_run_dir(spark, "exactly-once")
@@ -76,6 +87,16 @@ def hourly_bucket_lines(stream: DataFrame, folder: str):
     return stream.writeStream.foreachBatch(_write)
 
 
+def start_hourly_bucket_lines(stream: DataFrame, folder: str, checkpoint: str, trigger_seconds: int = 10):
+    """Start :func:`hourly_bucket_lines` on a processing-time trigger."""
+    return (
+        hourly_bucket_lines(stream, folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=f"{trigger_seconds} seconds")
+        .start()
+    )
+
+
 def sensor_hourly_bucket_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Raw lines written into one folder per hour of arrival (``yyyy-MM-dd HH``), read back."""
     folder = folder or new_run_dir(spark, "hourly")
