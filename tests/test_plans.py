@@ -12,7 +12,8 @@ from weir.plans import lines, marks, readings, text
 USER_CODE = {"sensor_console_print"}
 BATCH_MODULES = [readings, lines, marks, text]
 SKIP = {"word_count_to_files", "word_count_stream", "readings", "keyed_readings", "lines", "parsed_lines", "text_lines",
-        "tokens", "word_counts", "ingest_lines", "read_text_folder_stream", "marks_interval_join_late_outputs"}
+        "tokens", "word_counts", "ingest_lines", "ingest_lines_stream", "read_text_folder_stream",
+        "marks_interval_join_late_outputs"}
 
 
 def _plan(df) -> str:
