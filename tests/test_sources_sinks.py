@@ -119,3 +119,16 @@ def test_user_functions(spark):
 
     out = rich_map(df, plus_one, "v long, task int", setup=lambda task: 1)
     assert sorted(r.v for r in out.collect())[:3] == [1, 2, 3]
+
+
+def test_routes_written_as_separate_outputs(spark):
+    from weir.sinks.files import read_route, write_routes
+
+    d = tempfile.mkdtemp(prefix="weir-routes-")
+    df = spark.createDataFrame([("s1", 1), ("s2", 2), ("s3", 3), ("S1", 4)], "sensor_id string, seq bigint")
+    tagged = route(df, [("s1", F.col("sensor_id") == "s1"), ("s2", F.col("sensor_id") == "s2")])
+    write_routes(tagged, f"{d}/out")
+    got = {name: sorted(r.seq for r in read_route(spark, f"{d}/out", name).collect()) for name in ("s1", "s2", "main")}
+    assert got == {"s1": [1], "s2": [2], "main": [3, 4]}
+    plan = read_route(spark, f"{d}/out", "s1")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(route" in plan

@@ -102,8 +102,9 @@ FROM sensor_lines WHERE len({_FIELDS}) >= 2 AND {_OK.format(f=f"{_FIELDS}[2]", t
 def sensor_side_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings tagged with their output: ``s1``, ``s2`` or ``main``.
 
-    One pass tags every row; write the three outputs at once with
-    ``partitionBy("route")`` or take them apart with :func:`weir.operators.transforms.split_routes`.
+    One pass tags every row; :func:`weir.sinks.files.write_routes` writes the three outputs
+    at once as separate folders, or :func:`weir.operators.transforms.split_routes` takes
+    them apart as frames.
     """
     typed = sensor_line_parse(spark, base)
     tagged = route(typed, [("s1", F.col("sensor_id") == "s1"), ("s2", F.col("sensor_id") == "s2")])

@@ -186,3 +186,14 @@ def max_records_for_size(df: DataFrame, column: str, max_bytes: int) -> int:
     """
     longest = df.select(F.max(F.octet_length(F.col(column)) + 1).alias("m")).first()["m"] or 1
     return max(1, max_bytes // int(longest))
+
+
+def write_routes(tagged: DataFrame, path: str, column: str = "route", mode: str = "append") -> None:
+    """Write a route-tagged frame once, one Parquet folder per route (``route=<name>``), so
+    every output is a separate table and every row is written exactly once."""
+    tagged.write.mode(mode).partitionBy(column).parquet(path)
+
+
+def read_route(spark: SparkSession, path: str, name: str, column: str = "route") -> DataFrame:
+    """One output of :func:`write_routes`, read with partition pruning on the route."""
+    return spark.read.parquet(path).where(F.col(column) == F.lit(name))
