@@ -44,3 +44,19 @@ def test_filter_and_projection_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(sensor_id), EqualTo(sensor_id,s1)]" in plan
     plan = _plan(readings.sensor_odd_level_ids(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<reading_id:bigint,sensor_id:string,vc:int>" in plan
+
+
+@pytest.mark.parametrize("job,limit", [
+    ("sensor_late_window_from_lines", 3),
+    ("allowed_lateness_revisions", 3),
+    ("sensor_monotonic_window", 3),
+    ("late_rows_side_output", 2),
+])
+def test_lateness_jobs_shuffle_rows_a_bounded_number_of_times(spark, data_dir, job, limit):
+    mod = lines if job.endswith("from_lines") else readings
+    df = getattr(mod, job)(spark, f"{data_dir}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    # row shuffles: copies collapsed, arrival blocks, then per window; the carry of the
+    # block maxima is a small single-partition table and not counted
+    assert plan.count("Exchange hashpartitioning") <= limit + 1
