@@ -358,3 +358,22 @@ def test_exactly_once_lines_on_a_one_second_trigger(spark):
         finally:
             q.stop()
     assert Counter(r.line for r in read_lines(spark, f"{d}/out").collect()) == Counter(LINES)
+
+
+def test_exactly_once_lines_after_crash_before_commit(spark, monkeypatch):
+    import weir.sinks.files as files
+
+    d = _scratch()
+    _lines_frame(spark, f"{d}/in", 0, LINES)
+    stream = spark.readStream.schema(SENSOR_LINES).parquet(f"{d}/in/*").select("line")
+    real_commit = files._commit
+
+    def failing_commit(*args, **kwargs):
+        raise RuntimeError("made-up crash after staging, before the commit rename")
+
+    monkeypatch.setattr(files, "_commit", failing_commit)
+    with pytest.raises(Exception):
+        run_available(exactly_once_lines(stream, f"{d}/out"), f"{d}/ck")
+    monkeypatch.setattr(files, "_commit", real_commit)
+    run_available(exactly_once_lines(stream, f"{d}/out"), f"{d}/ck")
+    assert Counter(r.line for r in read_lines(spark, f"{d}/out").collect()) == Counter(LINES)
