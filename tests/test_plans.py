@@ -13,7 +13,7 @@ USER_CODE = {"sensor_console_print"}
 BATCH_MODULES = [readings, lines, marks, text]
 SKIP = {"word_count_to_files", "word_count_stream", "readings", "keyed_readings", "lines", "parsed_lines", "text_lines",
         "tokens", "word_counts", "ingest_lines", "ingest_lines_stream", "read_text_folder_stream",
-        "marks_interval_join_late_outputs"}
+        "marks_interval_join_late_outputs", "word_count_files"}
 
 
 def _plan(df) -> str:

@@ -132,3 +132,13 @@ def test_routes_written_as_separate_outputs(spark):
     assert got == {"s1": [1], "s2": [2], "main": [3, 4]}
     plan = read_route(spark, f"{d}/out", "s1")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(route" in plan
+
+
+def test_word_count_from_text_files(spark):
+    from weir.plans.text import word_count_files
+
+    d = tempfile.mkdtemp(prefix="weir-words-")
+    with open(f"{d}/names.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("张三 李四\n张三 王五\n张三 赵三")
+    got = {r.word: r.cnt for r in word_count_files(spark, d).collect()}
+    assert got == {"张三": 3, "李四": 1, "王五": 1, "赵三": 1}

@@ -113,3 +113,12 @@ def read_text_folder_stream(spark: SparkSession, folder: str, work: str | None =
     work = work or new_run_dir(spark, "text-stream")
     stream_to_parquet(read_text_files_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("file", "line_no", "line")
+
+
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts straight from text files (one row per ``\\n``-separated line), with the
+    same word rule as the table jobs; one final row per word."""
+    from weir.sources.text import read_text
+
+    lines = read_text(spark, path).select(F.lit("").alias("file"), F.lit(0).alias("line_no"), F.col("value").alias("line"))
+    return word_counts(lines)
