@@ -142,3 +142,11 @@ def test_word_count_from_text_files(spark):
         fh.write("张三 李四\n张三 王五\n张三 赵三")
     got = {r.word: r.cnt for r in word_count_files(spark, d).collect()}
     assert got == {"张三": 3, "李四": 1, "王五": 1, "赵三": 1}
+
+
+def test_command_line_runs_a_job(spark, data_dir):
+    from weir.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="weir-cli-") + "/hourly"
+    main(["readings.sensor_hourly_levels", f"{data_dir}/sf0.001", out])
+    assert spark.read.parquet(out).count() > 0
