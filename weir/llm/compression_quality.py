@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.llm.samples import is_held_out, sample_by_value
-from weir.session import ship_package
+from weir.llm.storage import prepare_workers
 
 LEVEL = 3
 DICTIONARY_BYTES = 110 << 10
@@ -69,7 +69,7 @@ class CompressionClassifier:
 
     def column(self, spark: SparkSession, text: Column) -> Column:
         """The score of each text as a column; a missing text scores as an empty one."""
-        ship_package(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.llm.samples import is_held_out, sample_by_value
-from weir.session import ship_package
+from weir.llm.storage import prepare_workers
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
@@ -132,7 +132,7 @@ class LanguageModel:
 
     def column(self, spark: SparkSession, text: Column) -> Column:
         """A struct of lang_pred and score for each text."""
-        ship_package(spark)
+        prepare_workers(spark)
         model = spark.sparkContext.broadcast(self)
 
         def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -16,9 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.llm.storage import saved
+from weir.llm.storage import prepare_workers, saved
 from weir.llm.tokens import tokenizer_file, worker_encoder
-from weir.session import ship_package
 
 END_ID = 0
 SEQUENCE_LENGTH = 2048
@@ -31,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_LE
     are kept as they are; other columns are not read.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +101,7 @@ def pack_pieces(
     round. A round that merges less than a twentieth of its items is the last: what is left then can't be
     merged, however many tasks remain. No task holds more than about ``items_per_task`` items.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     placed = saved(pieces.withColumn("item", F.monotonically_increasing_id()), "token-pieces")
     items = placed.select("item", F.col("length").alias("size"))
     left, level, rounds = items.count(), 1, []

@@ -7,7 +7,15 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weir.session import new_run_dir
+from weir.session import new_run_dir, ship_package
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ships the package to Python workers and bounds the texts they get at once by size, not only by rows."""
+    ship_package(spark)
+    spark.conf.set(BATCH_BYTES, "32m")
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.llm import rans
-from weir.llm.storage import create_file, file_folder, open_file, saved
+from weir.llm.storage import create_file, file_folder, open_file, prepare_workers, saved
 from weir.llm.tokens import tokenizer_file, worker_encoder
-from weir.session import ship_package
 
 MAGIC = b"TOKRANS1"
 TABLE_HEAD = struct.Struct("<II")  # symbols, checksum
@@ -92,7 +91,7 @@ def write_token_files(
     only a single larger document makes a larger block.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = file_folder(spark, "token-files")
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
 
@@ -146,7 +145,7 @@ def read_token_files(blocks: DataFrame, blocks_per_task: int = 16) -> DataFrame:
     from pyspark.sql import Window
 
     spark = blocks.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     ends = blocks.groupBy("part").agg(F.sum("tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = ends.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
