@@ -5,13 +5,14 @@ minima are candidates. Each keeps only the low bits of its minima, packed into a
 from which the similarity of a pair is estimated by counting bits; likely pairs are confirmed on
 the full sets. In a crowded band every node is compared with a node drawn at random, not with
 all others: bands draw differently, so a large group of copies soon is one component, and only
-nodes outside a band's largest component are then compared with its other nodes.
+nodes outside a band's largest component are then compared with its other nodes. Shingles that a
+node shares with none of them bound its similarity to all, which spares most of these pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import add
 
 import numpy as np
@@ -79,13 +80,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("long")
     def shared(a: pd.Series, b: pd.Series) -> pd.Series:
-        read = lru_cache(maxsize=64)(lambda x: np.frombuffer(x, np.uint64))
-        return pd.Series([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b, strict=True)])
+        return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int64")
 
     own = [sets.select(F.col("node").alias(c), F.col("hashes").alias(f"{c}_hashes")) for c in ("a", "b")]
     rows = pairs.join(own[0], "a").join(own[1], "b")
-    rows = rows.select("a", "b", F.octet_length("a_hashes").alias("na"), F.octet_length("b_hashes").alias("nb"), shared("a_hashes", "b_hashes").alias("both"))
-    return rows.where(100 * F.col("both") >= percent * ((F.col("na") + F.col("nb")) / 8 - F.col("both"))).select("a", "b")
+    rows = rows.select("a", "b", F.size("a_hashes").alias("na"), F.size("b_hashes").alias("nb"), shared("a_hashes", "b_hashes").alias("both"))
+    return rows.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -94,21 +94,32 @@ def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            hashes = [s.tobytes() for s in shingler.sets(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(hashes, "binary")], ["node", "hashes"])
+            hashes = [s.view(np.int64) for s in shingler.sets(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(hashes, pa.list_(pa.int64()))], ["node", "hashes"])
 
     wanted = nodes.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     if nodes.count() <= SMALL_TABLE_ROWS:
         wanted = F.broadcast(wanted)
     same = (F.xxhash64("text") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
     found = docs.select("doc_id", "text").join(wanted, same).select("node", "text")
-    return saved(found.mapInArrow(read, "node binary, hashes binary").dropDuplicates(["node"]), "full-sets")
+    return saved(found.mapInArrow(read, "node binary, hashes array<long>").dropDuplicates(["node"]), "full-sets")
 
 
 def likely(percent: int) -> Column:
-    """Whether a and b, with sizes and sketches, may be similar enough to confirm."""
+    """Whether a and b, with sizes, numbers of shingles of their own and sketches, may be similar enough."""
+    most = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))
+    bound = 100 * most >= percent * (most + F.col("a_own") + F.col("b_own"))
     sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return sizes & (estimated_similarity("a_sketch", "b_sketch") >= percent / 100 - MARGIN)
+    return sizes & bound & (estimated_similarity("a_sketch", "b_sketch") >= percent / 100 - MARGIN)
+
+
+def with_own_shingles(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets ``own``, a node's number of shingles that no other node of ``rows`` has; drops nodes that can't be linked."""
+    hashes = sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("hashes").alias("h"))
+    alone = hashes.groupBy("h").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+    own = alone.groupBy("node").agg(F.count("*").alias("found"))
+    counted = rows.join(own, "node", "left").withColumn("own", F.coalesce("found", F.lit(0).cast("long"))).drop("found")
+    return saved(counted.where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")), "own-shingles")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -145,15 +156,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) of all nodes with links."""
-    side = {c: [F.col("node").alias(c), F.col("size").alias(f"{c}_size"), F.col("sketch").alias(f"{c}_sketch"), F.col("root").alias(f"{c}_root")] for c in "ab"}
+    facts = ("size", "sketch", "own", "root")
+    side = {c: [F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in facts]] for c in "ab"}
+    crowd = crowd.withColumn("own", F.lit(0).cast("long"))
     links, roots, left = None, None, crowd.withColumn("root", F.col("node"))
     for draw in range(DRAWS + 1):
         if draw < DRAWS:
             order = F.xxhash64(F.lit(draw), "band", "node")
-            chosen = left.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "size", "sketch", "root")).alias("x"))
+            chosen = left.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "size", "sketch", "own", "root")).alias("x"))
             some = chosen.select("band", "x.*")
         else:
             # Exact for what random draws left: all nodes outside the largest component of their band.
+            left = with_own_shingles(left.drop("own"), sets, percent)
             sizes = left.groupBy("band", "root").agg(F.count("*").alias("n"))
             main = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"))
             some = left.join(main, "band").where("root != main.root")
