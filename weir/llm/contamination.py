@@ -68,9 +68,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id) where a document has at least PERCENT % of a question's windows.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are not read.
-    ``share`` is the percentage found, ``reworded`` tells that some slot has another value than the question.
+    ``share`` is the percentage found, ``text_key`` a hash of the text, ``reworded`` tells that some slot has another value than the question.
     Missing texts, questions of fewer than WINDOW words and windows of slots alone match nothing.
-    Repeated rows give one pair; a document without an id is reported with a missing one.
+    Repeated rows give one pair for each text; a document without an id is reported with a missing one.
     """
     slots = [F.xxhash64(F.lit(s)) for s in (NUMBER, UNIT, NAME)]
     items = templates(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), "item_id")
@@ -100,7 +100,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     checked = hits.join(judged, [*pair, "shift"], "left").where(F.coalesce("n", F.lit(1)) == 1)
     other = checked.groupBy(*pair).agg(F.coalesce(F.max("other"), F.lit(False)).alias("reworded"))
     leaks = covering(checked).join(other, pair)
-    return leaks.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("reworded").alias("reworded"))
+    best = [F.max("share").alias("share"), F.max("reworded").alias("reworded")]
+    return leaks.groupBy("doc_id", "item_id", "text_key").agg(*best).select("doc_id", "item_id", "share", "reworded", "text_key")
+
+
+def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text isn't among the leaks."""
+    texts = saved(leaks.select(F.col("text_key").alias("leaked_text")).distinct(), "leaked-texts")
+    texts = F.broadcast(texts) if texts.count() <= BROADCAST_ROWS else texts
+    return docs.join(texts, F.xxhash64("text") == F.col("leaked_text"), "left_anti")
 
 
 def _slot_values(keyed: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:

@@ -128,8 +128,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Documents are linked if their sets of ``width``-word shingles have at least ``percent`` % in
     common; component_id is the smallest doc_id that links lead to, and that document is kept.
     Letters A to Z count as lower-case. A shorter text is one shingle. Missing texts and texts without
-    words are linked with nothing. Repeated doc_ids are rows of their own; without a doc_id,
-    a row is kept only if its group has no other.
+    words are linked with nothing. Repeated doc_ids are rows of their own; a row without a
+    doc_id is kept only if its group has none. ``text_key`` is a hash of the text; ``first`` holds for
+    one text of each group, whatever its doc_ids.
     """
     rows = saved(signatures(docs, width), "signatures")
     nodes = rows.where("node is not null").groupBy("node").agg(
@@ -143,17 +144,33 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     crowd = saved(member.join(shared, "band"), "candidates")
     roots = _linked(crowd, full_sets(docs, crowd.dropDuplicates(["node"]), width), percent)
 
-    least = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    least = rows.where("node is not null").groupBy("node").agg(F.min(order).alias("least"))
     joined = least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    of_root = joined.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = joined.join(of_root, "root").select("node", "component_id")
-    out = rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    leaders = joined.join(joined.groupBy("root").agg(F.min("least").alias("leader")), "root").select("node", "leader")
+    out = rows.select("doc_id", "text_key", "n_shingles", "node").join(leaders, "node", "left")
+    alone = F.col("node").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id"))
+    same = F.col("doc_id").eqNullSafe(component)
     return out.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        same.alias("kept"),
+        "text_key",
+        (alone | (same & (F.col("text_key") == F.col("leader.text_key")))).alias("first"),
     )
 
 
+def without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each group, and every row that is in none."""
+    row = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
+    chosen = groups.where("first").select(row.alias("near_row"), F.col("text_key").alias("near_text")).distinct()
+    keyed = docs.withColumns({"near_row": row, "near_text": F.xxhash64("text")})
+    kept = keyed.join(chosen, ["near_row", "near_text"], "left_semi")
+    return kept.dropDuplicates(["near_row", "near_text"]).select(*docs.columns)
+
+
 def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) of all nodes with links."""
     facts = ("size", "sketch", "own", "root")
