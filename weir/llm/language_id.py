@@ -113,7 +113,7 @@ class Lattice:
         return uses[:-1]
 
 
-def log_chances(words: list[str], pieces: dict[str, int], chances: np.ndarray, at_once: int = 8192) -> np.ndarray:
+def log_chances(words: list[str], pieces: dict[str, int], chances: np.ndarray, at_once: int = 2048) -> np.ndarray:
     """Log probability of each word in each language; words of like length go together."""
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     out = np.zeros((len(words), chances.shape[1]))
@@ -147,7 +147,7 @@ class LanguageModel:
 class Scorer:
     """Scores texts and remembers the words of a task, about ``max_words`` at most."""
 
-    def __init__(self, model: LanguageModel, max_words: int = 300_000):
+    def __init__(self, model: LanguageModel, max_words: int = 150_000):
         self.model, self.max_words = model, max_words
         self.rows = np.zeros((1024, len(model.languages) + 1))  # log probabilities, and the number of letter runs
         self.known: dict[str, int] = {}  # words as they stand in texts, and their letter runs
@@ -196,12 +196,12 @@ def fit(texts: list[str], languages: list[str], pieces: dict[str, int], rounds:
     words = sorted(set().union(*counts.values()), key=lambda w: (len(w), w))
     weights = np.array([[counts[name][w] for name in names] for w in words], float).reshape(len(words), len(names))
     chances = np.full((len(pieces) + 1, len(names)), 1 / (len(pieces) + 1))
-    starts = range(0, len(words), 10_000)
-    lattices = [Lattice(words[i : i + 10_000], pieces) for i in starts]
+    starts = range(0, len(words), 4096)
+    lattices = [Lattice(words[i : i + 4096], pieces) for i in starts]
     for _ in range(rounds if words else 0):
         uses = np.full_like(chances, 0.02)
         for i, lattice in zip(starts, lattices, strict=True):
-            uses += lattice.expected(chances, weights[i : i + 10_000])
+            uses += lattice.expected(chances, weights[i : i + 4096])
         chances = uses / uses.sum(0)
     return LanguageModel(names, pieces, chances)
 

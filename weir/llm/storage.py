@@ -15,7 +15,7 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare_workers(spark: SparkSession) -> None:
     """Ships the package to Python workers and bounds the texts they get at once by size, not only by rows."""
     ship_package(spark)
-    spark.conf.set(BATCH_BYTES, "32m")
+    spark.conf.set(BATCH_BYTES, "8m")
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -29,7 +29,7 @@ class WordEncoder:
     remembered. The memory holds about ``max_words`` words and starts anew when it is full.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
