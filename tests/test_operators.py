@@ -175,7 +175,7 @@ def test_hot_keys_get_blocks_and_results_do_not_change(spark):
     rows = [("hot", i, i % 17) for i in range(400)] + [("warm", i * 3, i) for i in range(40)] + \
            [(f"k{i}", i, i) for i in range(30)]
     df = spark.createDataFrame(rows, "k string, t bigint, v int")
-    blocked, blocks = with_blocks(df, ["k"], F.col("t") * 1_000_000, rows_per_block=25, max_split_keys=5)
+    blocked, blocks = with_blocks(df, ["k"], F.col("t") * 1_000_000, rows_per_block=25)
     assert blocks
     per_key = {r.k: r.n for r in blocked.groupBy("k").agg(F.countDistinct("__blk").alias("n")).collect()}
     assert per_key["hot"] > 10 and per_key["k0"] == 1
@@ -247,3 +247,41 @@ def test_bad_clock_values_give_nulls_not_failures(spark):
     assert got[1] is not None and got[2] is None and got[3] is None
     wm = df.select("id", *late.watermark_columns(F.col("ts"), F.col("ts"), 3)).collect()
     assert {r.id: r.late for r in wm} == {1: False, 2: False, 3: False}
+
+
+def test_a_stray_time_does_not_widen_the_blocks(spark):
+    from weir.operators.scan import with_blocks
+
+    # made-up times: a thousand regular ones and one from an unset clock
+    df = spark.createDataFrame([("k", t) for t in range(1_000_000, 1_001_000)] + [("k", 5)], "k string, t bigint")
+    for keys in ([], ["k"]):
+        blocked, _ = with_blocks(df, keys, F.col("t") * 1_000_000, rows_per_block=100)
+        assert blocked.groupBy("__blk").count().agg(F.max("count")).first()[0] <= 110
+
+
+def test_growing_uses_every_shard(spark):
+    from weir.operators.partitioning import partition_rescale
+
+    rows = spark.range(0, 400, numPartitions=4)
+    for n in (6, 7):
+        assert {r.shard for r in partition_rescale(rows, n).select("shard").distinct().collect()} == set(range(n))
+
+
+def test_large_integers_stay_exact_next_to_nulls(spark):
+    import pandas as pd
+
+    from weir.functions.udf import process_rows
+    from weir.plans.user import lenient_fields
+
+    big = 9007199254740993
+    rows = spark.createDataFrame([(big,), (None,)], "n bigint").coalesce(1)
+    out = process_rows(rows, lambda r: [(None, r)], rows.schema)
+    assert {r.n for r in out.collect()} == {big, None}
+    assert lenient_fields(pd.Series([f"s1,{big},5", "bad"])).ts.tolist() == [big, pd.NA]
+
+
+def test_windows_take_the_smallest_and_largest_times(spark):
+    ends = [-(2**63), 2**63 - 1, 15]
+    rows = spark.createDataFrame([(t, i) for i, t in enumerate(ends)], "ts bigint, i int").selectExpr("*", "timestamp_seconds(i) as arrival")
+    found = late.classify(late.collapse_copies(rows, rows.columns), "ts", "arrival", [F.col("i")], 10, 3, 2)
+    assert {r.ts: r["class"] for r in found.collect()} == {ends[0]: "on_time", ends[1]: "on_time", 15: "too_late"}

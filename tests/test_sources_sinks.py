@@ -150,3 +150,19 @@ def test_command_line_runs_a_job(spark, data_dir):
     out = tempfile.mkdtemp(prefix="weir-cli-") + "/hourly"
     main(["readings.sensor_hourly_levels", f"{data_dir}/sf0.001", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_print_stream_takes_every_row(spark, tmp_path):
+    from weir.sinks.console import print_stream
+
+    spark.range(50).selectExpr("concat('row', id) as value").write.text(f"{tmp_path}/in")
+    query = print_stream(spark.readStream.text(f"{tmp_path}/in")).option("checkpointLocation", f"{tmp_path}/cp").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.exception() is None and query.lastProgress["numInputRows"] == 50
+
+
+def test_reading_folders_without_files_gives_no_lines(spark, tmp_path):
+    from weir.sinks.files import read_hourly_buckets, read_lines
+
+    assert read_lines(spark, f"{tmp_path}/none").count() == 0
+    assert read_hourly_buckets(spark, f"{tmp_path}/none").columns == ["bucket", "line"]

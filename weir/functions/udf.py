@@ -21,9 +21,11 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from weir.session import ship_package
 
@@ -261,22 +263,16 @@ def process_rows(
     out_schema = T.StructType([T.StructField(tag, T.StringType()), *schema.fields])
     names = schema.fieldNames()
 
-    def _run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow = to_arrow_schema(out_schema)
+
+    def _run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow values keep integers exact next to nulls.
         for batch in batches:
-            out = []
-            # Nulls become None once per batch, not per value.
-            clean = batch.astype(object).where(batch.notna(), None)
-            for rec in clean.to_dict("records"):
-                for t, row in fn(rec):
-                    out.append([t or default_tag, *[row.get(n) for n in names]])
-            frame = pd.DataFrame(out, columns=[tag, *names])
-            for f in schema.fields:
-                if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-                    frame[f.name] = frame[f.name].astype("Int64" if isinstance(f.dataType, T.LongType) else "Int32")
-            yield frame
+            out = [{tag: t or default_tag, **{n: row.get(n) for n in names}} for rec in batch.to_pylist() for t, row in fn(rec)]
+            yield pa.RecordBatch.from_pylist(out, schema=arrow)
 
     ship_package(df.sparkSession)
-    return df.mapInPandas(_run, out_schema)
+    return df.mapInArrow(_run, out_schema)
 
 
 # ------------------------------------------------------------------ keyed co-processing

@@ -70,10 +70,17 @@ def arrival_block_width(raw: DataFrame, arrival: str = "arrival", rows_per_block
 
 
 def lateness_class(m: Column, end: Column, delay: int, lateness: int = 0) -> Column:
-    """``on_time`` / ``revision`` / ``too_late`` of a row whose window ends at ``end`` (seconds)."""
+    """``on_time`` / ``revision`` / ``too_late`` of a row whose window ends at ``end`` (seconds).
+
+    No event time reaches a limit beyond the range of bigint, so such a limit is never passed.
+    """
+
+    def before(seconds: int) -> Column:
+        return F.coalesce(m < F.try_add(end, F.lit(seconds)), F.lit(True))
+
     return (
-        F.when(m.isNull() | (m < end + delay), F.lit(ON_TIME))
-        .when(m < end + delay + lateness, F.lit(REVISION))
+        F.when(before(delay), F.lit(ON_TIME))
+        .when(before(delay + lateness), F.lit(REVISION))
         .otherwise(F.lit(TOO_LATE))
     )
 

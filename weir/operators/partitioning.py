@@ -65,8 +65,8 @@ def _rescale_shard(df: DataFrame, n: int, current: int) -> DataFrame:
     if n <= current:
         shard = F.floor(pid * n / current)
     else:
-        per = n // current
-        shard = pid * per + F.pmod(_row_index(), F.lit(per))
+        first = F.floor(pid * n / current)
+        shard = first + F.pmod(_row_index(), F.floor((pid + 1) * n / current) - first)
     return df.withColumn("shard", shard.cast("int"))
 
 

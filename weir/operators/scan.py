@@ -23,7 +23,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
@@ -113,23 +112,30 @@ def seconds_block(ts_seconds: Column, width_seconds: int) -> Column:
 
 # Rows one task should sort for a block; keys with more rows are cut into time blocks.
 ROWS_PER_BLOCK = 1_000_000
-# Upper bound on the keys that get their own block widths, which bounds the broadcast
-# table of widths.
-MAX_SPLIT_KEYS = 10_000
+
+
+def _width_us(n: Column, quarters: Column, rows_per_block: int) -> Column:
+    """Block width that gives about ``rows_per_block`` rows where most rows are.
+
+    The middle half of the times sets it, so a stray time makes one more block and not wider ones.
+    """
+    middle = F.try_subtract(quarters[1], quarters[0]) + F.lit(1)
+    return F.greatest(F.lit(1.0), F.ceil(middle * (2.0 * rows_per_block) / n)).cast("bigint")
+
+
+def _quarters(time: str) -> Column:
+    return F.percentile_approx(time, [0.25, 0.75], 1000)
 
 
 def block_width_us(df: DataFrame, time_us: Column, rows_per_block: int = ROWS_PER_BLOCK) -> int:
-    """Block width (microseconds) giving about ``rows_per_block`` rows per block of one
-    global time order: the span times ``rows_per_block`` over the row count, at least 1 s.
+    """Block width (microseconds) giving about ``rows_per_block`` rows per block of one global time order.
 
     One aggregate over the time column; run it on the raw input rather than on a
     derived frame whose computation it would repeat.
     """
-    st = df.select(time_us.alias("t")).agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    n, lo, hi = st["n"] or 0, st["lo"], st["hi"]
-    if not n or lo is None:
-        return 1_000_000
-    return max(1_000_000, -(-(hi - lo + 1) * rows_per_block // n))
+    times = df.select(time_us.alias("t")).agg(F.count("t").alias("n"), _quarters("t").alias("q"))
+    width = times.select(_width_us(F.col("n"), F.col("q"), rows_per_block).alias("w")).where("n > 0").first()
+    return width["w"] if width else 1_000_000
 
 
 def with_blocks(
@@ -138,7 +144,6 @@ def with_blocks(
     time_us: Column,
     out: str = "__blk",
     rows_per_block: int = ROWS_PER_BLOCK,
-    max_split_keys: int = MAX_SPLIT_KEYS,
     width_us: int | None = None,
 ) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Block column ``out`` sized from the data, for :func:`segmented_scan`.
@@ -150,12 +155,8 @@ def with_blocks(
 
     * Without keys (one global order) the block width is ``width_us`` or, when not
       given, :func:`block_width_us` of ``df``.
-    * With keys, one partially aggregated count per key finds the keys holding more than
-      ``rows_per_block`` rows and more than the total over ``max_split_keys`` (so there
-      are fewer than ``max_split_keys`` of them).  Those keys get a block width that gives
-      about ``rows_per_block`` rows per block, carried in a broadcast table of that
-      bounded size; every other key is one block, so the block table has one row per
-      ordinary key.
+    * With keys, every key with more than ``rows_per_block`` rows gets a block width of its own
+      from a table that is joined, not collected; every other key is one block.
     """
     t = "__blk_t"
     x = df.withColumn(t, time_us)
@@ -163,17 +164,12 @@ def with_blocks(
         width = width_us or block_width_us(df, time_us, rows_per_block)
         return x.withColumn(out, F.floor(F.col(t) / F.lit(width)).cast("bigint")).drop(t), [(out, F.col(out))]
 
-    counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("lo"), F.max(t).alias("hi"))
-    hot = _large_keys(counts, rows_per_block, max_split_keys)
-    if not hot:
+    counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _quarters(t).alias("q"))
+    large = counts.where(F.col("n") > rows_per_block)
+    if large.isEmpty():
         return df, []
-    spark = df.sparkSession
-    key_fields = [df.schema[k] for k in keys]
-    widths = spark.createDataFrame(
-        [(*[r[k] for k in keys], max(1_000_000, -(-(r["hi"] - r["lo"] + 1) * rows_per_block // r["n"]))) for r in hot],
-        T.StructType([*key_fields, T.StructField("__blk_w", T.LongType(), False)]),
-    )
-    x = x.join(F.broadcast(widths), on=list(keys), how="left")
+    widths = large.select(*keys, _width_us(F.col("n"), F.col("q"), rows_per_block).alias("__blk_w"))
+    x = x.join(widths, on=list(keys), how="left")
     block = F.when(F.col("__blk_w").isNull(), F.lit(0)).otherwise(F.floor(F.col(t) / F.col("__blk_w")))
     return x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w"), [(out, F.col(out))]
 
@@ -183,43 +179,20 @@ def with_key_blocks(
     keys: Sequence[str],
     blocks: Sequence[tuple[str, Column]],
     rows_per_block: int = ROWS_PER_BLOCK,
-    max_split_keys: int = MAX_SPLIT_KEYS,
 ) -> tuple[DataFrame, list[tuple[str, Column]]]:
     """Apply fixed ``blocks`` only to keys with more than ``rows_per_block`` rows.
 
-    For orders without one numeric time column (for example file, line and position):
-    keys found large by :func:`with_blocks`' rule (fewer than ``max_split_keys`` of them)
-    get the given block columns; all other keys get constant blocks, so they run as one
-    window each and add one row to the block table.
+    For orders without one numeric time column (for example file, line and position). All
+    other keys get constant blocks, so they run as one window each and add one row to the
+    block table.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    hot = _large_keys(counts, rows_per_block, max_split_keys)
-    if not hot:
+    large = counts.where(F.col("n") > rows_per_block)
+    if large.isEmpty():
         return df, []
-    key_fields = [df.schema[k] for k in keys]
-    flags = df.sparkSession.createDataFrame(
-        [(*[r[k] for k in keys], True) for r in hot],
-        T.StructType([*key_fields, T.StructField("__hot", T.BooleanType(), False)]),
-    )
-    x = df.join(F.broadcast(flags), on=list(keys), how="left")
+    x = df.join(large.select(*keys, F.lit(True).alias("__hot")), on=list(keys), how="left")
     for name, expr in blocks:
         # A constant (not null, which would not join) for keys that are not split.
         const = F.lit(0).cast(df.select(expr.alias(name)).schema[name].dataType)
         x = x.withColumn(name, F.when(F.col("__hot"), expr).otherwise(const))
     return x.drop("__hot"), [(name, F.col(name)) for name, _ in blocks]
-
-
-def _large_keys(counts: DataFrame, rows_per_block: int, max_split_keys: int) -> list:
-    """Rows of ``counts`` (one per key, with ``n``) for keys too large for one task.
-
-    A key is large when it holds more than ``rows_per_block`` rows and more than the
-    total over ``max_split_keys``; fewer than ``max_split_keys`` keys can exceed the
-    latter, which bounds what is collected and broadcast.
-    """
-    counts = counts.persist()
-    try:
-        total = counts.agg(F.sum("n").alias("total")).first()["total"] or 0
-        threshold = max(rows_per_block, total // max_split_keys)
-        return counts.where(F.col("n") > threshold).collect()
-    finally:
-        counts.unpersist()

@@ -23,9 +23,12 @@ from weir.session import checkpoint_root
 # ---------------------------------------------------------------- assignment
 
 def tumbling_seconds(ts_seconds: Column, size: int) -> tuple[Column, Column]:
-    """Start and end (epoch seconds) of the tumbling window holding an epoch-seconds value."""
-    start = ts_seconds - F.pmod(ts_seconds, F.lit(size))
-    return start, start + F.lit(size)
+    """Start and end (epoch seconds) of the tumbling window holding an epoch-seconds value.
+
+    A bound beyond the range of bigint is null.
+    """
+    within = F.pmod(ts_seconds, F.lit(size))
+    return F.try_subtract(ts_seconds, within), F.try_add(ts_seconds, F.lit(size) - within)
 
 
 def with_event_window(df: DataFrame, ts: str, size: int) -> DataFrame:

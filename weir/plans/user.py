@@ -27,11 +27,14 @@ def lenient_fields(lines: pd.Series) -> pd.DataFrame:
     """User map: read ``id,ts,vc`` while forgiving spaces around fields and a trailing
     carriage return; other lines give nulls.  Numbers out of range give nulls."""
     parts = lines.str.extract(_LENIENT)
-    ts = pd.to_numeric(parts[1], errors="coerce")
-    vc = pd.to_numeric(parts[2], errors="coerce")
-    ts = ts.where(ts.abs() < 2**63 - 1)
-    vc = vc.where(vc.abs() < 2**31)
-    return pd.DataFrame({"id": parts[0], "ts": ts.astype("Int64"), "vc": vc.astype("Int32")})
+
+    def whole(texts: pd.Series, bits: int) -> pd.Series:
+        """Exact integers of so many bits; a detour through floats would round large ones."""
+        numbers = [int(x) if isinstance(x, str) else None for x in texts]
+        limit = 1 << (bits - 1)
+        return pd.Series([x if x is not None and -limit <= x < limit else None for x in numbers], dtype=f"Int{bits}")
+
+    return pd.DataFrame({"id": parts[0].to_numpy(), "ts": whole(parts[1], 64), "vc": whole(parts[2], 32)})
 
 
 def has_reading(lines: pd.Series) -> pd.Series:

@@ -34,16 +34,13 @@ def print_rows(df: DataFrame, column: str, to_stderr: bool = False) -> DataFrame
 def print_stream(df: DataFrame, label: str | None = None, to_stderr: bool = False):
     """Start a streaming query that prints each micro-batch's ``value`` lines.
 
-    ``label`` is prefixed as ``label> ``.  Standard error is written through
-    ``foreachBatch``; standard output uses the built-in console sink.
+    ``label`` is prefixed as ``label> ``.  Every row is printed, by the task that holds it.
     """
     from pyspark.sql import functions as F
 
     text = df.select(F.concat(F.lit(f"{label}> " if label else ""), F.col("value").cast("string")).alias("value"))
-    if not to_stderr:
-        return text.writeStream.format("console").option("truncate", False)
 
     def _batch(batch: DataFrame, _batch_id: int) -> None:
-        print_rows(batch, "value", to_stderr=True).write.format("noop").mode("overwrite").save()
+        print_rows(batch, "value", to_stderr=to_stderr).write.format("noop").mode("overwrite").save()
 
     return text.writeStream.foreachBatch(_batch)

@@ -121,13 +121,22 @@ def _unescape(value: str) -> str:
     return unquote(value)
 
 
+def _any_file(spark: SparkSession, pattern: str) -> bool:
+    fs, path = hadoop_fs(spark, pattern)
+    return bool(fs.globStatus(path))
+
+
 def read_lines(spark: SparkSession, folder: str, glob: str = "batch-*/*") -> DataFrame:
-    """Read back committed text files, one row per line, splitting on ``\\n`` only."""
+    """Read back committed text files, one row per line, splitting on ``\\n`` only; none if there are no files."""
+    if not _any_file(spark, f"{folder}/{glob}"):
+        return spark.createDataFrame([], "line string")
     return spark.read.option("lineSep", UTF8_LINE_SEP).text(f"{folder}/{glob}").withColumnRenamed("value", "line")
 
 
 def read_hourly_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Read back :func:`write_hourly_buckets` output as ``bucket`` (the folder name) and ``line``."""
+    if not _any_file(spark, f"{folder}/[0-9]*/batch-*/*"):
+        return spark.createDataFrame([], "bucket string, line string")
     df = spark.read.option("lineSep", UTF8_LINE_SEP).text(f"{folder}/[0-9]*/batch-*/*")
     hour = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/batch-[0-9]+/[^/]+$", 1)
     return df.select(F.url_decode(hour).alias("bucket"), F.col("value").alias("line"))
@@ -179,15 +188,6 @@ def write_size_capped(
     return True
 
 
-def max_records_for_size(df: DataFrame, column: str, max_bytes: int) -> int:
-    """Rows per file that keep every file at or under ``max_bytes`` for this batch.
-
-    Takes the longest line (UTF-8 bytes plus newline) of the batch, one small aggregate.
-    """
-    longest = df.select(F.max(F.octet_length(F.col(column)) + 1).alias("m")).first()["m"] or 1
-    return max(1, max_bytes // int(longest))
-
-
 def write_routes(tagged: DataFrame, path: str, column: str = "route", mode: str = "append") -> None:
     """Write a route-tagged frame once, one Parquet folder per route (``route=<name>``), so
     every output is a separate table and every row is written exactly once."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,15 +18,19 @@ def insert_batch(
     retries: int = 3,
     backoff_s: float = 1.0,
     driver: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> None:
     """Append ``batch`` to ``table``, flushing every ``batch_rows`` rows, retrying up to ``retries`` times.
 
-    Columns are written by position into the table's columns.  Like plain inserts, a
+    ``columns`` names the table's columns for those of ``batch``, by position; without it they
+    must have equal names.  Like plain inserts, a
     retried batch can repeat rows that reached the database before the failure.
     """
     props = {"user": user, "password": password, "batchsize": str(batch_rows)}
     if driver:
         props["driver"] = driver
+    if columns:
+        batch = batch.toDF(*columns)
     attempt = 0
     while True:
         try:
@@ -49,6 +54,7 @@ def start_jdbc_sink(
     flush_seconds: int = 3,
     retries: int = 3,
     driver: str | None = None,
+    columns: Sequence[str] | None = None,
 ):
     """Start a stream that inserts its rows into ``table``.
 
@@ -58,7 +64,7 @@ def start_jdbc_sink(
     """
 
     def _write(batch: DataFrame, _batch_id: int) -> None:
-        insert_batch(batch, url, table, user, password, batch_rows, retries, driver=driver)
+        insert_batch(batch, url, table, user, password, batch_rows, retries, driver=driver, columns=columns)
 
     return (
         stream.writeStream.foreachBatch(_write)

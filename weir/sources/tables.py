@@ -81,18 +81,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-# Files per micro-batch when a table folder is read as a stream: a backlog is taken in
-# bounded batches rather than all at once.
-MAX_FILES_PER_TRIGGER = 64
-
-
 def read_table_stream(
-    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read a table as a stream with its declared schema.
 
     The path is given as a glob so that a single Parquet file and a folder of files are
-    both accepted by the streaming file source.
+    both accepted by the streaming file source.  ``max_files_per_trigger`` takes a backlog in
+    batches; by default a micro-batch takes all new files.
     """
     use_utc(spark)
     path = table_path(base, name)
