@@ -138,11 +138,10 @@ def sensor_late_window_from_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sensor_late_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The late output of :func:`sensor_late_window_from_lines`: its too-late rows."""
+    """The late output of :func:`sensor_late_window_from_lines`: its too-late rows, each with the largest
+    event time that arrived before it."""
     c = _late_classified(spark, base).where(F.col("class") == late.TOO_LATE)
-    return late.expand_copies(c).select(
-        "seq", "arrival", "sensor_id", "ts", "vc", epoch_seconds_to_timestamp("start_s").alias("window_start")
-    )
+    return late.expand_copies(c).select("seq", "arrival", "sensor_id", "ts", "vc", F.col("prior_max").alias("max_ts"))
 
 
 SENSOR_LATE_WINDOW_FROM_LINES_SQL = f"""
@@ -164,6 +163,13 @@ SELECT rev.sensor_id, to_timestamp(rev.s), to_timestamp(rev.s + 10), CAST(kth AS
 FROM rev LEFT JOIN base ON rev.sensor_id = base.sensor_id AND rev.s = base.s
 """
 
+SENSOR_LATE_LINES_SQL = f"""
+WITH d AS (SELECT *, count(*) AS n FROM ({SENSOR_LINE_PARSE_SQL}) GROUP BY ALL),
+c AS (SELECT *, max(ts) OVER (ORDER BY arrival, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_ts FROM d)
+SELECT seq, arrival, sensor_id, ts, vc, max_ts FROM (SELECT *, unnest(range(n)) FROM c)
+WHERE max_ts >= floor(ts / 10.0) * 10 + 15
+"""
+
 
 # ------------------------------------------------------------------ sink records
 
