@@ -5,8 +5,9 @@ minima are candidates. Each keeps only the low bits of its minima, packed into a
 from which the similarity of a pair is estimated by counting bits; likely pairs are confirmed on
 the full sets. In a crowded band every node is compared with a node drawn at random, not with
 all others: bands draw differently, so a large group of copies soon is one component, and only
-nodes outside a band's largest component are then compared with its other nodes. Shingles that a
-node shares with none of them bound its similarity to all, which spares most of these pairs.
+nodes outside a band's largest component are then compared with its other nodes. A parity bit map of
+each set gives the least number of shingles by which two sets differ, so that of many pairs a little
+too far apart nearly none reaches the comparison of full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ BITS = 2
 #: Six standard deviations of the estimate at 100 minima.
 MARGIN = 0.26
 DRAWS = 3
+PARITY_BITS = 1024
 SMALL_TABLE_ROWS = 500_000
 
 SIGNATURES = "doc_id long, text_key long, n_shingles long, node binary, bands array<long>, sketch array<long>"
@@ -75,6 +77,17 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (equal - chance) / (1 - chance)
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each of PARITY_BITS parts of the hash range: whether the set has an odd number of hashes there."""
+    part = (hashes >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=PARITY_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+def least_difference(a: str, b: str) -> Column:
+    """A number of shingles that two sets with these parities have at least, together, that the other lacks."""
+    return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_BITS // 64)])
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
 
@@ -89,37 +102,37 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The sorted shingle hashes of each of ``nodes`` (node, doc_id, text_key), read again from the texts."""
+    """The sorted shingle hashes and parity of each of ``nodes`` (node, doc_id, text_key), read again from the texts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            hashes = [s.view(np.int64) for s in shingler.sets(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(hashes, pa.list_(pa.int64()))], ["node", "hashes"])
+            sets = list(shingler.sets(batch["text"].to_pylist()))
+            columns = [pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], [parity(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays([batch["node"], *columns], ["node", "hashes", "parity"])
 
     wanted = nodes.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     if nodes.count() <= SMALL_TABLE_ROWS:
         wanted = F.broadcast(wanted)
     same = (F.xxhash64("text") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
     found = docs.select("doc_id", "text").join(wanted, same).select("node", "text")
-    return saved(found.mapInArrow(read, "node binary, hashes array<long>").dropDuplicates(["node"]), "full-sets")
+    return saved(found.mapInArrow(read, "node binary, hashes array<long>, parity array<long>").dropDuplicates(["node"]), "full-sets")
 
 
 def likely(percent: int) -> Column:
-    """Whether a and b, with sizes, numbers of shingles of their own and sketches, may be similar enough."""
-    most = F.least(F.col("a_size") - F.col("a_own"), F.col("b_size") - F.col("b_own"))
-    bound = 100 * most >= percent * (most + F.col("a_own") + F.col("b_own"))
+    """Whether a and b, with sizes, parities and sketches, may be similar enough."""
     sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    return sizes & bound & (estimated_similarity("a_sketch", "b_sketch") >= percent / 100 - MARGIN)
+    near = (100 + percent) * least_difference("a_parity", "b_parity") <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    return sizes & (estimated_similarity("a_sketch", "b_sketch") >= percent / 100 - MARGIN) & near
 
 
-def with_own_shingles(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Sets ``own``, a node's number of shingles that no other node of ``rows`` has; drops nodes that can't be linked."""
+def without_loners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drops nodes with so many shingles that no other node of ``rows`` has that they can't be linked."""
     hashes = sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("hashes").alias("h"))
     alone = hashes.groupBy("h").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-    own = alone.groupBy("node").agg(F.count("*").alias("found"))
-    counted = rows.join(own, "node", "left").withColumn("own", F.coalesce("found", F.lit(0).cast("long"))).drop("found")
-    return saved(counted.where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")), "own-shingles")
+    own = F.coalesce("own", F.lit(0))
+    counted = rows.join(alone.groupBy("node").agg(F.count("*").alias("own")), "node", "left")
+    return saved(counted.where(100 * (F.col("size") - own) >= percent * F.col("size")).drop("own"), "without-loners")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -141,8 +154,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     member = saved(member, "bands")
     shared = member.groupBy("band").count().where("count > 1")
-    crowd = saved(member.join(shared, "band"), "candidates")
-    roots = _linked(crowd, full_sets(docs, crowd.dropDuplicates(["node"]), width), percent)
+    crowd = saved(member.join(shared, "band"), "shared-bands")
+    sets = full_sets(docs, crowd.dropDuplicates(["node"]), width)
+    roots = _linked(saved(crowd.join(sets.select("node", "parity"), "node"), "candidates"), sets, percent)
 
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     least = rows.where("node is not null").groupBy("node").agg(F.min(order).alias("least"))
@@ -173,18 +187,17 @@ def without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) of all nodes with links."""
-    facts = ("size", "sketch", "own", "root")
+    facts = ("size", "sketch", "parity", "root")
     side = {c: [F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in facts]] for c in "ab"}
-    crowd = crowd.withColumn("own", F.lit(0).cast("long"))
     links, roots, left = None, None, crowd.withColumn("root", F.col("node"))
     for draw in range(DRAWS + 1):
         if draw < DRAWS:
             order = F.xxhash64(F.lit(draw), "band", "node")
-            chosen = left.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "size", "sketch", "own", "root")).alias("x"))
+            chosen = left.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", *facts)).alias("x"))
             some = chosen.select("band", "x.*")
         else:
             # Exact for what random draws left: all nodes outside the largest component of their band.
-            left = with_own_shingles(left.drop("own"), sets, percent)
+            left = without_loners(left, sets, percent)
             sizes = left.groupBy("band", "root").agg(F.count("*").alias("n"))
             main = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"))
             some = left.join(main, "band").where("root != main.root")
