@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weir.llm.storage import saved
+
 MARKS = r"^(?:\s*+>)++"
 #: Turns of a conversation are searched in blocks of so many, so a long one is shared among tasks.
 BLOCK_TURNS = 1000
@@ -44,7 +46,7 @@ def quoted_originals(messages: DataFrame) -> DataFrame:
     The latest earlier message with a line counts for that line; the message with most lines of
     a passage, the latest if several, counts for the passage.
     """
-    lines = lines_of(messages).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    lines = saved(lines_of(messages), "message-lines").withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
     key = ["conv_id", "hash"]
     own = lines.where("level = 0").groupBy(*key, "block", "turn").agg(F.lit(True).alias("own"))
     ends = own.groupBy(*key, "block").agg(F.max("turn").alias("last"))
