@@ -12,6 +12,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,21 +54,19 @@ def running_stream(stream: DataFrame, key: str, order: Sequence[str], value: str
             count, total, has_total, maximum, has_max = state.get
         else:
             count, total, has_total, maximum, has_max = 0, 0, False, 0, False
-        counts, sums, maxes = [], [], []
-        for v in rows[value]:
-            count += 1
-            if not pd.isna(v):
-                v = int(v)
-                total, has_total = total + v, True
-                maximum, has_max = (max(maximum, v) if has_max else v), True
-            counts.append(count)
-            sums.append(total if has_total else None)
-            maxes.append(maximum if has_max else None)
-        state.update((count, total, has_total, maximum, has_max))
+        there = rows[value].notna().to_numpy()
+        values = rows[value].fillna(0).to_numpy("int64")
+        lowest = np.iinfo("int64").min
+        sums = total + np.cumsum(values)
+        maxes = np.maximum.accumulate(np.where(there, values, lowest))
+        maxes = np.maximum(maxes, maximum if has_max else lowest)
+        missing = ~(has_total | np.logical_or.accumulate(there))
+        known = not missing[-1]
+        state.update((count + len(rows), int(sums[-1]), known, int(maxes[-1]) if known else 0, known))
         out = rows[names].copy()
-        out["run_count"] = counts
-        out["run_sum"] = pd.array(sums, dtype="Int64")
-        out["run_max"] = pd.array(maxes, dtype="Int64")
+        out["run_count"] = count + np.arange(1, len(rows) + 1)
+        out["run_sum"] = pd.arrays.IntegerArray(sums, missing)
+        out["run_max"] = pd.arrays.IntegerArray(maxes, missing.copy())
         yield out
 
     ship_package(stream.sparkSession)
