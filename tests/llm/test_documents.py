@@ -205,6 +205,17 @@ def test_questions_are_found_with_other_values(spark):
     assert {r.doc_id for r in contamination.without_leaks(docs, leaks).collect()} == {3, 4, 5, 6}
 
 
+def test_questions_are_found_with_other_names_at_sentence_starts(spark):
+    # Made-up questions and documents.
+    ask = "{0} has 3 apples. {0} buys 5 more apples. How many apples does {0} have now?"
+    short = "{0} sat. {0} ran. Then {0} slept. Who woke {0} up at noon?"
+    bench = spark.createDataFrame([(1, ask.format("Tom")), (2, short.format("Tom"))], "item_id long, text string")
+    texts = [ask.format("Anna"), "It says: " + ask.format("Tom"), short.format("Anna"), ask.replace("{0}", "Tom", 1).format("Anna")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = contamination.contaminated(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in leaks} == {(0, 1, 100, True), (1, 1, 100, False), (2, 2, 100, True)}
+
+
 def test_language_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "▁": 4}
     chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])

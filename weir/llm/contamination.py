@@ -7,6 +7,9 @@ a document puts there must be consistent: one value of the question stands for o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,40 +31,89 @@ UNITS = (
     "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degrees", "%", "€", "$", "£", "°",
 )
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+#: What a token can be besides a number or unit.
+WORD, WORD_OR_NAME, ONLY_NAME = 0, 1, 2
 
 
 def _is_number(word: Column) -> Column:
     return (word >= "0") & (word < ":")
 
 
+def _value(token: Column) -> Column:
+    return F.lower(F.ltrim(token, F.lit(SENTENCE_END)))
+
+
 def _template(tokens: str) -> Column:
-    """One word or slot for each token. A capitalised word is a name unless it begins a sentence."""
+    """One word or slot for each token. Names stay words."""
 
     def typed(word: Column, i: Column) -> Column:
         lower, bare = F.lower(word), F.ltrim(word, F.lit(SENTENCE_END))
         before = F.coalesce(F.get(tokens, i - 1), F.lit(""))
         after_number = _is_number(F.substring(before, -1, 1))
-        rest = F.substring(word, 2, 1_000_000)
         return (
             F.when(_is_number(word), F.lit(NUMBER))
             .when(lower.isin(*UNITS) & after_number, F.lit(UNIT))
             .when(word < "A", F.when(_is_number(bare), F.lit(NUMBER)).otherwise(F.lower(bare)))
-            .when((word != lower) & (i > 0) & (rest != "") & (rest == F.lower(rest)), F.lit(NAME))
             .otherwise(lower)
         )
 
     return F.transform(tokens, typed)
 
 
-def templates(rows: DataFrame, *keys: str) -> DataFrame:
-    """Adds tokens and windows (a hash for each WINDOW template words) to the keys of rows with a text.
+def _is_capitalised(token: Column) -> Column:
+    bare = F.ltrim(token, F.lit(SENTENCE_END))
+    rest = F.substring(bare, 2, 1_000_000)
+    return (bare != F.lower(bare)) & (rest != "") & (rest == F.lower(rest))
+
+
+def _begins_sentence(token: Column, i: Column) -> Column:
+    return (i == 0) | (token < "A")
+
+
+def names_in_document(tokens: str) -> Column:
+    """A capitalised word is a name; one that begins a sentence may also be a word."""
+
+    def kind(token: Column, i: Column) -> Column:
+        return F.when(~_is_capitalised(token), WORD).when(_begins_sentence(token, i), WORD_OR_NAME).otherwise(ONLY_NAME)
+
+    return F.transform(tokens, kind)
+
 
+def names_in_question(tokens: str) -> Column:
+    """A capitalised word is a name if it is also capitalised in mid-sentence."""
+    inside = F.filter(tokens, lambda token, i: _is_capitalised(token) & ~_begins_sentence(token, i))
+    names = F.transform(inside, _value)
+    return F.transform(tokens, lambda token: F.when(_is_capitalised(token) & F.array_contains(names, _value(token)), ONLY_NAME).otherwise(WORD))
+
+
+def _with_names(window: Column, i: Column) -> Column:
+    """The hash of the window at ``i``, and one for each way to read its capitalised words as names."""
+
+    def readings(at: Column) -> Column:
+        word, kind, name = F.get("hashes", at), F.get("kinds", at), F.xxhash64(F.lit(NAME))
+        return F.when(kind == WORD, F.array(word)).when(kind == ONLY_NAME, F.array(name)).otherwise(F.array(word, name))
+
+    def joined(left: Column, right: Column) -> Column:
+        return F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
+
+    found = reduce(joined, [readings(i + k) for k in range(WINDOW)])
+    has_names = F.exists(F.slice("kinds", i + 1, F.lit(WINDOW)), lambda kind: kind != WORD)
+    return F.when(has_names, F.concat(F.array(window), found)).otherwise(F.array(window))
+
+
+def templates(rows: DataFrame, names: Callable[[str], Column], *keys: str) -> DataFrame:
+    """Adds tokens and windows (hashes for each WINDOW template words) to the keys of rows with a text.
+
+    A window has one hash with its names as words, and more if it has names.
     Unfold them with an outer explode: the filter that Spark derives from an inner one would
     compute them again, for every token.
     """
     out = rows.select(*keys, F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), F.lit(0)).alias("tokens"))
-    out = out.withColumn("hashes", F.transform(_template("tokens"), lambda w: F.xxhash64(w)))
-    return with_window_hashes(out, "hashes", WINDOW, "windows")
+    out = out.withColumns({"hashes": F.transform(_template("tokens"), lambda w: F.xxhash64(w)), "kinds": names("tokens")})
+    unit = F.xxhash64(F.lit(UNIT))
+    out = out.withColumn("kinds", F.zip_with("kinds", "hashes", lambda kind, word: F.when(word == unit, WORD).otherwise(kind)))
+    out = with_window_hashes(out, "hashes", WINDOW, "windows")
+    return out.withColumn("windows", F.transform("windows", _with_names))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -72,10 +124,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Missing texts, questions of fewer than WINDOW words and windows of slots alone match nothing.
     Repeated rows give one pair for each text; a document without an id is reported with a missing one.
     """
-    slots = [F.xxhash64(F.lit(s)) for s in (NUMBER, UNIT, NAME)]
-    items = templates(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), "item_id")
-    items = items.withColumn("is_slot", F.transform("hashes", lambda h: h.isin(*slots)))
-    questions = items.select("item_id", F.posexplode_outer("windows").alias("q", "window"), "is_slot")
+    slots = [F.xxhash64(F.lit(s)) for s in (NUMBER, UNIT)]
+    items = templates(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), names_in_question, "item_id")
+    items = items.withColumn("is_slot", F.zip_with("hashes", "kinds", lambda h, kind: h.isin(*slots) | (kind != WORD)))
+    questions = items.select("item_id", F.posexplode_outer("windows").alias("q", "forms"), "is_slot")
+    questions = questions.withColumn("window", F.try_element_at("forms", F.lit(-1)))
     worded = F.exists(F.slice("is_slot", F.col("q") + 1, F.lit(WINDOW)), lambda s: ~s)
     questions = saved(questions.where(worded).select("item_id", "q", "window"), "question-windows")
     sizes = questions.groupBy("item_id").agg(F.count("*").alias("size"))
@@ -83,7 +136,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lookup = F.broadcast(questions) if small else questions
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    windows = templates(keyed, "doc_id", "text_key").select("doc_id", "text_key", F.posexplode_outer("windows").alias("p", "window"))
+    windows = templates(keyed, names_in_document, "doc_id", "text_key")
+    windows = windows.select("doc_id", "text_key", F.posexplode_outer("windows").alias("p", "forms"))
+    windows = windows.select("doc_id", "text_key", "p", F.explode_outer("forms").alias("window"))
     hits = windows.join(lookup, "window").select("doc_id", "text_key", "item_id", "p", "q", (F.col("p") - F.col("q")).alias("shift"))
     hits = saved(hits.distinct(), "window-hits")
     pair = ["text_key", "item_id"]
@@ -116,18 +171,14 @@ def _slot_values(keyed: DataFrame, items: DataFrame, hits: DataFrame) -> DataFra
     places = F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1)))
     places = hits.select("text_key", "item_id", "shift", "q", places.alias("i")).withColumn("q", F.col("q") + F.col("i"))
     slots = items.select("item_id", F.posexplode_outer(F.arrays_zip("tokens", "is_slot")).alias("q", "x")).where("x.is_slot")
-
-    def value(token: Column) -> Column:
-        return F.lower(F.ltrim(token, F.lit(SENTENCE_END)))
-
-    slots = slots.select("item_id", "q", value(F.col("x.tokens")).alias("asked"))
+    slots = slots.select("item_id", "q", _value(F.col("x.tokens")).alias("asked"))
     asked = places.drop("i").distinct().join(slots, ["item_id", "q"]).withColumn("p", F.col("q") + F.col("shift"))
     asked = saved(asked, "question-slots")
     needed = asked.select("text_key").distinct()
     needed = F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed
     texts = keyed.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"])
     tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
-    given = texts.select("text_key", F.posexplode_outer(tokens).alias("p", "token")).withColumn("given", value(F.col("token")))
+    given = texts.select("text_key", F.posexplode_outer(tokens).alias("p", "token")).withColumn("given", _value(F.col("token")))
     return asked.join(given, ["text_key", "p"]).select("text_key", "item_id", "shift", "asked", "given")
 
 
