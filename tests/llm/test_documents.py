@@ -216,6 +216,18 @@ def test_questions_are_found_with_other_names_at_sentence_starts(spark):
     assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in leaks} == {(0, 1, 100, True), (1, 1, 100, False), (2, 2, 100, True)}
 
 
+def test_copies_of_questions_are_found_in_other_case_and_lines(spark):
+    # A made-up question and documents.
+    ask = "A train leaves the old station and Anna travels 120 km in 3 hours before Anna stops for lunch near the river bank"
+    texts = [ask.lower(), ask.upper(), ask.replace("before Anna", "before\nAnna"), ask.replace(" ", "\r\n"), ask.title()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = contamination.contaminated(docs, spark.createDataFrame([(1, ask)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.share, r.reworded) for r in leaks} == {(i, 100, False) for i in range(len(texts))}
+    other = spark.createDataFrame([(3, texts[3]), (4, texts[4].replace("A Train", "The Train"))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, other).collect()}
+    assert found == {(i, item) for i in range(len(texts)) for item in (3, 4)}
+
+
 def test_language_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "▁": 4}
     chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])

@@ -20,9 +20,12 @@ WINDOW = 5
 PERCENT = 80
 BROADCAST_ROWS = 1_000_000
 
-#: A number, a word or a unit sign, with the end of the sentence before it, if any.
+#: A number, a word or a unit sign, with the end of the sentence or line before it, if any.
 TOKEN = r"(?:[.!?:\n]\s*+)?(?:[0-9]++(?:[.,:/][0-9]++)*+|\p{L}++|[%€$£°])"
-SENTENCE_END = ".!?: \t\n\r"
+BREAK = " \t\n\x0b\x0c\r"
+SENTENCE_END = ".!?:" + BREAK
+#: One line feed may only wrap a sentence; an empty line ends it.
+AFTER_SENTENCE = r"^(?:[.!?:]|\n\s*\n)"
 UNITS = (
     "mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h", "ms", "hz", "w", "kw", "v", "a", "j", "pa",
     "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles", "ounce", "ounces", "pound", "pounds", "lb",
@@ -47,7 +50,7 @@ def _template(tokens: str) -> Column:
     """One word or slot for each token. Names stay words."""
 
     def typed(word: Column, i: Column) -> Column:
-        lower, bare = F.lower(word), F.ltrim(word, F.lit(SENTENCE_END))
+        lower, bare = F.lower(F.ltrim(word, F.lit(BREAK))), F.ltrim(word, F.lit(SENTENCE_END))
         before = F.coalesce(F.get(tokens, i - 1), F.lit(""))
         after_number = _is_number(F.substring(before, -1, 1))
         return (
@@ -66,23 +69,20 @@ def _is_capitalised(token: Column) -> Column:
     return (bare != F.lower(bare)) & (rest != "") & (rest == F.lower(rest))
 
 
-def _begins_sentence(token: Column, i: Column) -> Column:
-    return (i == 0) | (token < "A")
-
-
 def names_in_document(tokens: str) -> Column:
-    """A capitalised word is a name; one that begins a sentence may also be a word."""
+    """A capitalised word is a name; one that begins a sentence or line may also be a word."""
 
     def kind(token: Column, i: Column) -> Column:
-        return F.when(~_is_capitalised(token), WORD).when(_begins_sentence(token, i), WORD_OR_NAME).otherwise(ONLY_NAME)
+        return F.when(~_is_capitalised(token), WORD).when((i == 0) | (token < "A"), WORD_OR_NAME).otherwise(ONLY_NAME)
 
     return F.transform(tokens, kind)
 
 
 def names_in_question(tokens: str) -> Column:
-    """A capitalised word is a name if it is also capitalised in mid-sentence."""
-    inside = F.filter(tokens, lambda token, i: _is_capitalised(token) & ~_begins_sentence(token, i))
-    names = F.transform(inside, _value)
+    """A capitalised word is a name if it is also capitalised in mid-sentence, unless all words are capitalised."""
+    inside = F.filter(tokens, lambda token, i: _is_capitalised(token) & (i > 0) & ~token.rlike(AFTER_SENTENCE))
+    telling = F.exists(tokens, lambda token: ~_is_capitalised(token) & (_value(token) >= "a"))
+    names = F.when(telling, F.transform(inside, _value)).otherwise(F.array().cast("array<string>"))
     return F.transform(tokens, lambda token: F.when(_is_capitalised(token) & F.array_contains(names, _value(token)), ONLY_NAME).otherwise(WORD))
 
 
@@ -120,6 +120,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id) where a document has at least PERCENT % of a question's windows.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are not read.
+    A window is found if it matches with its names as slots or, in any case of letters, as words.
     ``share`` is the percentage found, ``text_key`` a hash of the text, ``reworded`` tells that some slot has another value than the question.
     Missing texts, questions of fewer than WINDOW words and windows of slots alone match nothing.
     Repeated rows give one pair for each text; a document without an id is reported with a missing one.
@@ -128,10 +129,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = templates(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), names_in_question, "item_id")
     items = items.withColumn("is_slot", F.zip_with("hashes", "kinds", lambda h, kind: h.isin(*slots) | (kind != WORD)))
     questions = items.select("item_id", F.posexplode_outer("windows").alias("q", "forms"), "is_slot")
-    questions = questions.withColumn("window", F.try_element_at("forms", F.lit(-1)))
+    questions = questions.select("item_id", "q", F.explode_outer("forms").alias("window"), "is_slot")
     worded = F.exists(F.slice("is_slot", F.col("q") + 1, F.lit(WINDOW)), lambda s: ~s)
     questions = saved(questions.where(worded).select("item_id", "q", "window"), "question-windows")
-    sizes = questions.groupBy("item_id").agg(F.count("*").alias("size"))
+    sizes = questions.groupBy("item_id").agg(F.countDistinct("q").alias("size"))
     small = questions.count() <= BROADCAST_ROWS
     lookup = F.broadcast(questions) if small else questions
 
