@@ -228,6 +228,16 @@ def test_copies_of_questions_are_found_in_other_case_and_lines(spark):
     assert found == {(i, item) for i in range(len(texts)) for item in (3, 4)}
 
 
+def test_questions_with_shared_or_missing_ids_are_all_found(spark):
+    # Made-up questions, two of them with the same id and two without one.
+    asks = [sentence(i, 12) for i in range(4)]
+    bench = spark.createDataFrame([(0, asks[0]), (0, asks[1]), (None, asks[2]), (None, asks[3]), (5, asks[3]), (5, asks[3])], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(asks)), "doc_id long, text string")
+    leaks = contamination.contaminated(docs, bench)
+    assert Counter((r.doc_id, r.item_id) for r in leaks.collect()) == Counter([(0, 0), (1, 0), (2, None), (3, None), (3, 5)])
+    assert contamination.without_leaks(docs, leaks).count() == 0
+
+
 def test_language_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "▁": 4}
     chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])

@@ -123,16 +123,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A window is found if it matches with its names as slots or, in any case of letters, as words.
     ``share`` is the percentage found, ``text_key`` a hash of the text, ``reworded`` tells that some slot has another value than the question.
     Missing texts, questions of fewer than WINDOW words and windows of slots alone match nothing.
-    Repeated rows give one pair for each text; a document without an id is reported with a missing one.
+    Repeated rows give one pair for each text; a document or question without an id is reported with a missing one.
+    Questions that share an item_id are searched for one by one, and each one found gives a row.
     """
     slots = [F.xxhash64(F.lit(s)) for s in (NUMBER, UNIT)]
-    items = templates(benchmark.where("item_id is not null").dropDuplicates(["item_id"]), names_in_question, "item_id")
+    asked = benchmark.select("item_id", "text", F.xxhash64("text").alias("question"))
+    ids = saved(asked.select("item_id", "question").distinct(), "question-ids")
+    items = templates(asked.dropDuplicates(["question"]), names_in_question, "question")
     items = items.withColumn("is_slot", F.zip_with("hashes", "kinds", lambda h, kind: h.isin(*slots) | (kind != WORD)))
-    questions = items.select("item_id", F.posexplode_outer("windows").alias("q", "forms"), "is_slot")
-    questions = questions.select("item_id", "q", F.explode_outer("forms").alias("window"), "is_slot")
+    questions = items.select("question", F.posexplode_outer("windows").alias("q", "forms"), "is_slot")
+    questions = questions.select("question", "q", F.explode_outer("forms").alias("window"), "is_slot")
     worded = F.exists(F.slice("is_slot", F.col("q") + 1, F.lit(WINDOW)), lambda s: ~s)
-    questions = saved(questions.where(worded).select("item_id", "q", "window"), "question-windows")
-    sizes = questions.groupBy("item_id").agg(F.countDistinct("q").alias("size"))
+    questions = saved(questions.where(worded).select("question", "q", "window"), "question-windows")
+    sizes = questions.groupBy("question").agg(F.countDistinct("q").alias("size"))
     small = questions.count() <= BROADCAST_ROWS
     lookup = F.broadcast(questions) if small else questions
 
@@ -140,12 +143,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = templates(keyed, names_in_document, "doc_id", "text_key")
     windows = windows.select("doc_id", "text_key", F.posexplode_outer("windows").alias("p", "forms"))
     windows = windows.select("doc_id", "text_key", "p", F.explode_outer("forms").alias("window"))
-    hits = windows.join(lookup, "window").select("doc_id", "text_key", "item_id", "p", "q", (F.col("p") - F.col("q")).alias("shift"))
+    hits = windows.join(lookup, "window").select("doc_id", "text_key", "question", "p", "q", (F.col("p") - F.col("q")).alias("shift"))
     hits = saved(hits.distinct(), "window-hits")
-    pair = ["text_key", "item_id"]
+    pair = ["text_key", "question"]
 
     def covering(found: DataFrame) -> DataFrame:
-        share = found.groupBy("doc_id", *pair).agg(F.countDistinct("q").alias("n")).join(F.broadcast(sizes) if small else sizes, "item_id")
+        share = found.groupBy("doc_id", *pair).agg(F.countDistinct("q").alias("n")).join(F.broadcast(sizes) if small else sizes, "question")
         return share.withColumn("share", 100 * F.col("n") / F.col("size")).where(F.col("share") >= PERCENT)
 
     likely = covering(hits).select(*pair).distinct()
@@ -155,9 +158,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     judged = judged.groupBy(*pair, "shift").agg(F.max("n").alias("n"), F.max("other").alias("other"))
     checked = hits.join(judged, [*pair, "shift"], "left").where(F.coalesce("n", F.lit(1)) == 1)
     other = checked.groupBy(*pair).agg(F.coalesce(F.max("other"), F.lit(False)).alias("reworded"))
-    leaks = covering(checked).join(other, pair)
-    best = [F.max("share").alias("share"), F.max("reworded").alias("reworded")]
-    return leaks.groupBy("doc_id", "item_id", "text_key").agg(*best).select("doc_id", "item_id", "share", "reworded", "text_key")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+    leaks = covering(checked).join(other, pair).join(ids, "question")
+    return leaks.select("doc_id", "item_id", "share", "reworded", "text_key")
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -168,19 +171,19 @@ def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _slot_values(keyed: DataFrame, items: DataFrame, hits: DataFrame) -> DataFrame:
-    """What questions and documents have in the same slot: text_key, item_id, shift, asked, given."""
+    """What questions and documents have in the same slot: text_key, question, shift, asked, given."""
     places = F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1)))
-    places = hits.select("text_key", "item_id", "shift", "q", places.alias("i")).withColumn("q", F.col("q") + F.col("i"))
-    slots = items.select("item_id", F.posexplode_outer(F.arrays_zip("tokens", "is_slot")).alias("q", "x")).where("x.is_slot")
-    slots = slots.select("item_id", "q", _value(F.col("x.tokens")).alias("asked"))
-    asked = places.drop("i").distinct().join(slots, ["item_id", "q"]).withColumn("p", F.col("q") + F.col("shift"))
+    places = hits.select("text_key", "question", "shift", "q", places.alias("i")).withColumn("q", F.col("q") + F.col("i"))
+    slots = items.select("question", F.posexplode_outer(F.arrays_zip("tokens", "is_slot")).alias("q", "x")).where("x.is_slot")
+    slots = slots.select("question", "q", _value(F.col("x.tokens")).alias("asked"))
+    asked = places.drop("i").distinct().join(slots, ["question", "q"]).withColumn("p", F.col("q") + F.col("shift"))
     asked = saved(asked, "question-slots")
     needed = asked.select("text_key").distinct()
     needed = F.broadcast(needed) if needed.count() <= BROADCAST_ROWS else needed
     texts = keyed.join(needed, "text_key", "left_semi").dropDuplicates(["text_key"])
     tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
     given = texts.select("text_key", F.posexplode_outer(tokens).alias("p", "token")).withColumn("given", _value(F.col("token")))
-    return asked.join(given, ["text_key", "p"]).select("text_key", "item_id", "shift", "asked", "given")
+    return asked.join(given, ["text_key", "p"]).select("text_key", "question", "shift", "asked", "given")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
