@@ -53,3 +53,23 @@ def test_quotes_lead_to_the_latest_earlier_message(spark):
         (2, 0): ("Another conversation", None, []),
         (None, 1): ("", None, []),
     }
+
+
+def test_quotes_with_other_line_breaks_lead_to_their_message(spark):
+    # A made-up conversation.
+    talk = [
+        (0, "The meeting is moved to Friday at ten, since the large\nroom is taken on Thursday."),
+        (1, "I can't come on Friday.\nFine\nweather."),
+        (2, "> The meeting is moved to Friday\n> at ten, since the large room is\n> taken on Thursday.\nThanks"),
+        (3, ">> The meeting is moved to Friday at ten,\n>> since the large room is taken on Thursday.\n> Thanks\nSure"),
+        (4, "> Fine weather.\nIndeed"),
+        (5, "> Nobody ever wrote this\n> in here.\nOh"),
+    ]
+    rows = spark.createDataFrame([(1, t, "user", x) for t, x in talk], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.text, r.reply_to, [(q.level, q.original) for q in r.quoted or []]) for r in quotations.reply_ordered(rows).collect()}
+    assert [found[t] for t in range(2, 6)] == [
+        ("Thanks", 0, [(1, 0)]),
+        ("Sure", 2, [(2, 0), (1, 2)]),
+        ("Indeed", 1, [(1, 1)]),
+        ("Oh", None, []),
+    ]

@@ -1,7 +1,8 @@
 """Links quoted passages to the messages they come from, and orders conversations by reply.
 
-A line that begins with one or more ``>`` is quoted, once for each mark. Quoted lines are found
-among the own lines of earlier messages of the conversation by a hash of their words.
+A line that begins with one or more ``>`` is quoted, once for each mark. Quoted passages are found
+among the own text of earlier messages of the conversation: by hashes of whole lines, and where these
+don't explain the whole passage, as after a mail client wrapped it anew, by hashes of word windows.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weir.llm.storage import saved
+from weir.llm.words import with_window_hashes
 
 MARKS = r"^(?:\s*+>)++"
 #: Turns of a conversation are searched in blocks of so many, so a long one is shared among tasks.
 BLOCK_TURNS = 1000
+BROADCAST_ROWS = 1_000_000
+PASSAGE = ["conv_id", "turn", "passage", "level"]
 
 
 def _normal(line: Column) -> Column:
@@ -21,17 +25,22 @@ def _normal(line: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
-def lines_of(messages: DataFrame) -> DataFrame:
-    """Each line that has words: conv_id, turn, passage, level (0 if not quoted) and hash.
-
-    A passage is a run of lines of one level; its number is the place of its first line.
-    """
+def _marked(messages: DataFrame) -> DataFrame:
+    """Lines of each message, their levels, and at the first line of each passage its place."""
     split = F.split(F.coalesce("text", F.lit("")), "\n")
     levels = F.transform(split, lambda x: F.length(F.regexp_replace(F.regexp_extract(x, MARKS, 0), r"[^>]", "")))
     rows = messages.where("conv_id is not null and turn is not null")
     rows = rows.select("conv_id", "turn", split.alias("lines"), levels.alias("levels"))
     starts = F.transform("levels", lambda x, i: F.when((i == 0) | (x != F.get("levels", i - 1)), i))
-    rows = rows.withColumn("starts", starts)
+    return rows.withColumn("starts", starts)
+
+
+def lines_of(messages: DataFrame) -> DataFrame:
+    """Each line that has words: conv_id, turn, passage, level (0 if not quoted) and hash.
+
+    A passage is a run of lines of one level; its number is the place of its first line.
+    """
+    rows = _marked(messages)
     each = F.posexplode_outer(F.arrays_zip("lines", "levels", "starts")).alias("i", "x")
     rows = rows.select("conv_id", "turn", "starts", each)
     text = _normal(F.regexp_replace("x.lines", MARKS, ""))
@@ -40,17 +49,41 @@ def lines_of(messages: DataFrame) -> DataFrame:
     return out.where("line != ''").withColumn("hash", F.xxhash64("line")).drop("line")
 
 
-def quoted_originals(messages: DataFrame) -> DataFrame:
-    """For each quoted passage whose text is known: conv_id, turn, passage, level, and the turn it comes from.
+def windows_of(messages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Hashes of three neighbouring words of the wanted quoted passages and of all own text, whatever their lines.
+
+    A shorter quoted passage has one hash for all its words, so own text also has those of one and two words.
+    """
+    begins = F.filter("starts", lambda i: i.isNotNull())
+    bare = F.transform("lines", lambda x: F.regexp_replace(x, MARKS, ""))
+    rows = _marked(messages).withColumns({"begins": begins, "bare": bare})
+
+    def passage(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("begins", k + 1), F.size("bare"))
+        text = F.array_join(F.slice("bare", start + 1, end - start), " ")
+        return F.struct(start.alias("passage"), F.get("levels", start).alias("level"), text.alias("text"))
+
+    rows = rows.select("conv_id", "turn", F.explode_outer(F.transform("begins", passage)).alias("x")).select("conv_id", "turn", "x.*")
+    rows = rows.where("level = 0").unionByName(rows.where("level > 0").join(wanted, PASSAGE, "left_semi"))
+    words = F.filter(F.split(_normal(F.col("text")), " "), lambda w: w != "")
+    rows = rows.select(*PASSAGE, F.transform(words, lambda w: F.xxhash64(w)).alias("one"))
+    rows = with_window_hashes(with_window_hashes(rows, "one", 2, "two"), "one", 3, "three")
+    longest = F.when(F.size("one") > 2, F.col("three")).when(F.size("one") == 2, F.col("two")).otherwise(F.col("one"))
+    hashes = F.when(F.col("level") == 0, F.concat("one", "two", "three")).otherwise(longest)
+    return rows.select(*PASSAGE, F.explode_outer(hashes).alias("hash")).where("hash is not null")
+
+
+def _origins(pieces: DataFrame) -> DataFrame:
+    """For each quoted passage: how many pieces (lines or windows) it has, how many are known, and the best original.
 
-    The latest earlier message with a line counts for that line; the message with most lines of
+    The latest earlier message with a piece counts for that piece; the message with most pieces of
     a passage, the latest if several, counts for the passage.
     """
-    lines = saved(lines_of(messages), "message-lines").withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    pieces = pieces.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
     key = ["conv_id", "hash"]
-    own = lines.where("level = 0").groupBy(*key, "block", "turn").agg(F.lit(True).alias("own"))
+    own = pieces.where("level = 0").groupBy(*key, "block", "turn").agg(F.lit(True).alias("own"))
     ends = own.groupBy(*key, "block").agg(F.max("turn").alias("last"))
-    asked = lines.where("level > 0").select(*key, "block", "turn").distinct()
+    asked = pieces.where("level > 0").select(*key, "block", "turn").distinct()
     # The latest message in an earlier block, and the latest in the same one.
     both = ends.unionByName(asked.select(*key, "block").distinct(), allowMissingColumns=True)
     earlier = Window.partitionBy(*key).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
@@ -59,10 +92,33 @@ def quoted_originals(messages: DataFrame) -> DataFrame:
     before = Window.partitionBy(*key, "block").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     near = turns.withColumn("near", F.max(F.when(F.col("own"), F.col("turn"))).over(before)).where("own is null")
     found = near.join(blocks, [*key, "block"]).select(*key, "turn", F.coalesce("near", "far").alias("original"))
-    linked = lines.where("level > 0").join(found.where("original is not null"), [*key, "turn"])
-    passage = ["conv_id", "turn", "passage", "level"]
-    votes = linked.groupBy(*passage, "original").agg(F.count("*").alias("n"))
-    return votes.groupBy(*passage).agg(F.max(F.struct("n", "original"))["original"].alias("original"))
+    linked = pieces.where("level > 0").join(found, [*key, "turn"], "left")
+    votes = linked.groupBy(*PASSAGE, "original").agg(F.count("*").alias("n"))
+    known = F.col("original").isNotNull()
+    best = F.max(F.when(known, F.struct("n", "original")))
+    return votes.groupBy(*PASSAGE).agg(
+        F.sum("n").alias("size"), F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("known"),
+        best["n"].alias("n"), best["original"].alias("original"),
+    )
+
+
+def quoted_originals(messages: DataFrame) -> DataFrame:
+    """For each quoted passage whose text is known: conv_id, turn, passage, level, and the turn it comes from.
+
+    That is the message that has all its lines, or else the one with most of its word windows if at
+    least half of them are known, or else the one with most of its lines.
+    """
+    by_line = saved(_origins(saved(lines_of(messages), "message-lines")), "line-origins")
+    unclear = by_line.where("n is null or n < size").select(*PASSAGE)
+    talks = saved(unclear.select("conv_id").distinct(), "unclear-conversations")
+    n = talks.count()
+    if n == 0:
+        return by_line.select(*PASSAGE, "original")
+    talks = F.broadcast(talks) if n <= BROADCAST_ROWS else talks
+    windows = saved(windows_of(messages.join(talks, "conv_id", "left_semi"), unclear), "message-windows")
+    by_window = _origins(windows).where("2 * known >= size").select(*PASSAGE, F.col("original").alias("by_window"))
+    both = by_line.join(by_window, PASSAGE, "left").select(*PASSAGE, F.coalesce("by_window", "original").alias("original"))
+    return both.where("original is not null")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
