@@ -72,10 +72,14 @@ def _segments(number: Column) -> list[Column]:
     return [F.shiftrightunsigned(number, SEGMENT), number.bitwiseAND(F.lit(low)).bitwiseOR(F.lit(1 << SEGMENT))]
 
 
-def _ball(segment: Column) -> Column:
-    """A segment and those with one more bit set; a neighbour with one bit less finds this one instead."""
-    more = [segment.bitwiseOR(F.lit(1 << i)) for i in range(SEGMENT)]
-    return F.array_distinct(F.array(segment, *more))
+def _asked(prints: DataFrame) -> DataFrame:
+    """(a, segment): the segments of each fingerprint and those with one more bit set.
+
+    A neighbour with one bit less finds this one instead.
+    """
+    rows = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*_segments(F.col("fingerprint")))).alias("segment"))
+    rows = rows.select("a", "segment", F.explode(F.array(*[F.lit(1 << i if i < SEGMENT else 0) for i in range(SEGMENT + 1)])).alias("bit"))
+    return rows.where("segment & bit = 0").select("a", F.col("segment").bitwiseOR(F.col("bit")).alias("segment"))
 
 
 def near_fingerprints(prints: DataFrame) -> DataFrame:
@@ -86,8 +90,7 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     number = F.col("fingerprint")
     table = prints.select(number, F.explode(F.array(*_segments(number))).alias("segment"))
     crowded = saved(table.groupBy("segment").count().where(F.col("count") > CROWD).select("segment"), "crowded-segments")
-    balls = F.flatten(F.array(*[_ball(s) for s in _segments(number)]))
-    asked = prints.select(number.alias("a"), F.explode(balls).alias("segment"))
+    asked = _asked(prints)
 
     known = table.join(crowded, "segment", "left_anti").withColumnRenamed("fingerprint", "b")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
