@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["sensor_readings", "sensor_lines", "text_lines", "left_marks", "right_marks"]
+TABLES = ["sensor_readings", "sensor_lines", "text_lines", "left_marks", "right_marks", "sensors"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
