@@ -7,13 +7,13 @@ import importlib
 
 import pytest
 
-from weir.plans import lines, marks, readings, text
+from weir.plans import levels, lines, marks, readings, text
 
 USER_CODE = {"sensor_console_print"}
-BATCH_MODULES = [readings, lines, marks, text]
+BATCH_MODULES = [readings, lines, marks, text, levels]
 SKIP = {"word_count_to_files", "word_count_stream", "readings", "keyed_readings", "lines", "parsed_lines", "text_lines",
         "tokens", "word_counts", "ingest_lines", "ingest_lines_stream", "read_text_folder_stream",
-        "marks_interval_join_late_outputs", "word_count_files"}
+        "marks_interval_join_late_outputs", "word_count_files", "registered", "load_hours", "corrections"}
 
 
 def _plan(df) -> str:

@@ -1,4 +1,4 @@
-"""Two-input joins on one key: window, interval and full-history joins (all inner).
+"""Two-input joins on one key: window, interval and full-history joins (all inner), and as-of joins.
 
 Null keys never match.  Time-bounded joins add a time bucket to the equi-join key, so
 a hot key is cut into short spans and no key's rows are paired wholesale before the
@@ -7,7 +7,8 @@ time condition is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from weir.functions.text import epoch_seconds_to_timestamp
@@ -34,15 +35,33 @@ def interval_join(
     ``(key, bucket)`` followed by the exact range test.  Every pair is found once.
     """
     size = bucket or max(1, upper - lower + 1)
-    lo = F.floor((F.col(lts) + lower) / size)
-    hi = F.floor((F.col(lts) + upper) / size)
-    l = left.withColumn("__b", F.explode(F.sequence(lo, hi)))
-    r = right.withColumn("__b", F.floor(F.col(rts) / size))
-    cond = [key, "__b"]
-    joined = l.join(r, on=cond, how="inner")
-    return joined.where(
-        (F.col(rts) >= F.col(lts) + lower) & (F.col(rts) <= F.col(lts) + upper)
-    ).drop("__b")
+
+    def shifted(by: int) -> Column:
+        # A limit beyond the range of bigint is the range's own end.
+        end = (1 << 63) - 1 if by > 0 else -(1 << 63)
+        return F.coalesce(F.try_add(F.col(lts), F.lit(by)), F.lit(end))
+
+    earliest, latest = shifted(lower), shifted(upper)
+    left = left.withColumn("__b", F.explode(F.sequence(F.floor(earliest / size), F.floor(latest / size))))
+    right = right.withColumn("__b", F.floor(F.col(rts) / size))
+    joined = left.where(F.col(lts).isNotNull()).join(right, on=[key, "__b"], how="inner")
+    return joined.where((F.col(rts) >= earliest) & (F.col(rts) <= latest)).drop("__b")
+
+
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str, version: str) -> DataFrame:
+    """Each of ``rows`` with the version of its key in force at time ``at``; without one, the version's columns are null.
+
+    A version holds from ``since`` until the key's next one; of several with equal ``since`` the largest ``version`` holds. For
+    versions that are few for each key, such as a registry: they become ranges that don't overlap, so a row meets
+    one version only, and a key with very many rows is broadcast to or split among tasks by adaptive execution.
+    """
+    facts = [c for c in versions.columns if c not in (key, since)]
+    latest = versions.where(F.col(key).isNotNull()).groupBy(key, since).agg(F.max_by(F.struct(*facts), version).alias("__v"))
+    until = F.lead(since).over(W.partitionBy(key).orderBy(since))
+    ranges = latest.select(F.col(key).alias("__key"), F.col(since).alias("__since"), until.alias("__until"), "__v")
+    holds = (F.col(at) >= F.col("__since")) & (F.col("__until").isNull() | (F.col(at) < F.col("__until")))
+    joined = rows.join(ranges, (F.col(key) == F.col("__key")) & holds, "left")
+    return joined.select(*rows.columns, *[F.col(f"__v.{c}").alias(c) for c in facts])
 
 
 def full_history_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weir.functions.parsing import SENSOR_LINE_SCHEMA, parse_valid
+from weir.functions.parsing import SENSOR_LINE_SCHEMA, parse_fields, parse_valid
 from weir.functions.text import epoch_seconds_to_timestamp
 from weir.plans import lines, marks
 from weir.session import new_run_dir
 from weir.sources.tables import read_table_stream
-from weir.streaming.carried import CarriedTables, carry
+from weir.streaming.carried import Batch, CarriedTables, carry
 from weir.streaming.joins import interval_join_stream, window_join_stream
-from weir.streaming.live_windows import last_rows_step, lateness_step, session_step, unfired
+from weir.streaming.live_windows import best_row_step, last_rows_step, lateness_step, session_step, unfired
 from weir.streaming.runner import stream_to_parquet
 
 SIZE, DELAY, LATENESS = 10, 3, 2
@@ -144,3 +144,66 @@ def marks_window_join_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 MARKS_WINDOW_JOIN_STREAM_SQL = marks.MARKS_WINDOW_JOIN_SQL
+
+
+def live_bests(stream: DataFrame, folder: str) -> DataFrame:
+    """After every reading, its sensor's highest reading so far, first time and total."""
+    rows = stream.where("sensor_id is not null")
+    rows = rows.select(F.col("sensor_id").alias("key"), "arrival", F.col("reading_id").alias("id"), "ts", F.col("vc").alias("value"))
+    found = carry(rows, folder, best_row_step).read("bests")
+    return found.select(
+        F.col("id").alias("reading_id"),
+        F.col("key").alias("sensor_id"),
+        (-F.col("best.number")).alias("best_id"),
+        F.col("best.ts").alias("best_ts"),
+        F.col("best.value").alias("best_vc"),
+        "first_ts",
+        F.col("total").alias("vc_sum"),
+    )
+
+
+def sensor_running_best_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Record levels of each sensor, kept up to date with every reading of the live stream."""
+    return live_bests(read_table_stream(spark, base, "sensor_readings"), new_run_dir(spark, "live-bests"))
+
+
+SENSOR_RUNNING_BEST_STREAM_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY arrival, reading_id) AS n
+           FROM sensor_readings WHERE sensor_id IS NOT NULL),
+b AS (SELECT *, max(vc) OVER w AS best_vc, first_value(ts) OVER w AS first_ts, first_value(reading_id) OVER w AS first_id,
+             CAST(sum(vc) OVER w AS BIGINT) AS vc_sum
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+k AS (SELECT sensor_id, vc, min(n) AS n FROM r WHERE vc IS NOT NULL GROUP BY sensor_id, vc)
+SELECT b.reading_id, b.sensor_id, coalesce(x.reading_id, b.first_id) AS best_id, coalesce(x.ts, b.first_ts) AS best_ts, b.best_vc,
+       b.first_ts, b.vc_sum
+FROM b LEFT JOIN k ON b.sensor_id = k.sensor_id AND b.best_vc = k.vc LEFT JOIN r x ON x.sensor_id = k.sensor_id AND x.n = k.n
+"""
+
+
+def live_ingest(stream: DataFrame, folder: str) -> DataFrame:
+    """Loads lines into two tables, typed readings and a quarantine with reasons; returns both, told apart by ``output``."""
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        parsed = parse_fields(rows, "line", SENSOR_LINE_SCHEMA)
+        batch.write("readings", parsed.where("_reason is null").select("seq", "arrival", "feed", "sensor_id", "ts", "vc"))
+        bad = parsed.where("_reason is not null")
+        batch.write("quarantine", bad.select("seq", "arrival", "feed", "line", F.col("_reason").alias("reason")))
+
+    tables = carry(stream, folder, load)
+    good, bad = (tables.read(name).withColumn("output", F.lit(name)) for name in ("readings", "quarantine"))
+    both = good.unionByName(bad, allowMissingColumns=True)
+    return both.select("output", "seq", "arrival", "feed", "sensor_id", "ts", "vc", "line", "reason")
+
+
+def ingest_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw line as a typed reading or in quarantine, read back after a restart."""
+    return live_ingest(read_table_stream(spark, base, "sensor_lines"), new_run_dir(spark, "ingest"))
+
+
+INGEST_LINES_SQL = f"""
+SELECT 'readings' AS output, p.seq, p.arrival, feed, sensor_id, ts, vc, NULL AS line, NULL AS reason
+FROM ({lines.SENSOR_LINE_PARSE_SQL.replace("SELECT seq, arrival,", "SELECT seq, arrival, feed,")}) p
+UNION ALL
+SELECT 'quarantine', q.seq, q.arrival, feed, NULL, NULL, NULL, line, reason
+FROM ({lines.SENSOR_LINE_REJECTS_SQL.replace("SELECT seq, arrival, line,", "SELECT seq, arrival, feed, line,")}) q
+"""

@@ -6,7 +6,7 @@ exact redelivered copies; each copy pairs again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.operators import lateness as late
@@ -170,3 +170,38 @@ SELECT 'matched', l.key, l.mark_id, r.mark_id, l.ts, r.ts
 FROM k l JOIN k r ON l.side = 0 AND r.side = 1 AND NOT l.late AND NOT r.late AND l.key = r.key
                   AND r.ts BETWEEN l.ts - 2 AND l.ts + 2
 """
+
+
+def marks_reconciliation(spark: SparkSession, base: str, seconds: int = 2) -> DataFrame:
+    """For every mark of either side, how many marks of the other side lie within two seconds, and the nearest one.
+
+    Each pair is found once and counts for both its marks; marks without a partner or a key are kept.
+    """
+    left, right = _left(spark, base).dropDuplicates(["mark_id"]), _right(spark, base)
+    nobody = F.lit(None).cast("struct<away: bigint, id: bigint, ts: bigint>")
+    marks = [
+        side.select(F.lit(name).alias("side"), "mark_id", "key", "ts", nobody.alias("partner"))
+        for name, side in (("left", left), ("right", right))
+    ]
+    pairs = interval_join(_left_side(left), _right_side(right), "key", "left_ts", "right_ts", -seconds, seconds)
+    away = F.abs(F.col("left_ts") - F.col("right_ts")).alias("away")
+
+    def seen_from(name: str, other: str) -> Column:
+        partner = F.struct(away, F.col(f"{other}_id").alias("id"), F.col(f"{other}_ts").alias("ts"))
+        return F.struct(F.lit(name).alias("side"), F.col(f"{name}_id").alias("mark_id"), "key", F.col(f"{name}_ts").alias("ts"), partner.alias("partner"))
+
+    both = pairs.select(F.explode(F.array(seen_from("left", "right"), seen_from("right", "left"))).alias("x")).select("x.*")
+    found = marks[0].unionByName(marks[1]).unionByName(both).groupBy("side", "mark_id", "key", "ts")
+    found = found.agg(F.count("partner").alias("partners"), F.min("partner").alias("nearest"))
+    return found.select("side", "mark_id", "key", "ts", "partners", F.col("nearest.id").alias("nearest_id"), F.col("nearest.ts").alias("nearest_ts"))
+
+
+MARKS_RECONCILIATION_SQL = """
+WITH l AS (SELECT DISTINCT mark_id, key, ts FROM left_marks),
+m AS (SELECT 'left' AS side, mark_id, key, ts FROM l UNION ALL SELECT 'right', mark_id, key, ts FROM right_marks)
+SELECT a.side, a.mark_id, any_value(a.key) AS key, any_value(a.ts) AS ts, count(b.mark_id) AS partners,
+       arg_min(b.mark_id, (abs(b.ts - a.ts), b.mark_id)) FILTER (b.mark_id IS NOT NULL) AS nearest_id,
+       arg_min(b.ts, (abs(b.ts - a.ts), b.mark_id)) FILTER (b.mark_id IS NOT NULL) AS nearest_ts
+FROM m a LEFT JOIN m b ON a.side <> b.side AND a.key = b.key AND abs(a.ts - b.ts) <= 2
+GROUP BY a.side, a.mark_id
+"""

@@ -61,12 +61,25 @@ RIGHT_MARKS = T.StructType(
     ]
 )
 
+SENSORS = T.StructType(
+    [
+        T.StructField("registration_id", T.LongType()),
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("valid_from", T.LongType()),
+        T.StructField("river", T.StringType()),
+        T.StructField("site", T.StringType()),
+        T.StructField("warn_level", T.IntegerType()),
+        T.StructField("alarm_level", T.IntegerType()),
+    ]
+)
+
 SCHEMAS = {
     "sensor_readings": SENSOR_READINGS,
     "sensor_lines": SENSOR_LINES,
     "text_lines": TEXT_LINES,
     "left_marks": LEFT_MARKS,
     "right_marks": RIGHT_MARKS,
+    "sensors": SENSORS,
 }
 
 

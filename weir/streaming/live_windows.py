@@ -156,3 +156,43 @@ def last_rows_step(size: int, slide: int):
         batch.write("recent", both.join(last, "key").where(F.col("n") > F.col("last") - (size - 1)).drop("new", "last"))
 
     return step
+
+
+def _rank(value: Column, time_us: Column, number: Column, ts: Column) -> Column:
+    """Larger for a larger value, then for an earlier row; rows without a value come last."""
+    return F.struct(
+        value.isNotNull().alias("known"), value.alias("value"), (-time_us).alias("time"), (-number).alias("number"), ts.alias("ts")
+    )
+
+
+def best_row_step(rows: DataFrame, batch: Batch) -> None:
+    """After every row of a key, the row with its largest value so far, its first row's ts and its total.
+
+    Takes rows (key, arrival, id, ts, value). Writes ``bests`` (key, id, best, first_ts, total), where best.number is the row's id
+    with its sign changed, and ``state``, the same for each key.
+    """
+    now = rows.withColumn("rank", _rank(F.col("value"), F.unix_micros("arrival"), F.col("id"), F.col("ts")))
+    now, blocks = with_blocks(now, ["key"], F.unix_micros("arrival"))
+    first = F.struct("arrival", "id", "ts")
+    specs = {"best": ("max", F.col("rank")), "first": ("min", first), "total": ("sum", F.col("value").cast("long"))}
+    now = segmented_scan(now, ["key"], [F.col("arrival"), F.col("id")], blocks, specs)
+    now = now.select("key", "id", "best", F.col("first.ts").alias("first_ts"), "total")
+    state = batch.before("state")
+    if state is not None:
+        old = state.select("key", *[F.col(c).alias(f"old_{c}") for c in ("best", "first_ts", "total")], F.lit(True).alias("old"))
+        total = F.coalesce(F.col("total") + F.col("old_total"), "total", "old_total")
+        first_ts = F.when(F.col("old"), F.col("old_first_ts")).otherwise(F.col("first_ts"))
+        joined = now.join(old, "key", "left").withColumns({"best": F.greatest("best", "old_best"), "first_ts": first_ts, "total": total})
+        now = joined.select(*now.columns)
+    batch.write("bests", now)
+    batch.write("state", _so_far(rows, state))
+
+
+def _so_far(rows: DataFrame, state: DataFrame | None) -> DataFrame:
+    """What each key's rows come to, those of earlier batches included."""
+    rank = _rank(F.col("value"), F.unix_micros("arrival"), F.col("id"), F.col("ts"))
+    first = F.struct(F.unix_micros("arrival").alias("time"), "id", "ts")
+    own = rows.groupBy("key").agg(F.max(rank).alias("best"), F.min(first).alias("first"), F.sum(F.col("value").cast("long")).alias("total"))
+    both = _with(own, None if state is None else state.drop("first_ts"))
+    both = both.groupBy("key").agg(F.max("best").alias("best"), F.min("first").alias("first"), F.sum("total").alias("total"))
+    return both.withColumn("first_ts", F.col("first.ts"))
