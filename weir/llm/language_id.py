@@ -42,44 +42,62 @@ def vocabulary(folder: str | None = None) -> dict[str, int]:
     return {p: i for i, p in enumerate(kept, 1)}
 
 
+def words_of_letters(text: str) -> Iterator[str]:
+    """Runs of letters. Signs such as ½ and ² are no letters, though a regular expression takes them for some."""
+    for word in LETTERS.findall(text):
+        if word.isalpha():
+            yield word
+        else:
+            yield from "".join(c if c.isalpha() else " " for c in word).split()
+
+
 def runs_of(text: str) -> Iterator[str]:
     """Lower-case words of letters, as the pieces see them."""
-    for word in LETTERS.findall(text.lower()):
+    for word in words_of_letters(text.lower()):
         yield WORD_START + word[:RUN]
         for i in range(RUN, len(word), RUN):
             yield word[i : i + RUN]
 
 
-class Lattice:
-    """The piece, if any, at each place and of each length in many words.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-    Pieces are found by hashes of letter runs that grow by one letter at a time, for all words at once.
-    """
 
-    FACTOR = np.uint64(0x9E3779B97F4A7C15)
+def _letters(words: list[str], width: int) -> np.ndarray:
+    return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        self.lengths = np.array([len(w) for w in words], dtype=np.int64)
-        width, self.none = int(self.lengths.max(initial=1)), len(pieces) + 1
-        letters = self._letters(words, width)
+
+class PieceTable:
+    """Numbers of pieces by a hash of their letters, which grows by one letter at a time."""
+
+    def __init__(self, pieces: dict[str, int]):
         names = list(pieces)
         sizes = np.array([len(n) for n in names], dtype=np.int64)
+        self.longest, self.none = int(sizes.max(initial=1)), len(pieces) + 1
         hashes = np.zeros(len(names), np.uint64)
-        for i, column in enumerate(self._letters(names, int(sizes.max(initial=1))).T):
-            hashes = np.where(i < sizes, (hashes + column) * self.FACTOR, hashes)
+        for i, column in enumerate(_letters(names, self.longest).T):
+            hashes = np.where(i < sizes, (hashes + column) * FACTOR, hashes)
         order = np.argsort(hashes)
-        hashes, numbers = np.append(hashes[order], np.uint64(0)), np.append(np.array(list(pieces.values()), np.int64)[order], 0)
+        self.hashes = np.append(hashes[order], np.uint64(0))
+        self.numbers = np.append(np.array(list(pieces.values()), np.int64)[order], 0)
+
+    def find(self, hashes: np.ndarray, missing: int) -> np.ndarray:
+        at = np.searchsorted(self.hashes[:-1], hashes)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], missing)
+
+
+class Lattice:
+    """The piece, if any, at each place and of each length in many words."""
+
+    def __init__(self, words: list[str], table: PieceTable):
+        self.lengths = np.array([len(w) for w in words], dtype=np.int64)
+        width = int(self.lengths.max(initial=1))
+        letters = _letters(words, width)
         self.by_length: list[np.ndarray] = []  # pieces that begin at each place, by length from 1
         run = np.zeros_like(letters)
-        for size in range(1, min(width, int(sizes.max(initial=1))) + 1):
-            run = (run[:, : width - size + 1] + letters[:, size - 1 :]) * self.FACTOR
-            at = np.searchsorted(hashes[:-1], run)
-            found = np.where(hashes[at] == run, numbers[at], 0 if size == 1 else self.none)
-            self.by_length.append(np.where(letters[:, size - 1 :] > 0, found, self.none))
-
-    @staticmethod
-    def _letters(words: list[str], width: int) -> np.ndarray:
-        return np.array(words, dtype=f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
+        for size in range(1, min(width, table.longest) + 1):
+            run = (run[:, : width - size + 1] + letters[:, size - 1 :]) * FACTOR
+            found = table.find(run, 0 if size == 1 else table.none)
+            self.by_length.append(np.where(letters[:, size - 1 :] > 0, found, table.none))
 
     def _edges(self) -> Iterator[tuple[int, int, np.ndarray]]:
         """Start, end and pieces, by ascending end."""
@@ -113,13 +131,13 @@ class Lattice:
         return uses[:-1]
 
 
-def log_chances(words: list[str], pieces: dict[str, int], chances: np.ndarray, at_once: int = 2048) -> np.ndarray:
+def log_chances(words: list[str], table: PieceTable, chances: np.ndarray, at_once: int = 2048) -> np.ndarray:
     """Log probability of each word in each language; words of like length go together."""
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     out = np.zeros((len(words), chances.shape[1]))
     for i in range(0, len(order), at_once):
         part = order[i : i + at_once]
-        lattice = Lattice([words[k] for k in part], pieces)
+        lattice = Lattice([words[k] for k in part], table)
         out[part] = np.log(np.maximum(lattice.totals(lattice.forward(chances)), 1e-300))
     return out
 
@@ -136,7 +154,7 @@ class LanguageModel:
         model = spark.sparkContext.broadcast(self)
 
         def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            scorer = Scorer(model.value)
+            scorer = worker_scorer(model.value)
             for texts in batches:
                 found = [x for i in range(0, len(texts), 256) for x in scorer.identify(texts[i : i + 256])]
                 yield pd.DataFrame(found, columns=["lang_pred", "score"])
@@ -145,10 +163,10 @@ class LanguageModel:
 
 
 class Scorer:
-    """Scores texts and remembers the words of a task, about ``max_words`` at most."""
+    """Scores texts and remembers their words, about ``max_words`` at most."""
 
-    def __init__(self, model: LanguageModel, max_words: int = 150_000):
-        self.model, self.max_words = model, max_words
+    def __init__(self, model: LanguageModel, max_words: int = 200_000):
+        self.model, self.max_words, self.table = model, max_words, PieceTable(model.pieces)
         self.rows = np.zeros((1024, len(model.languages) + 1))  # log probabilities, and the number of letter runs
         self.known: dict[str, int] = {}  # words as they stand in texts, and their letter runs
 
@@ -172,7 +190,7 @@ class Scorer:
     def learn(self, words: list[str]) -> None:
         own = [["\n" + r for r in runs_of(w)] for w in words]  # no word has a line feed, so keys can't clash
         runs = list({r for rs in own for r in rs if r not in self.known})
-        logs = log_chances([r[1:] for r in runs], self.model.pieces, self.model.chances)
+        logs = log_chances([r[1:] for r in runs], self.table, self.model.chances)
         self._remember(runs, np.c_[logs, np.ones(len(runs))])
         of = np.repeat(np.arange(len(words)), [len(rs) for rs in own])
         sums = np.zeros((len(words), self.rows.shape[1]))
@@ -187,6 +205,16 @@ class Scorer:
         self.known.update(zip(words, range(first, first + len(words)), strict=True))
 
 
+_scorers: list[Scorer] = []
+
+
+def worker_scorer(model: LanguageModel) -> Scorer:
+    """The worker's scorer for ``model``; it is kept from task to task with the words it has met."""
+    if not _scorers or _scorers[0].model is not model:
+        _scorers[:] = [Scorer(model)]
+    return _scorers[0]
+
+
 def fit(texts: list[str], languages: list[str], pieces: dict[str, int], rounds: int = 4) -> LanguageModel:
     """Piece probabilities of each language by expectation maximisation over the words' counts."""
     names = sorted(set(languages))
@@ -197,7 +225,8 @@ def fit(texts: list[str], languages: list[str], pieces: dict[str, int], rounds:
     weights = np.array([[counts[name][w] for name in names] for w in words], float).reshape(len(words), len(names))
     chances = np.full((len(pieces) + 1, len(names)), 1 / (len(pieces) + 1))
     starts = range(0, len(words), 4096)
-    lattices = [Lattice(words[i : i + 4096], pieces) for i in starts]
+    table = PieceTable(pieces)
+    lattices = [Lattice(words[i : i + 4096], table) for i in starts]
     for _ in range(rounds if words else 0):
         uses = np.full_like(chances, 0.02)
         for i, lattice in zip(starts, lattices, strict=True):
@@ -207,14 +236,21 @@ def fit(texts: list[str], languages: list[str], pieces: dict[str, int], rounds:
 
 
 def fit_on_documents(docs: DataFrame, pieces: dict[str, int], per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fits on about ``per_language`` texts of each language, none of them held out or above SAMPLE_TEXT_BYTES."""
+    """Fits on about ``per_language`` texts of each language, none of them held out or above SAMPLE_TEXT_BYTES.
+
+    Rows without a text or language are left out; repeated rows count each time.
+    """
     known = docs.select("doc_id", "text", "lang").where(~is_held_out() & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-    rows = sorted(sample_by_value(known, "lang", per_language)[0].collect())
+    rows = sorted(sample_by_value(known, "lang", per_language)[0].select("lang", "text").collect())
     return fit([r.text for r in rows], [r.lang for r in rows], pieces)
 
 
 def identify_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, held_out, lang_pred and score of each document; only its text is looked at."""
+    """doc_id, held_out, lang_pred and score of each document; only its text is looked at.
+
+    Missing texts and texts without letters are UNKNOWN. Of equally likely languages the first by name is taken. Repeated
+    rows, and rows without a doc_id, give a row each.
+    """
     found = docs.select("doc_id", is_held_out().alias("held_out"), model.column(docs.sparkSession, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
