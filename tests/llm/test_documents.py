@@ -238,10 +238,46 @@ def test_questions_with_shared_or_missing_ids_are_all_found(spark):
     assert contamination.without_leaks(docs, leaks).count() == 0
 
 
+def test_reworded_and_short_questions(spark):
+    # Made-up questions; some have names only where sentences begin.
+    asks = [
+        "{a} has {n} apples. {a} buys {m} more apples. How many apples are left now?",
+        "{a} sold clips to {n} of her friends in April, and then she sold half as many clips in May. {a} also sold {m} in June. "
+        "{a} was happy. How many clips were sold altogether?",
+        "{a} and {b} share {n} marbles equally. How many marbles does each child get if {m} marbles are lost?",
+        "{b} runs {n} km a day. After {m} days the shoes of {b} are worn out. How far did they last?",
+    ]
+    names = ["Maria", "Tom", "Aisha", "Pavel", "Chloe", "Kenji"]
+    draw = random.Random(2)
+
+    def worded(ask):
+        a, b = draw.sample(names, 2)
+        return ask.format(a=a, b=b, n=draw.randint(2, 90), m=draw.randint(100, 900))
+
+    bench = [(i, worded(ask)) for i, ask in enumerate(asks)] + [(10, "Who wrote Hamlet?"), (11, "Why?")]
+    texts = [worded(asks[i % 4]) for i in range(40)]
+    texts += ["She asks: who  wrote\nHAMLET? Why?", "Who wrote? Hamlet", "Tom has 3 pears. How many are left?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = contamination.contaminated(docs, spark.createDataFrame(bench, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in leaks.collect()}
+    assert len({(i, i % 4) for i in range(40)} & found) >= 36
+    assert {(d, i) for d, i in found if d >= 40 or d % 4 != i} == {(40, 10), (41, 10)}
+
+
+def test_signs_are_no_letters(spark):
+    # Made-up texts, two of them without a doc_id.
+    rows = [(None, "the cat and the hat", "en"), (None, "der hund und der hut", "de"), (1, "½ ² ٣ —", "en"), (4, "x²the", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_on_documents(docs, {"the": 1, "der": 2})
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify_documents(docs, model).collect()}
+    assert found[1] == (language_id.UNKNOWN, 0.0) and found[4][0] in ("de", "en")
+    assert list(language_id.words_of_letters("x²the ½ don't é_a")) == ["x", "the", "don", "t", "é", "a"]
+
+
 def test_language_sums_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "▁": 4}
     chances = np.array([[0.1], [0.2], [0.3], [0.15], [0.25]])
-    log = language_id.log_chances(["▁aab", "▁c"], pieces, chances)
+    log = language_id.log_chances(["▁aab", "▁c"], language_id.PieceTable(pieces), chances)
     assert np.allclose(np.exp(log[:, 0]), [0.25 * 0.2 * (0.2 * 0.3 + 0.15), 0.25 * 0.1])
 
 

@@ -17,6 +17,8 @@ from weir.llm.storage import saved
 from weir.llm.words import with_window_hashes
 
 WINDOW = 5
+#: Questions of fewer words than a window are searched for as a whole, but not below this number.
+SHORTEST = 3
 PERCENT = 80
 BROADCAST_ROWS = 1_000_000
 
@@ -79,11 +81,18 @@ def names_in_document(tokens: str) -> Column:
 
 
 def names_in_question(tokens: str) -> Column:
-    """A capitalised word is a name if it is also capitalised in mid-sentence, unless all words are capitalised."""
+    """A word capitalised in mid-sentence is a name throughout; others that begin a sentence may be names or words.
+
+    Where all words are capitalised, none is a name.
+    """
     inside = F.filter(tokens, lambda token, i: _is_capitalised(token) & (i > 0) & ~token.rlike(AFTER_SENTENCE))
     telling = F.exists(tokens, lambda token: ~_is_capitalised(token) & (_value(token) >= "a"))
-    names = F.when(telling, F.transform(inside, _value)).otherwise(F.array().cast("array<string>"))
-    return F.transform(tokens, lambda token: F.when(_is_capitalised(token) & F.array_contains(names, _value(token)), ONLY_NAME).otherwise(WORD))
+    names = F.transform(inside, _value)
+
+    def kind(token: Column) -> Column:
+        return F.when(~_is_capitalised(token) | ~telling, WORD).when(F.array_contains(names, _value(token)), ONLY_NAME).otherwise(WORD_OR_NAME)
+
+    return F.transform(tokens, kind)
 
 
 def _with_names(window: Column, i: Column) -> Column:
@@ -122,7 +131,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are not read.
     A window is found if it matches with its names as slots or, in any case of letters, as words.
     ``share`` is the percentage found, ``text_key`` a hash of the text, ``reworded`` tells that some slot has another value than the question.
-    Missing texts, questions of fewer than WINDOW words and windows of slots alone match nothing.
+    A question of SHORTEST to WINDOW - 1 words is found if it stands in the document as it is, but for case. Missing texts,
+    shorter questions and windows of slots alone match nothing.
     Repeated rows give one pair for each text; a document or question without an id is reported with a missing one.
     Questions that share an item_id are searched for one by one, and each one found gives a row.
     """
@@ -159,8 +169,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     checked = hits.join(judged, [*pair, "shift"], "left").where(F.coalesce("n", F.lit(1)) == 1)
     other = checked.groupBy(*pair).agg(F.coalesce(F.max("other"), F.lit(False)).alias("reworded"))
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-    leaks = covering(checked).join(other, pair).join(ids, "question")
-    return leaks.select("doc_id", "item_id", "share", "reworded", "text_key")
+    leaks = covering(checked).join(other, pair)
+    short = _short_questions(keyed, items)
+    leaks = leaks if short is None else leaks.unionByName(short, allowMissingColumns=True)
+    return leaks.join(ids, "question").select("doc_id", "item_id", "share", "reworded", "text_key")
+
+
+def _short_questions(keyed: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents with a whole question that is shorter than a window; None, without a look at them, if there is no such question."""
+    short = items.select("question", F.transform("tokens", _value).alias("words")).where(F.size("words").between(SHORTEST, WINDOW - 1))
+    short = saved(short.select("question", F.size("words").alias("size"), F.xxhash64("words").alias("window")), "short-questions")
+    sizes = [r["size"] for r in short.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    words = F.transform(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), _value)
+    rows = keyed.where("text is not null").select("doc_id", "text_key", words.alias("words"))
+
+    def windows(size: int) -> Column:
+        starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1))
+        found = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, F.lit(size))))
+        return F.coalesce(found, F.array().cast("array<bigint>"))
+
+    rows = rows.select("doc_id", "text_key", F.explode_outer(F.array_distinct(F.concat(*map(windows, sizes)))).alias("window"))
+    small = short.count() <= BROADCAST_ROWS
+    found = rows.join(F.broadcast(short) if small else short, "window").select("doc_id", "text_key", "question").distinct()
+    return found.withColumns({"share": F.lit(100.0), "reworded": F.lit(False)})
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
