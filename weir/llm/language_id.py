@@ -79,10 +79,16 @@ class PieceTable:
         order = np.argsort(hashes)
         self.hashes = np.append(hashes[order], np.uint64(0))
         self.numbers = np.append(np.array(list(pieces.values()), np.int64)[order], 0)
+        self.begins = np.zeros(1 << 20, dtype=bool)  # the first 20 bits of all hashes, to pass over most letter runs quickly
+        self.begins[hashes >> np.uint64(44)] = True
 
     def find(self, hashes: np.ndarray, missing: int) -> np.ndarray:
-        at = np.searchsorted(self.hashes[:-1], hashes)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], missing)
+        out = np.full(hashes.shape, missing)
+        maybe = np.nonzero(self.begins[hashes >> np.uint64(44)])
+        some = hashes[maybe]
+        at = np.searchsorted(self.hashes[:-1], some)
+        out[maybe] = np.where(self.hashes[at] == some, self.numbers[at], missing)
+        return out
 
 
 class Lattice:
@@ -112,7 +118,8 @@ class Lattice:
         out = np.zeros((self.by_length[0].shape[1] + 1, len(self.lengths), chances.shape[1]))
         out[0] = 1
         for start, end, pieces in self._edges():
-            out[end] += out[start] * chances[pieces]
+            own = np.flatnonzero(pieces < len(chances) - 1)
+            out[end, own] += out[start, own] * chances[pieces[own]]
         return out
 
     def totals(self, forward: np.ndarray) -> np.ndarray:
@@ -133,7 +140,7 @@ class Lattice:
 
 def log_chances(words: list[str], table: PieceTable, chances: np.ndarray, at_once: int = 2048) -> np.ndarray:
     """Log probability of each word in each language; words of like length go together."""
-    order = sorted(range(len(words)), key=lambda i: len(words[i]))
+    order = np.argsort([len(w) for w in words], kind="stable")
     out = np.zeros((len(words), chances.shape[1]))
     for i in range(0, len(order), at_once):
         part = order[i : i + at_once]
@@ -168,11 +175,11 @@ class Scorer:
     def __init__(self, model: LanguageModel, max_words: int = 200_000):
         self.model, self.max_words, self.table = model, max_words, PieceTable(model.pieces)
         self.rows = np.zeros((1024, len(model.languages) + 1))  # log probabilities, and the number of letter runs
-        self.known: dict[str, int] = {}  # words as they stand in texts, and their letter runs
+        self.known: dict[str, int] = {}
 
     def identify(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its probability; UNKNOWN and 0 without letters."""
-        split = [(t or "").split() for t in texts]
+        split = [LETTERS.findall((t or "").lower()) for t in texts]
         if len(self.known) > self.max_words:
             self.known.clear()
         if new := list({w for words in split for w in words if w not in self.known}):
@@ -188,21 +195,16 @@ class Scorer:
         return self.model.languages[best], float(chances[best] / chances.sum())
 
     def learn(self, words: list[str]) -> None:
-        own = [["\n" + r for r in runs_of(w)] for w in words]  # no word has a line feed, so keys can't clash
-        runs = list({r for rs in own for r in rs if r not in self.known})
-        logs = log_chances([r[1:] for r in runs], self.table, self.model.chances)
-        self._remember(runs, np.c_[logs, np.ones(len(runs))])
-        of = np.repeat(np.arange(len(words)), [len(rs) for rs in own])
-        sums = np.zeros((len(words), self.rows.shape[1]))
-        np.add.at(sums, of, self.rows[np.array([self.known[r] for rs in own for r in rs], np.int64)])
-        self._remember(words, sums)
-
-    def _remember(self, words: list[str], rows: np.ndarray) -> None:
-        first = len(self.known)
-        while first + len(words) > len(self.rows):
+        """Adds the log probabilities of new words, which are mostly one letter run each."""
+        own = [[WORD_START + w] if len(w) <= RUN and w.isalpha() else list(runs_of(w)) for w in words]
+        runs = [r for rs in own for r in rs]
+        logs = np.c_[log_chances(runs, self.table, self.model.chances), np.ones(len(runs))]
+        first, last = len(self.known), len(self.known) + len(words)
+        while last > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[first : first + len(words)] = rows
-        self.known.update(zip(words, range(first, first + len(words)), strict=True))
+        self.rows[first:last] = 0
+        np.add.at(self.rows, np.repeat(np.arange(first, last), [len(rs) for rs in own]), logs)
+        self.known.update(zip(words, range(first, last), strict=True))
 
 
 _scorers: list[Scorer] = []
