@@ -73,3 +73,11 @@ def test_quotes_with_other_line_breaks_lead_to_their_message(spark):
         ("Indeed", 1, [(1, 1)]),
         ("Oh", None, []),
     ]
+
+
+def test_any_url_is_archived(spark):
+    # Made-up urls, most of them malformed.
+    urls = ["http://[abc/x", "http://[::1", "//", ":", "", None, "http://a.b:port/é x?q#f", "http://\u2100.com/", "no url\r\nHost: x"]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rows = warc.captures(warc.read_records(warc.write_archives(pages))).collect()
+    assert sorted(int(r.fields["page"]) for r in rows) == list(range(len(urls)))

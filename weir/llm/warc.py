@@ -10,9 +10,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from weir.llm.storage import create_file, file_folder, open_file, prepare_workers, saved
 
 VERSION = b"WARC/1.1"
+#: Host and path of a url; it also takes malformed ones apart.
+HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://([^/?#]*))?([^?#]*)")
 DATE = "2024-03-10T00:00:00Z"
 ARCHIVE_BYTES = 64 << 20
 BROADCAST_ROWS = 500_000
@@ -47,8 +50,8 @@ def transaction(page_id: int | None, url: str | None, payload: bytes, original:
     uri = quote(url or "about:blank", safe="%/:?#[]@!$&'()*+,;=~")
     response, digest = f"<urn:uuid:{uuid.uuid4()}>", f"sha1:{payload_digest(payload)}"
     to = {"WARC-Target-URI": uri, "WARC-Concurrent-To": response}
-    parts = urlsplit(uri)
-    request = f"GET {parts.path or '/'} HTTP/1.1\r\nHost: {parts.netloc}\r\n\r\n".encode()
+    host, path = HOST_AND_PATH.match(uri).groups()
+    request = f"GET {path or '/'} HTTP/1.1\r\nHost: {host or ''}\r\n\r\n".encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     own = {"WARC-Record-ID": response, "WARC-Target-URI": uri, "WARC-Payload-Digest": digest, "Content-Type": "application/http; msgtype=response"}
     fields = {"payload-length": len(payload)} | ({"page": page_id} if page_id is not None else {})
