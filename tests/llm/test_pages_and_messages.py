@@ -48,10 +48,10 @@ def test_quotes_lead_to_the_latest_earlier_message(spark):
         (1, 0): ("How are you?\nFine weather.", None, []),
         (1, 1): ("Well.", 0, [(1, 0)]),
         (1, 2): ("Good to hear.", 1, [(2, 0), (1, 1)]),
-        (1, 1500): ("Late answer", 2, [(1, 2)]),
+        (1, 1500): ("> Good to hear.\n> Not said by anyone.\nLate answer", 2, [(1, 2)]),
         (1, 3): ("", None, []),
-        (2, 0): ("Another conversation", None, []),
-        (None, 1): ("", None, []),
+        (2, 0): ("> Well.\nAnother conversation", None, []),
+        (None, 1): ("> Well.", None, []),
     }
 
 
@@ -71,10 +71,26 @@ def test_quotes_with_other_line_breaks_lead_to_their_message(spark):
         ("Thanks", 0, [(1, 0)]),
         ("Sure", 2, [(2, 0), (1, 2)]),
         ("Indeed", 1, [(1, 1)]),
-        ("Oh", None, []),
+        ("> Nobody ever wrote this\n> in here.\nOh", None, []),
     ]
 
 
+def test_only_repeated_text_is_taken_out(spark):
+    # Made-up messages, one with program output and one with very many quoted lines.
+    many = [f"line number {i}" for i in range(20_000)]
+    talk = [
+        (0, "Try this:\n>>> print(1)\n1"),
+        (1, "\n".join(many)),
+        (2, "\n".join(f"> {x}\nanswer {i}" for i, x in enumerate(many))),
+        (3, ">\n> \n\n>> >"),
+    ]
+    rows = spark.createDataFrame([(7, t, "user", x) for t, x in talk], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.text, r.reply_to) for r in quotations.reply_ordered(rows).collect()}
+    answers = "\n".join(f"answer {i}" for i in range(len(many)))
+    assert found == {0: (talk[0][1], None), 1: (talk[1][1], None), 2: (answers, 1), 3: (talk[3][1], None)}
+    assert quotations.reply_ordered(rows.where("false")).count() == 0
+
+
 def test_any_url_is_archived(spark):
     # Made-up urls, most of them malformed.
     urls = ["http://[abc/x", "http://[::1", "//", ":", "", None, "http://a.b:port/é x?q#f", "http://\u2100.com/", "no url\r\nHost: x"]

@@ -25,27 +25,31 @@ def _normal(line: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(line), r"\s+", " "))
 
 
-def _marked(messages: DataFrame) -> DataFrame:
-    """Lines of each message, their levels, and at the first line of each passage its place."""
-    split = F.split(F.coalesce("text", F.lit("")), "\n")
-    levels = F.transform(split, lambda x: F.length(F.regexp_replace(F.regexp_extract(x, MARKS, 0), r"[^>]", "")))
-    rows = messages.where("conv_id is not null and turn is not null")
-    rows = rows.select("conv_id", "turn", split.alias("lines"), levels.alias("levels"))
-    starts = F.transform("levels", lambda x, i: F.when((i == 0) | (x != F.get("levels", i - 1)), i))
-    return rows.withColumn("starts", starts)
+def _passages(messages: DataFrame, *columns: str) -> DataFrame:
+    """The ``passages`` of each message: its runs of lines of one level, each with ``level`` and ``lines``."""
+    rows = messages.select("conv_id", "turn", *columns, F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    level = F.transform("lines", lambda x: F.length(F.regexp_replace(F.regexp_extract(x, MARKS, 0), r"[^>]", "")))
+    rows = rows.withColumn("levels", level)
+    begins = F.transform("levels", lambda x, i: F.when((i == 0) | (x != F.get("levels", i - 1)), i))
+    rows = rows.withColumn("begins", F.filter(begins, lambda i: i.isNotNull()))
 
+    def passage(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("begins", k + 1), F.size("lines"))
+        return F.struct(F.get("levels", start).alias("level"), F.slice("lines", start + 1, end - start).alias("lines"))
 
-def lines_of(messages: DataFrame) -> DataFrame:
-    """Each line that has words: conv_id, turn, passage, level (0 if not quoted) and hash.
+    return rows.select("conv_id", "turn", *columns, F.transform("begins", passage).alias("passages"))
 
-    A passage is a run of lines of one level; its number is the place of its first line.
-    """
-    rows = _marked(messages)
-    each = F.posexplode_outer(F.arrays_zip("lines", "levels", "starts")).alias("i", "x")
-    rows = rows.select("conv_id", "turn", "starts", each)
-    text = _normal(F.regexp_replace("x.lines", MARKS, ""))
-    passage = F.array_max(F.slice("starts", F.lit(1), F.col("i") + 1))
-    out = rows.select("conv_id", "turn", passage.alias("passage"), F.col("x.levels").alias("level"), text.alias("line"))
+
+def _each_passage(messages: DataFrame) -> DataFrame:
+    """conv_id, turn, passage (its place among the message's passages), level and lines without marks."""
+    rows = _passages(messages.where("conv_id is not null and turn is not null"))
+    rows = rows.select("conv_id", "turn", F.posexplode_outer("passages").alias("passage", "x"))
+    return rows.select(*PASSAGE[:3], "x.level", F.transform("x.lines", lambda x: F.regexp_replace(x, MARKS, "")).alias("lines"))
+
+
+def lines_of(messages: DataFrame) -> DataFrame:
+    """The hash of each line that has words, with its conv_id, turn, passage and level (0 if not quoted)."""
+    out = _each_passage(messages).select(*PASSAGE, F.explode_outer(F.transform("lines", _normal)).alias("line"))
     return out.where("line != ''").withColumn("hash", F.xxhash64("line")).drop("line")
 
 
@@ -54,16 +58,7 @@ def windows_of(messages: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A shorter quoted passage has one hash for all its words, so own text also has those of one and two words.
     """
-    begins = F.filter("starts", lambda i: i.isNotNull())
-    bare = F.transform("lines", lambda x: F.regexp_replace(x, MARKS, ""))
-    rows = _marked(messages).withColumns({"begins": begins, "bare": bare})
-
-    def passage(start: Column, k: Column) -> Column:
-        end = F.coalesce(F.get("begins", k + 1), F.size("bare"))
-        text = F.array_join(F.slice("bare", start + 1, end - start), " ")
-        return F.struct(start.alias("passage"), F.get("levels", start).alias("level"), text.alias("text"))
-
-    rows = rows.select("conv_id", "turn", F.explode_outer(F.transform("begins", passage)).alias("x")).select("conv_id", "turn", "x.*")
+    rows = _each_passage(messages).select(*PASSAGE, F.array_join("lines", " ").alias("text"))
     rows = rows.where("level = 0").unionByName(rows.where("level > 0").join(wanted, PASSAGE, "left_semi"))
     words = F.filter(F.split(_normal(F.col("text")), " "), lambda w: w != "")
     rows = rows.select(*PASSAGE, F.transform(words, lambda w: F.xxhash64(w)).alias("one"))
@@ -103,9 +98,9 @@ def _origins(pieces: DataFrame) -> DataFrame:
 
 
 def quoted_originals(messages: DataFrame) -> DataFrame:
-    """For each quoted passage whose text is known: conv_id, turn, passage, level, and the turn it comes from.
+    """For each quoted passage whose text is known: conv_id, turn, passage, level, and ``original``, the turn it comes from.
 
-    That is the message that has all its lines, or else the one with most of its word windows if at
+    ``whole`` tells whether every line or every word window of the passage stands in an earlier message. The original is the message that has all its lines, or else the one with most of its word windows if at
     least half of them are known, or else the one with most of its lines.
     """
     by_line = saved(_origins(saved(lines_of(messages), "message-lines")), "line-origins")
@@ -113,11 +108,15 @@ def quoted_originals(messages: DataFrame) -> DataFrame:
     talks = saved(unclear.select("conv_id").distinct(), "unclear-conversations")
     n = talks.count()
     if n == 0:
-        return by_line.select(*PASSAGE, "original")
+        return by_line.select(*PASSAGE, "original", F.lit(True).alias("whole"))
     talks = F.broadcast(talks) if n <= BROADCAST_ROWS else talks
     windows = saved(windows_of(messages.join(talks, "conv_id", "left_semi"), unclear), "message-windows")
-    by_window = _origins(windows).where("2 * known >= size").select(*PASSAGE, F.col("original").alias("by_window"))
-    both = by_line.join(by_window, PASSAGE, "left").select(*PASSAGE, F.coalesce("by_window", "original").alias("original"))
+    all_known = F.col("known") == F.col("size")
+    by_window = _origins(windows).where("2 * known >= size")
+    by_window = by_window.select(*PASSAGE, F.col("original").alias("by_window"), all_known.alias("all_windows"))
+    whole = all_known | F.coalesce("all_windows", F.lit(False))
+    both = by_line.join(by_window, PASSAGE, "left")
+    both = both.select(*PASSAGE, F.coalesce("by_window", "original").alias("original"), whole.alias("whole"))
     return both.where("original is not null")
 
 
@@ -125,7 +124,10 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     """Messages (conv_id, turn, role, text) without quotes, in reply order.
 
     ``reply_to`` is the turn that the last passage quoted once comes from, ``quoted`` lists all
-    linked passages with their levels. Within a conversation, messages follow the order of the
+    linked passages with their levels. Only passages that stand in an earlier message as a whole are taken out of
+    the text; other lines that begin with ``>``, such as program output or quotes of unknown origin, stay as they are.
+
+    Within a conversation, messages follow the order of the
     turn they reply to, or their own if to none, and then their own; so an original always
     precedes its replies. Missing texts are empty, repeated turns stay rows of their own, and messages
     without a conv_id or turn are linked with nothing. Other columns are not read.
@@ -133,9 +135,12 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     links = quoted_originals(messages).groupBy("conv_id", "turn").agg(
         F.max(F.when(F.col("level") == 1, F.struct("passage", "original")))["original"].alias("reply_to"),
         F.array_sort(F.collect_list(F.struct("passage", "level", "original"))).alias("quoted"),
+        F.collect_list(F.when(F.col("whole"), F.col("passage"))).alias("repeated"),
     )
-    own = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: ~x.rlike(MARKS))
-    text = F.btrim(F.array_join(own, "\n"), F.lit("\n"))
-    rows = messages.select("conv_id", "turn", "role", text.alias("text")).join(links, ["conv_id", "turn"], "left")
-    place = F.coalesce("reply_to", "turn")
-    return rows.withColumn("follows", place).orderBy("conv_id", "follows", "turn")
+    rows = messages.select("conv_id", "turn", "role", "text").join(links, ["conv_id", "turn"], "left")
+    rows = _passages(rows, "role", "reply_to", "quoted", "repeated")
+    repeated = F.coalesce("repeated", F.array().cast("array<int>"))
+    own = F.array_except(F.sequence(F.lit(0), F.size("passages") - 1), repeated)
+    text = F.array_join(F.transform(own, lambda i: F.array_join(F.get("passages", i)["lines"], "\n")), "\n")
+    rows = rows.select("conv_id", "turn", "role", F.btrim(text, F.lit("\n")).alias("text"), "reply_to", "quoted")
+    return rows.withColumn("follows", F.coalesce("reply_to", "turn")).orderBy("conv_id", "follows", "turn")
