@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from functools import lru_cache
@@ -12,6 +13,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 #: How the vocabulary splits a lower-cased text; white space is dropped.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The settings of a tokenizer file that mean this split, the same for every text in PLAIN.
+NORMAL_STEPS = ["NFC", "Replace", "Lowercase"]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Texts of these characters alone are split here; for others libraries may differ in case and composition.
 PLAIN = regex.compile(r"[\t-\r\x20-\x7e\xa0-\u012f\u2010-\u2027\u20ac]*+")
 
@@ -22,11 +26,25 @@ def tokenizer_file(folder: str | None = None) -> str:
         return f.read()
 
 
+def splits_into_words(tokenizer_json: str) -> bool:
+    """Whether a tokenizer lower-cases texts and splits them as PIECES does."""
+    settings = json.loads(tokenizer_json)
+    normal, split = ((settings.get(k) or {}) for k in ("normalizer", "pre_tokenizer"))
+    steps, splits = normal.get("normalizers", []), split.get("pretokenizers", [])
+    if [s["type"] for s in steps] != NORMAL_STEPS or [s["type"] for s in splits] != ["Split", "ByteLevel"]:
+        return False
+    blanks = (steps[1]["pattern"], steps[1]["content"]) == ({"Regex": r"\s+"}, " ")
+    words = (splits[0]["pattern"], splits[0]["behavior"], splits[0]["invert"]) == ({"Regex": SPLIT}, "Removed", True)
+    whole = not splits[1]["add_prefix_space"] and not splits[1]["use_regex"]
+    return blanks and words and whole and not settings.get("truncation") and not settings.get("padding")
+
+
 class WordEncoder:
     """Same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, as 32-bit little-endian bytes.
 
-    The tokenizer never merges across its split into words, so a word is encoded once and
-    remembered. The memory holds about ``max_words`` words and starts anew when it is full.
+    A tokenizer with the split above never merges across words, so a word is encoded once and
+    remembered. The memory holds about ``max_words`` words and starts anew when it is full. Any
+    other tokenizer encodes whole texts.
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = 250_000):
@@ -34,6 +52,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        self.by_word = splits_into_words(tokenizer_json)
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -42,7 +61,7 @@ class WordEncoder:
         self.byte_chars = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
     def encode(self, text: str) -> bytes:
-        if not PLAIN.fullmatch(text) or any(s in text for s in self.special):
+        if not self.by_word or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         known = self.words
         if len(known) > self.max_words:
