@@ -1,5 +1,6 @@
 """Operators on documents, against brute force on small rows made up for the tests."""
 
+import os
 import random
 import re
 import zlib
@@ -8,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from weir.llm import (
     compression_quality,
@@ -158,8 +160,9 @@ def test_weights_move_documents_only_between_changed_subtrees(spark):
     assert {r.b // 8 for r in both if r.a != r.b} == {0}
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(spark, docs, width, percent):
+@pytest.mark.parametrize("width, percent, part_rows", [(3, 85, 500), (5, 80, 4)])
+def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch, width, percent, part_rows):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", part_rows)
     # Made up: copies of one text with a few words changed, some of them linked only through others.
     base = sentence(9, 120).split()
     edits = []
@@ -185,6 +188,17 @@ def test_near_duplicates_match_all_pairs(spark, docs, width, percent):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == want
     kept = near_duplicates.without_copies(table, found)
     assert kept.count() == len({g for g, s in zip(group, sets, strict=True) if s}) + 3
+    clashing = table.withColumns({"id": F.lit(1), "row": F.lit("x"), "near_row": F.lit("y")})
+    assert near_duplicates.without_copies(clashing, found).where("near_row = 'y' and row = 'x' and id = 1").count() == kept.count()
+
+
+def test_any_tokenizer_gives_its_own_ids():
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+            encoder = WordEncoder(f.read())
+        for _, text in TEXTS:
+            ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert encoder.encode(text or "") == array("I", ids).tobytes()
 
 
 def test_questions_are_found_with_other_values(spark):

@@ -34,6 +34,8 @@ MARGIN = 0.26
 DRAWS = 3
 PARITY_BITS = 1024
 SMALL_TABLE_ROWS = 500_000
+#: A band or node with more rows than this is worked on in several tasks.
+PART_ROWS = 500
 
 SIGNATURES = "doc_id long, text_key long, n_shingles long, node binary, bands array<long>, sketch array<long>"
 
@@ -88,6 +90,33 @@ def least_difference(a: str, b: str) -> Column:
     return reduce(add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_BITS // 64)])
 
 
+def _parts(rows: str) -> Column:
+    """Into how many parts so many rows of one key are cut."""
+    return F.ceil(F.col(rows) / PART_ROWS).cast("int")
+
+
+def _for_each_part(facts: DataFrame, rows: str = "count") -> DataFrame:
+    """A copy of each row for every part of its key, which has ``rows`` rows."""
+    return facts.withColumn("part", F.explode(F.sequence(F.lit(0), _parts(rows) - 1)))
+
+
+def _in_parts(table: DataFrame, key: str, sizes: DataFrame, spread_by: str) -> DataFrame:
+    """``table`` with the part of each row. Only keys of ``sizes`` (key, count) with many rows have several."""
+    busy = sizes.where(F.col("count") > PART_ROWS).select(key, _parts("count").alias("parts"))
+    if busy.count() <= SMALL_TABLE_ROWS:
+        busy = F.broadcast(busy)
+    part = F.pmod(F.xxhash64(spread_by), F.coalesce("parts", F.lit(1))).cast("int")
+    return table.join(busy, key, "left").withColumn("part", part).drop("parts")
+
+
+def _with_set(pairs: DataFrame, sets: DataFrame, own: str, other: str) -> DataFrame:
+    """Adds the full set of one node of each pair. A node of very many pairs is copied, so that tasks share its pairs."""
+    sizes = saved(pairs.groupBy(own).count(), "pairs-of-nodes")
+    hashes = sets.select(F.col("node").alias(own), F.col("hashes").alias(f"{own}_hashes"))
+    copies = _for_each_part(hashes.join(sizes, own)).drop("count")
+    return _in_parts(pairs, own, sizes, other).join(copies, [own, "part"]).drop("part")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
 
@@ -95,8 +124,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def shared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int64")
 
-    own = [sets.select(F.col("node").alias(c), F.col("hashes").alias(f"{c}_hashes")) for c in ("a", "b")]
-    rows = pairs.join(own[0], "a").join(own[1], "b")
+    pairs = saved(pairs, "likely-pairs")
+    rows = _with_set(_with_set(pairs, sets, "a", "b"), sets, "b", "a")
     rows = rows.select("a", "b", F.size("a_hashes").alias("na"), F.size("b_hashes").alias("nb"), shared("a_hashes", "b_hashes").alias("both"))
     return rows.where(100 * F.col("both") >= percent * (F.col("na") + F.col("nb") - F.col("both"))).select("a", "b")
 
@@ -153,15 +182,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "node", "doc_id", "text_key", F.col("n_shingles").alias("size"), "sketch", F.explode("bands").alias("band")
     )
     member = saved(member, "bands")
-    shared = member.groupBy("band").count().where("count > 1")
-    crowd = saved(member.join(shared, "band"), "shared-bands")
+    shared = saved(member.groupBy("band").count().where("count > 1"), "band-sizes")
+    crowd = _in_parts(member, "band", shared, "node").join(_for_each_part(shared), ["band", "part"])
+    crowd = saved(crowd, "shared-bands")
     sets = full_sets(docs, crowd.dropDuplicates(["node"]), width)
     roots = _linked(saved(crowd.join(sets.select("node", "parity"), "node"), "candidates"), sets, percent)
 
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     least = rows.where("node is not null").groupBy("node").agg(F.min(order).alias("least"))
-    joined = least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = joined.join(joined.groupBy("root").agg(F.min("least").alias("leader")), "root").select("node", "leader")
+    joined = saved(least.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-nodes")
+    heads = saved(joined.groupBy("root").agg(F.min("least").alias("leader")), "leaders")
+    leaders = joined.join(heads, "root").select("node", "leader")
     out = rows.select("doc_id", "text_key", "n_shingles", "node").join(leaders, "node", "left")
     alone = F.col("node").isNull()
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("leader.doc_id"))
@@ -179,10 +210,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group, and every row that is in none."""
     row = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-    chosen = groups.where("first").select(row.alias("near_row"), F.col("text_key").alias("near_text")).distinct()
-    keyed = docs.withColumns({"near_row": row, "near_text": F.xxhash64("text")})
-    kept = keyed.join(chosen, ["near_row", "near_text"], "left_semi")
-    return kept.dropDuplicates(["near_row", "near_text"]).select(*docs.columns)
+    keys = [row.alias("id"), F.xxhash64("text").alias("text")]
+    chosen = groups.where("first").select(row.alias("id"), F.col("text_key").alias("text")).distinct()
+    # The caller's columns stay together in one, so that none can clash with the keys.
+    kept = docs.select(*keys, F.struct(*docs.columns).alias("row")).join(chosen, ["id", "text"], "left_semi")
+    return kept.dropDuplicates(["id", "text"]).select("row.*")
 
 
 def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,15 +225,17 @@ def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for draw in range(DRAWS + 1):
         if draw < DRAWS:
             order = F.xxhash64(F.lit(draw), "band", "node")
-            chosen = left.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", *facts)).alias("x"))
-            some = chosen.select("band", "x.*")
+            chosen = left.groupBy("band", "count").agg(F.min(F.struct(order.alias("order"), "node", *facts)).alias("x"))
+            some = chosen.select("band", "count", "x.*")
         else:
             # Exact for what random draws left: all nodes outside the largest component of their band.
             left = without_loners(left, sets, percent)
-            sizes = left.groupBy("band", "root").agg(F.count("*").alias("n"))
-            main = sizes.groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"))
-            some = left.join(main, "band").where("root != main.root")
-        pairs = left.select("band", *side["a"]).join(some.select("band", *side["b"]), "band")
+            sizes = left.groupBy("band", "count", "root").agg(F.count("*").alias("n"))
+            main = sizes.groupBy("band", "count").agg(F.max(F.struct("n", "root")).alias("main"))
+            main = _for_each_part(main).drop("count")
+            some = left.join(main, ["band", "part"]).where("root != main.root").drop("part")
+        some = _for_each_part(some).select("band", "part", *side["b"])
+        pairs = left.select("band", "part", *side["a"]).join(some, ["band", "part"])
         pairs = pairs.where((F.col("a_root") != F.col("b_root")) & likely(percent))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = saved(confirmed(pairs, sets, percent), "confirmed-links")
@@ -210,8 +244,9 @@ def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             roots = connected_components(links)
         rooted = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         # In a band of two nodes the first draw has compared all there is.
-        open_bands = rooted.where("count > 2").groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-        left = saved(rooted.join(open_bands.where("x != y").select("band"), "band"), "open-bands")
+        open_bands = rooted.where("count > 2").groupBy("band", "count").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+        open_bands = _for_each_part(open_bands.where("x != y")).select("band", "part")
+        left = saved(rooted.join(open_bands, ["band", "part"]), "open-bands")
         if left.isEmpty():
             break
     return roots
