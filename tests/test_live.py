@@ -41,6 +41,7 @@ CUTS = ["2024-03-10 02:00:00", "2024-03-10 02:00:07", "2024-03-10 11:30:00", "20
     ("sessions", "sensor_readings", live.live_sessions, live.SENSOR_SESSION_STREAM_SQL),
     ("count", "sensor_readings", live.live_count_windows, live.SENSOR_COUNT_WINDOW_STREAM_SQL),
     ("bests", "sensor_readings", live.live_bests, live.SENSOR_RUNNING_BEST_STREAM_SQL),
+    ("changes", "sensor_readings", live.live_changes, live.SENSOR_CHANGE_REPORTS_SQL),
     ("ingest", "sensor_lines", live.live_ingest, live.INGEST_LINES_SQL),
     ("late", "sensor_lines", lambda s, d: live.late_rows(live.live_lateness(s, d)), live.SENSOR_LATE_LINES_SQL),
     ("firings", "sensor_lines", lambda s, d: live.window_results(live.live_lateness(s, d)), live.SENSOR_LATE_WINDOW_FROM_LINES_SQL),

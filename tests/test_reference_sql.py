@@ -13,7 +13,7 @@ import pytest
 from tests.oracle import assert_same, duck
 
 MODULES = ["weir.plans.readings", "weir.plans.lines", "weir.plans.marks", "weir.plans.text", "weir.plans.streams",
-           "weir.plans.user", "weir.plans.live", "weir.plans.levels"]
+           "weir.plans.user", "weir.plans.live", "weir.plans.levels", "weir.plans.series"]
 
 
 def _cases():

@@ -17,7 +17,7 @@ from weir.session import new_run_dir
 from weir.sources.tables import read_table_stream
 from weir.streaming.carried import Batch, CarriedTables, carry
 from weir.streaming.joins import interval_join_stream, window_join_stream
-from weir.streaming.live_windows import best_row_step, last_rows_step, lateness_step, session_step, unfired
+from weir.streaming.live_windows import best_row_step, change_step, last_rows_step, lateness_step, session_step, unfired
 from weir.streaming.runner import stream_to_parquet
 
 SIZE, DELAY, LATENESS = 10, 3, 2
@@ -180,6 +180,40 @@ FROM b LEFT JOIN k ON b.sensor_id = k.sensor_id AND b.best_vc = k.vc LEFT JOIN r
 """
 
 
+def live_changes(stream: DataFrame, folder: str, threshold: int = 10) -> DataFrame:
+    """Readings whose level is ``threshold`` or more away from their sensor's last one passed on."""
+    rows = stream.where("sensor_id is not null and vc is not null")
+    rows = rows.select(F.col("sensor_id").alias("key"), "arrival", F.col("reading_id").alias("id"), "ts", F.col("vc").alias("value"))
+    found = carry(rows, folder, change_step(threshold)).read("changes").where("not is_state")
+    return found.select(
+        F.col("id").alias("reading_id"),
+        F.col("key").alias("sensor_id"),
+        "ts",
+        F.col("value").alias("vc"),
+        F.col("previous").alias("previous_vc"),
+        "held_back",
+    )
+
+
+def sensor_change_reports(spark: SparkSession, base: str) -> DataFrame:
+    """The live stream thinned out to readings with a level that changed by 10 or more."""
+    return live_changes(read_table_stream(spark, base, "sensor_readings"), new_run_dir(spark, "live-changes"))
+
+
+SENSOR_CHANGE_REPORTS_SQL = """
+WITH RECURSIVE r AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY arrival, reading_id) AS n
+    FROM sensor_readings WHERE sensor_id IS NOT NULL AND vc IS NOT NULL),
+p AS (
+    SELECT reading_id, sensor_id, ts, vc, CAST(NULL AS INTEGER) AS previous_vc, CAST(0 AS BIGINT) AS held_back, n FROM r WHERE n = 1
+    UNION ALL
+    SELECT arg_min(r.reading_id, r.n), p.sensor_id, arg_min(r.ts, r.n), arg_min(r.vc, r.n), p.vc, min(r.n) - p.n - 1, min(r.n)
+    FROM p JOIN r ON r.sensor_id = p.sensor_id AND r.n > p.n AND abs(CAST(r.vc AS BIGINT) - p.vc) >= 10
+    GROUP BY p.sensor_id, p.vc, p.n)
+SELECT reading_id, sensor_id, ts, vc, previous_vc, held_back FROM p
+"""
+
+
 def live_ingest(stream: DataFrame, folder: str) -> DataFrame:
     """Loads lines into two tables, typed readings and a quarantine with reasons; returns both, told apart by ``output``."""
 

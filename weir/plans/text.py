@@ -104,6 +104,44 @@ def word_count_stream(spark: SparkSession, base: str, folder: str | None = None)
 WORD_COUNT_STREAM_SQL = WORD_COUNT_BATCH_SQL
 
 
+def search_index(lines: DataFrame) -> DataFrame:
+    """For every word and file that holds it: occurrences, lines with it, the first of them, and how strongly it marks the file."""
+    words = F.array_sort(F.filter(split_words(F.col("line")), lambda w: w != ""))
+    rows = lines.select("file", "line_no", words.alias("words"))
+    # Equal words of a line stand side by side, so the first of each counts the line.
+    marked = F.transform("words", lambda w, i: F.struct(w.alias("word"), ((i == 0) | (w != F.get("words", i - 1))).alias("first")))
+    rows = rows.select("file", "line_no", F.inline(marked))
+    found = rows.groupBy("word", "file").agg(
+        F.count("*").alias("cnt"), F.count_if("first").alias("lines"), F.min("line_no").alias("first_line")
+    )
+    files = lines.select("file").distinct().count()
+    spread = found.groupBy("word").agg(F.count("*").alias("holders"))
+    weight = F.col("cnt") * F.log(F.lit(float(files)) / F.col("holders"))
+    return found.join(spread, "word").select("word", "file", "cnt", "lines", "first_line", weight.alias("weight"))
+
+
+def write_search_index(lines: DataFrame, folder: str) -> None:
+    """Writes :func:`search_index` sorted by word, so that a search for one word reads only the files and row groups around it."""
+    search_index(lines).repartitionByRange("word", "file").sortWithinPartitions("word", "file").write.parquet(folder)
+
+
+def text_search_index(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The search index over all text files, read back from its table."""
+    folder = f"{folder or new_run_dir(spark, 'search-index')}/words"
+    write_search_index(text_lines(spark, base), folder)
+    return spark.read.parquet(folder)
+
+
+#: The same index; natural logarithms may differ in their last digit.
+SEARCH_INDEX_STATEMENT = f"""
+WITH t AS (SELECT file, line_no, line_id, unnest({_WORDS}) AS word FROM text_lines),
+i AS (SELECT word, file, count(*) AS cnt, count(DISTINCT line_id) AS lines, min(line_no) AS first_line FROM t WHERE word != '' GROUP BY ALL)
+SELECT word, file, cnt, lines, first_line,
+       cnt * ln(CAST((SELECT count(DISTINCT file) FROM text_lines) AS DOUBLE) / count(*) OVER (PARTITION BY word)) AS weight
+FROM i
+"""
+
+
 def read_text_folder_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Read a folder of text files as a bounded stream (every file once, then stop; no
     watermark) and return the lines received: ``file``, ``line_no``, ``line``."""

@@ -6,6 +6,9 @@ before, and writes what closed or changed and what stays open.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from weir.operators import lateness as late
 from weir.operators.scan import segmented_scan, with_blocks
 from weir.operators.windows import sessions
+from weir.session import ship_package
 from weir.streaming.carried import Batch
 
 
@@ -196,3 +200,52 @@ def _so_far(rows: DataFrame, state: DataFrame | None) -> DataFrame:
     both = _with(own, None if state is None else state.drop("first_ts"))
     both = both.groupBy("key").agg(F.max("best").alias("best"), F.min("first").alias("first"), F.sum("total").alias("total"))
     return both.withColumn("first_ts", F.col("first.ts"))
+
+
+def change_step(threshold: int) -> Callable[[DataFrame, Batch], None]:
+    """Passes on rows (key, arrival, id, ts, value) whose value is ``threshold`` or more away from the last one passed on.
+
+    Writes ``changes``: rows passed on, with the value ``previous`` passed on and the number of rows held back in between, and
+    for each key one row with ``is_state``, its last value passed on and the rows held back since. What a row is compared with
+    depends on all rows before it, so a key's rows of a batch go through one task, in order and a few at a time.
+    """
+    columns = "key string, id long, ts long, value int, previous int, held_back long, is_state boolean"
+    names = ["key", "id", "ts", "value", "held_back", "is_state"]
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
+        schema = pa.schema(list(zip(["key", "id", "ts", "value", "previous", "held_back", "is_state"], types, strict=True)))
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], schema=schema)
+
+        key, last, held = None, None, 0
+        for batch in batches:
+            out = []
+            for k, number, ts, value, before, is_state in zip(*(batch[c].to_pylist() for c in names), strict=True):
+                if k != key:
+                    if key is not None:
+                        out.append((key, None, None, last, None, held, True))
+                    key, last, held = k, None, 0
+                if is_state:
+                    last, held = value, before
+                elif last is None or abs(value - last) >= threshold:
+                    out.append((k, number, ts, value, last, held, False))
+                    last, held = value, 0
+                else:
+                    held += 1
+            if out:
+                yield table(out)
+        if key is not None:
+            yield table([(key, None, None, last, None, held, True)])
+
+    def step(rows: DataFrame, batch: Batch) -> None:
+        ship_package(rows.sparkSession)
+        rows = rows.withColumns({"held_back": F.lit(0).cast("long"), "is_state": F.lit(False)})
+        before = batch.before("changes")
+        if before is not None:
+            rows = rows.unionByName(before.where("is_state").drop("previous"), allowMissingColumns=True)
+        ordered = rows.repartition("key").sortWithinPartitions("key", F.desc("is_state"), "arrival", "id")
+        batch.write("changes", ordered.select(*names).mapInArrow(follow, columns))
+
+    return step
