@@ -1,16 +1,19 @@
-"""Level series, alarm timelines and outliers over blocks, and the search index."""
+"""Level series, alarm timelines and outliers over blocks, the search index, and words of a generated stream."""
 
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.oracle import assert_same, duck
 from weir.operators.scan import with_blocks
-from weir.plans import series, text
+from weir.plans import series, streams, text
+from weir.sources.tables import read_table
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -47,3 +50,27 @@ def test_search_index(spark, data_dir):
     word = next(iter(want))[0]
     plan = spark.read.parquet(f"{folder}/words").where(f"word = '{word}'")._jdf.queryExecution().toString()
     assert f"EqualTo(word,{word})" in plan
+
+
+def test_generated_words_go_on_after_a_crash(spark, data_dir, monkeypatch):
+    folder, real, calls = tempfile.mkdtemp(prefix="weir-words-"), streams.write_size_capped, []
+
+    def crashes(rows, *args, **names):
+        written = real(rows, *args, **names)
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("made up for the test: a batch is written but not committed")
+        return written
+
+    monkeypatch.setattr(streams, "write_size_capped", crashes)
+    with pytest.raises(StreamingQueryException):
+        streams.count_generated_words(spark, 6000, folder, 500, 1)
+    found = streams.count_generated_words(spark, 6000, folder, 500, 1).collect()
+    assert len(found) == len({r.word for r in found}) == 6000 and {r.cnt for r in found} == {1}
+    form = re.compile("Number-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+    assert all(form.fullmatch(r.word) for r in found)
+
+
+def test_generated_words_for_a_table(spark, data_dir):
+    base = f"{data_dir}/odd"
+    assert streams.word_count_generator_stream(spark, base).count() == read_table(spark, base, "text_lines").count()

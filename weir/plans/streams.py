@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weir.functions.text import pair_text, split_words
 from weir.session import new_run_dir
 from weir.sinks.files import (
     read_hourly_buckets,
@@ -19,7 +20,8 @@ from weir.sinks.files import (
     write_size_capped,
     write_text_parts,
 )
-from weir.sources.tables import read_table_stream
+from weir.sources.socket import generated_numbers
+from weir.sources.tables import read_table, read_table_stream
 from weir.streaming.runner import run_with_restart, stream_to_parquet
 from weir.streaming.totals import latest_totals, start_keyed_totals
 
@@ -145,6 +147,45 @@ def sensor_rolling_files(spark: SparkSession, base: str, folder: str | None = No
 SENSOR_ROLLING_FILES_SQL = SENSOR_LINES_EXACTLY_ONCE_FILES_SQL
 
 
+def count_generated_words(spark: SparkSession, count: int, folder: str, rows_per_second: int = 500,
+                          interval_seconds: int = ROLL_SECONDS) -> DataFrame:
+    """Counts the words of ``count`` random lines that come at a fixed rate; the counts read back from ``sink-*.log`` files.
+
+    Files close after ``interval_seconds`` or 1 MiB. The lines depend on ``folder`` and their number alone, so a run that is
+    started again with the same folder, count and rate goes on where it stopped, and loses and repeats nothing.
+    """
+    lines = generated_numbers(spark, rows_per_second, count=count, seed=folder)
+    counts = lines.select(F.explode(split_words(F.col("value"))).alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        rows = batch.select(pair_text(F.col("word"), F.col("cnt")).alias("line"))
+        if not write_size_capped(rows, "line", f"{folder}/out", number, ROLL_BYTES, prefix="sink", suffix=".log"):
+            # The files of a replayed batch are there, but its totals have yet to reach the state.
+            batch.write.format("noop").mode("overwrite").save()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
+    query = writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+    try:
+        # The source's offset is the number of seconds whose lines have been counted.
+        seconds = 0
+        while seconds * rows_per_second < count and not query.awaitTermination(0.2):
+            done = query.lastProgress
+            seconds = int(done["sources"][0]["endOffset"] or 0) if done else 0
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    pair = F.regexp_extract("line", r"^\((.*),", 1), F.regexp_extract("line", r",(\d+)\)$", 1).cast("long")
+    found = read_lines(spark, f"{folder}/out").select(pair[0].alias("word"), pair[1].alias("cnt"))
+    return found.groupBy("word").agg(F.max("cnt").alias("cnt"))
+
+
+def word_count_generator_stream(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Word counts of a generated stream with a line for each row of the text table, at 10,000 lines a second."""
+    count = read_table(spark, base, "text_lines").count()
+    return count_generated_words(spark, count, folder or new_run_dir(spark, "generated-words"), rows_per_second=10_000)
+
+
 def socket_line_source(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Lines of a live feed as a stream, received until the feed ends.
 
