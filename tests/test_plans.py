@@ -13,7 +13,8 @@ USER_CODE = {"sensor_console_print"}
 BATCH_MODULES = [readings, lines, marks, text, levels]
 SKIP = {"word_count_to_files", "word_count_stream", "readings", "keyed_readings", "lines", "parsed_lines", "text_lines",
         "tokens", "word_counts", "ingest_lines", "ingest_lines_stream", "read_text_folder_stream",
-        "marks_interval_join_late_outputs", "word_count_files", "registered", "load_hours", "corrections"}
+        "marks_interval_join_late_outputs", "word_count_files", "registered", "load_hours", "corrections",
+        "search_index", "write_search_index"}
 
 
 def _plan(df) -> str:
