@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from weir.llm import fingerprints, prefix_trie, spelling
 
@@ -59,6 +60,12 @@ def test_fingerprint_groups(spark):
     assert fingerprints.fingerprint_groups(docs.where("false")).count() == 0
 
 
+def test_neighbouring_segments_are_not_sent_whole_to_every_task(spark, tmp_path):
+    spark.range(40).select(F.col("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    plan = fingerprints.near_fingerprints(spark.read.parquet(f"{tmp_path}/prints"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [segment" in plan
+
+
 @pytest.mark.parametrize("crowd", [1, 1000])
 def test_links_of_near_fingerprints(spark, monkeypatch, crowd):
     """Comparing pairs and linking through common neighbours give the same groups."""

@@ -94,7 +94,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
 
     known = table.join(crowded, "segment", "left_anti").withColumnRenamed("fingerprint", "b")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = asked.join(known, "segment").where((F.col("a") != F.col("b")) & (distance <= RADIUS))
+    # Both tables are far larger than the one they are made from, so neither may be sent whole to every task.
+    pairs = asked.join(known.hint("merge"), "segment").where((F.col("a") != F.col("b")) & (distance <= RADIUS))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     if crowded.isEmpty():
         return pairs.distinct()
