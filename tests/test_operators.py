@@ -285,3 +285,35 @@ def test_windows_take_the_smallest_and_largest_times(spark):
     rows = spark.createDataFrame([(t, i) for i, t in enumerate(ends)], "ts bigint, i int").selectExpr("*", "timestamp_seconds(i) as arrival")
     found = late.classify(late.collapse_copies(rows, rows.columns), "ts", "arrival", [F.col("i")], 10, 3, 2)
     assert {r.ts: r["class"] for r in found.collect()} == {ends[0]: "on_time", ends[1]: "on_time", 15: "too_late"}
+
+
+def test_accumulators_hold_few_keys_at_once(spark, monkeypatch):
+    from weir.functions import udf
+
+    class Total(udf.Accumulator):
+        def create(self):
+            return 0
+
+        def add(self, acc, rows):
+            return acc + int(rows["v"].sum())
+
+        def merge(self, a, b):
+            return a + b
+
+        def result(self, acc):
+            return acc
+
+        def merge_groups(self, grouped):
+            assert grouped.ngroups <= 21
+            return super().merge_groups(grouped)
+
+    monkeypatch.setattr(udf, "KEYS_AT_ONCE", 7)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 20)
+    try:
+        df = spark.range(3000).select(F.when(F.col("id") % 300 > 0, F.col("id") % 300).alias("k"), F.col("id").alias("v"))
+        got = udf.aggregate_with(df, ["k"], Total(), T.LongType()).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r["k"] or 0, r["result"]) for r in got) == [(k, 13500 + 10 * k) for k in range(300)]

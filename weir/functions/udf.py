@@ -93,6 +93,10 @@ def rich_map(
 
 # ------------------------------------------------------------------ accumulators
 
+#: Keys whose accumulators a task holds before it passes them on.
+KEYS_AT_ONCE = 100_000
+
+
 class Accumulator:
     """A user aggregate: ``create`` an empty accumulator, ``add`` a batch of a key's rows,
     ``merge`` two accumulators, and read the ``result``.  ``merge`` must be associative.
@@ -142,9 +146,10 @@ def aggregate_with(
     """One row per key with the user accumulator's result.
 
     Phase 1 folds each input partition's rows per key into a partial accumulator
-    (``mapInPandas``); phase 2 shuffles only those partials by key and merges them,
-    many keys per Arrow batch.  A hot key therefore costs one partial per input
-    partition in the merge, never all its rows in one task.
+    (``mapInPandas``), and passes them on whenever it holds ``KEYS_AT_ONCE`` of them; phase 2
+    shuffles only those partials, sorted by key, and merges them batch by batch.  A hot key
+    therefore costs a few partials per input partition in the merge, never all its rows in
+    one task, and neither phase holds all keys of a partition.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
@@ -154,6 +159,9 @@ def aggregate_with(
     )
     partial_schema = T.StructType([*key_fields, state_field])
 
+    def _table(accs: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame([(*k, a if plain else pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "__acc"])
+
     def _partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for batch in batches:
@@ -163,27 +171,37 @@ def aggregate_with(
                 k = k if isinstance(k, tuple) else (k,)
                 k = tuple(None if _is_missing(x) else x for x in k)
                 accs[k] = acc.merge(accs[k], a) if k in accs else a
+            if len(accs) >= KEYS_AT_ONCE:
+                yield _table(accs)
+                accs = {}
         if accs:
-            yield pd.DataFrame(
-                [(*k, a if plain else pickle.dumps(a)) for k, a in accs.items()], columns=[*keys, "__acc"]
-            )
+            yield _table(accs)
 
     out_schema = T.StructType([*key_fields, T.StructField(out, result_type)])
 
+    def _results(merged: pd.Series) -> pd.DataFrame:
+        return acc.results(merged).rename(out).reset_index()[[*keys, out]]
+
     def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        partials = pd.concat(parts, ignore_index=True)
-        if not plain:
-            partials["__acc"] = partials["__acc"].map(pickle.loads)
-        merged = acc.merge_groups(partials.groupby(keys, dropna=False, sort=False)["__acc"])
-        result = acc.results(merged).rename(out).reset_index()
-        yield result[[*keys, out]]
+        last = None
+        for partials in batches:
+            if not len(partials):
+                continue
+            if not plain:
+                partials["__acc"] = partials["__acc"].map(pickle.loads)
+            if last is not None:
+                partials = pd.concat([last.reset_index(name="__acc"), partials], ignore_index=True)
+            merged = acc.merge_groups(partials.groupby(keys, dropna=False, sort=False)["__acc"])
+            # The next batch may go on with the last key.
+            done, last = merged.iloc[:-1], merged.iloc[-1:]
+            if len(done):
+                yield _results(done)
+        if last is not None:
+            yield _results(last)
 
     ship_package(df.sparkSession)
     partials = df.mapInPandas(_partials, partial_schema)
-    return partials.repartition(*keys).mapInPandas(_merge, out_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(_merge, out_schema)
 
 
 def grouped_map(
