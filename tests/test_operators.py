@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -287,6 +288,19 @@ def test_windows_take_the_smallest_and_largest_times(spark):
     assert {r.ts: r["class"] for r in found.collect()} == {ends[0]: "on_time", ends[1]: "on_time", 15: "too_late"}
 
 
+@pytest.mark.parametrize("hot", [0, 900])
+def test_tasks_of_a_scan_get_few_rows_however_many_there_are(spark, monkeypatch, hot):
+    from weir.operators import scan
+
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 50)
+    df = spark.range(2000).select(F.when(F.col("id") < hot, -1).otherwise(F.col("id") % 100).alias("k"), F.col("id").alias("t"))
+    rows, blocks = scan.with_blocks(df, ["k"], F.col("t"), rows_per_block=50)
+    assert bool(blocks) == bool(hot)
+    assert rows.rdd.getNumPartitions() == 40
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) < 400
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_accumulators_hold_few_keys_at_once(spark, monkeypatch):
     from weir.functions import udf
 

@@ -110,8 +110,17 @@ def seconds_block(ts_seconds: Column, width_seconds: int) -> Column:
     return F.floor(ts_seconds / F.lit(width_seconds)).cast("bigint")
 
 
-# Rows one task should sort for a block; keys with more rows are cut into time blocks.
-ROWS_PER_BLOCK = 1_000_000
+# Rows one task should sort; keys with more rows are cut into time blocks.
+ROWS_PER_BLOCK = 250_000
+
+
+def in_small_tasks(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """``df``, which has ``rows`` rows, shuffled by ``columns`` so that a task gets about ``ROWS_PER_BLOCK`` of them.
+
+    Left as it is if all rows are few enough for one task. The number of tasks grows with the rows, so the
+    memory of a task doesn't.
+    """
+    return df.repartition(-(-rows // ROWS_PER_BLOCK), *columns) if rows > ROWS_PER_BLOCK else df
 
 
 def _width_us(n: Column, quarters: Column, rows_per_block: int) -> Column:
@@ -156,7 +165,8 @@ def with_blocks(
     * Without keys (one global order) the block width is ``width_us`` or, when not
       given, :func:`block_width_us` of ``df``.
     * With keys, every key with more than ``rows_per_block`` rows gets a block width of its own
-      from a table that is joined, not collected; every other key is one block.
+      from a table that is broadcast (it has less than one row for ``rows_per_block`` rows of input);
+      every other key is one block.
     """
     t = "__blk_t"
     x = df.withColumn(t, time_us)
@@ -165,13 +175,21 @@ def with_blocks(
         return x.withColumn(out, F.floor(F.col(t) / F.lit(width)).cast("bigint")).drop(t), [(out, F.col(out))]
 
     counts = x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _quarters(t).alias("q"))
-    large = counts.where(F.col("n") > rows_per_block)
-    if large.isEmpty():
-        return df, []
-    widths = large.select(*keys, _width_us(F.col("n"), F.col("q"), rows_per_block).alias("__blk_w"))
-    x = x.join(widths, on=list(keys), how="left")
+    rows, most = _sizes(counts)
+    if most <= rows_per_block:
+        return in_small_tasks(df, rows, *keys), []
+    widths = counts.where(F.col("n") > rows_per_block).select(*keys, _width_us(F.col("n"), F.col("q"), rows_per_block).alias("__blk_w"))
+    # A shuffle by key would put all rows of a large key into one task.
+    x = x.join(F.broadcast(widths), on=list(keys), how="left")
     block = F.when(F.col("__blk_w").isNull(), F.lit(0)).otherwise(F.floor(F.col(t) / F.col("__blk_w")))
-    return x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w"), [(out, F.col(out))]
+    x = x.withColumn(out, block.cast("bigint")).drop(t, "__blk_w")
+    return in_small_tasks(x, rows, *keys, out), [(out, F.col(out))]
+
+
+def _sizes(counts: DataFrame) -> tuple[int, int]:
+    """Rows of all keys and of the largest one, from a table with the rows ``n`` of each."""
+    found = counts.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
+    return found["rows"] or 0, found["most"] or 0
 
 
 def with_key_blocks(
@@ -187,12 +205,14 @@ def with_key_blocks(
     block table.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    large = counts.where(F.col("n") > rows_per_block)
-    if large.isEmpty():
-        return df, []
-    x = df.join(large.select(*keys, F.lit(True).alias("__hot")), on=list(keys), how="left")
+    rows, most = _sizes(counts)
+    if most <= rows_per_block:
+        return in_small_tasks(df, rows, *keys), []
+    large = counts.where(F.col("n") > rows_per_block).select(*keys, F.lit(True).alias("__hot"))
+    x = df.join(F.broadcast(large), on=list(keys), how="left")
     for name, expr in blocks:
         # A constant (not null, which would not join) for keys that are not split.
         const = F.lit(0).cast(df.select(expr.alias(name)).schema[name].dataType)
         x = x.withColumn(name, F.when(F.col("__hot"), expr).otherwise(const))
-    return x.drop("__hot"), [(name, F.col(name)) for name, _ in blocks]
+    names = [name for name, _ in blocks]
+    return in_small_tasks(x.drop("__hot"), rows, *keys, *names), [(name, F.col(name)) for name in names]
