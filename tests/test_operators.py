@@ -301,6 +301,15 @@ def test_tasks_of_a_scan_get_few_rows_however_many_there_are(spark, monkeypatch,
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", ["allowed_lateness_revisions", "sensor_running_max"])
+def test_jobs_use_more_tasks_for_more_rows(spark, data_dir, monkeypatch, job):
+    from weir.operators import scan
+    from weir.plans import readings
+
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 300)
+    assert getattr(readings, job)(spark, f"{data_dir}/sf0.001").rdd.getNumPartitions() > 8
+
+
 def test_accumulators_hold_few_keys_at_once(spark, monkeypatch):
     from weir.functions import udf
 

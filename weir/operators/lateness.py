@@ -26,7 +26,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from weir.functions.text import MAX_EPOCH_SECONDS
-from weir.operators.scan import ROWS_PER_BLOCK, block_width_us, segmented_scan, with_blocks
+from weir.operators.scan import ROWS_PER_BLOCK, block_width_us, in_small_tasks, segmented_scan, with_blocks
 from weir.operators.windows import tumbling_seconds
 
 ON_TIME, REVISION, TOO_LATE = "on_time", "revision", "too_late"
@@ -109,6 +109,7 @@ def firings(
     order: Sequence[Column],
     value: str | None = None,
     ids: str | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """Window results with allowed lateness: one row per firing.
 
@@ -116,7 +117,8 @@ def firings(
     ``revision`` row, in ``order`` and each copy separately, makes the next firing, which
     holds all on-time and revision rows of the window up to and including it.  Returns
     ``keys``, ``start_s``, ``end_s``, ``revision``, ``row_count`` and, when asked,
-    ``vc_sum`` (sum of ``value``) and ``ids`` (ascending, copies repeated).
+    ``vc_sum`` (sum of ``value``) and ``ids`` (ascending, copies repeated).  ``rows``, the number
+    of rows if known, sets into how many tasks they are dealt.
 
     One shuffle by window: an unordered window over the group gives the on-time totals
     once per group, an ordered running frame gives each revision's running totals, and
@@ -129,6 +131,7 @@ def firings(
     # Revision copies are separate firings; on-time copies only add weight.
     x = x.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.when(is_rev, F.col("copies")).otherwise(F.lit(1)).cast("int"))))
     x = x.withColumn("__w", F.when(is_rev, F.lit(1)).otherwise(F.col("copies")))
+    x = in_small_tasks(x, rows, *group)
     whole = W.partitionBy(*group)
     ordered = W.partitionBy(*group).orderBy(is_rev.cast("int"), *order, F.col("__copy"))
     running = ordered.rowsBetween(W.unboundedPreceding, 0)

@@ -575,7 +575,7 @@ SENSOR_BOUNDED_DISORDER_WINDOW_SQL = _CLASSIFIED_SQL.format(delay=3, lateness=0)
 def allowed_lateness_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Window firings per sensor with a 3 s delay and 2 s of allowed lateness: one row per firing."""
     c = _classified(spark, base, DELAY_SECONDS, LATENESS_SECONDS)
-    f = late.firings(c, ["sensor_id"], _order(), value="vc")
+    f = late.firings(c, ["sensor_id"], _order(), value="vc", rows=readings(spark, base).count())
     return f.select(
         "sensor_id",
         epoch_seconds_to_timestamp("start_s").alias("window_start"),
