@@ -166,3 +166,13 @@ def test_reading_folders_without_files_gives_no_lines(spark, tmp_path):
 
     assert read_lines(spark, f"{tmp_path}/none").count() == 0
     assert read_hourly_buckets(spark, f"{tmp_path}/none").columns == ["bucket", "line"]
+
+
+def test_size_capped_files_are_cut_from_short_runs_of_lines(spark, tmp_path, monkeypatch):
+    from weir.sinks import files
+
+    monkeypatch.setattr(files, "LINES_AT_ONCE", 16)
+    lines = spark.range(0, 100, 1, 2).select(F.col("id").cast("string").alias("line"))
+    files.write_size_capped(lines, "line", f"{tmp_path}/out", 0, 1 << 20)
+    assert len(list((tmp_path / "out").glob("batch-*/part-*"))) == 8
+    assert sorted(int(r["line"]) for r in files.read_lines(spark, f"{tmp_path}/out").collect()) == list(range(100))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from weir.session import hadoop_fs, list_dirs, list_files, move, remove_own_dir
 
 UTF8_LINE_SEP = "\n"
+#: Lines that a task sorts at once to cut them into files; a power of two.
+LINES_AT_ONCE = 1 << 18
 
 
 def _batch_dir(folder: str, batch_id: int) -> str:
@@ -153,9 +155,10 @@ def write_size_capped(
 ) -> bool:
     """Write lines into files that close once they reach ``max_bytes``.
 
-    Inside each partition a line's start offset (running UTF-8 byte count) picks its
-    chunk, so a finished file exceeds ``max_bytes`` by at most its last line, and files
-    are as full as the limit allows.  Each chunk becomes one file.
+    Inside each run of ``LINES_AT_ONCE`` lines of a partition a line's start offset (running
+    UTF-8 byte count) picks its chunk, so a finished file exceeds ``max_bytes`` by at most its
+    last line, and only the last file of a run is less full than the limit allows.  Each chunk
+    becomes one file.
     """
     from pyspark.sql import Window as W
 
@@ -165,8 +168,9 @@ def write_size_capped(
     staged = _stage(spark, folder, batch_id)
     x = (
         df.select(F.col(column).cast("string").alias("value"))
-        .withColumn("__p", F.spark_partition_id())
         .withColumn("__i", F.monotonically_increasing_id())
+        # The upper bits hold the partition, so no run has lines of two.
+        .withColumn("__p", F.floor(F.col("__i") / LINES_AT_ONCE))
         .withColumn("__n", F.octet_length("value") + 1)
     )
     w = W.partitionBy("__p").orderBy("__i").rowsBetween(W.unboundedPreceding, 0)
