@@ -301,7 +301,7 @@ def test_tasks_of_a_scan_get_few_rows_however_many_there_are(spark, monkeypatch,
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["allowed_lateness_revisions", "sensor_running_max"])
+@pytest.mark.parametrize("job", ["sensor_sliding_window", "allowed_lateness_revisions", "sensor_running_max"])
 def test_jobs_use_more_tasks_for_more_rows(spark, data_dir, monkeypatch, job):
     from weir.operators import scan
     from weir.plans import readings

@@ -13,7 +13,7 @@ from weir.functions.text import epoch_seconds_to_timestamp, labelled, millis_tex
 from weir.operators import lateness as late
 from weir.operators import partitioning as part
 from weir.operators.running import running_count, running_first_and_max, running_fold, running_max_by
-from weir.operators.scan import segmented_scan, with_blocks
+from weir.operators.scan import in_small_tasks, segmented_scan, with_blocks
 from weir.operators.transforms import filter_by_key, filter_odd, flat_map_cases, with_event_time
 from weir.operators.windows import (
     bound_texts,
@@ -356,7 +356,9 @@ FROM w GROUP BY sensor_id, s
 
 def sensor_sliding_window(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, 10 s arrival windows starting every 5 s: count and level sum."""
-    r = keyed_readings(spark, base).withColumn("w", time_window("arrival", "10 seconds", "5 seconds"))
+    r = keyed_readings(spark, base).select("sensor_id", "vc", time_window("arrival", "10 seconds", "5 seconds").alias("w"))
+    # Few readings share a window, so a task would hold nearly all it reads if it summed up before the shuffle.
+    r = in_small_tasks(r, 2 * readings(spark, base).count(), "sensor_id", "w")
     g = r.groupBy("sensor_id", "w").agg(F.count(F.lit(1)).alias("row_count"), sum_or_null(F.col("vc")).alias("vc_sum"))
     return g.select("sensor_id", *window_bounds(), "row_count", "vc_sum")
 
