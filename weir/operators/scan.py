@@ -114,7 +114,7 @@ def seconds_block(ts_seconds: Column, width_seconds: int) -> Column:
 ROWS_PER_BLOCK = 250_000
 
 
-def in_small_tasks(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+def in_small_tasks(df: DataFrame, rows: int, *columns: str | Column) -> DataFrame:
     """``df``, which has ``rows`` rows, shuffled by ``columns`` so that a task gets about ``ROWS_PER_BLOCK`` of them.
 
     Left as it is if all rows are few enough for one task. The number of tasks grows with the rows, so the
@@ -123,6 +123,22 @@ def in_small_tasks(df: DataFrame, rows: int, *columns: str) -> DataFrame:
     return df.repartition(-(-rows // ROWS_PER_BLOCK), *columns) if rows > ROWS_PER_BLOCK else df
 
 
+def aggregate_blocks(
+    df: DataFrame, rows: int, keys: Sequence[str], blocks: Sequence[tuple[str, Column]], specs: Mapping[str, tuple[str, Column]]
+) -> DataFrame:
+    """``specs`` of each group of ``keys``, for the ``rows`` rows that a scan over ``blocks`` of :func:`with_blocks` returned.
+
+    A group may reach over many blocks. Each block is aggregated where the scan left it, so a large group isn't
+    brought together in one task; what is left of the blocks is then dealt to small tasks.
+    """
+    names = [name for name, _ in blocks]
+    found = df.groupBy(*keys, *names).agg(*[_AGG[op](value).alias(out) for out, (op, value) in specs.items()])
+    if not names:
+        return found
+    merged = [(F.sum if op == "count" else _AGG[op])(out).alias(out) for out, (op, _) in specs.items()]
+    return in_small_tasks(found, rows, *keys).groupBy(*keys).agg(*merged)
+
+
 def _width_us(n: Column, quarters: Column, rows_per_block: int) -> Column:
     """Block width that gives about ``rows_per_block`` rows where most rows are.
 

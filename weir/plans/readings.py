@@ -13,7 +13,7 @@ from weir.functions.text import epoch_seconds_to_timestamp, labelled, millis_tex
 from weir.operators import lateness as late
 from weir.operators import partitioning as part
 from weir.operators.running import running_count, running_first_and_max, running_fold, running_max_by
-from weir.operators.scan import in_small_tasks, segmented_scan, with_blocks
+from weir.operators.scan import aggregate_blocks, in_small_tasks, segmented_scan, with_blocks
 from weir.operators.transforms import filter_by_key, filter_odd, flat_map_cases, with_event_time
 from weir.operators.windows import (
     bound_texts,
@@ -393,12 +393,9 @@ FROM w GROUP BY s
 
 # ------------------------------------------------------------------ sessions
 
-def _session_summary(tagged: DataFrame) -> DataFrame:
-    g = tagged.groupBy("sensor_id", "session_start_us").agg(
-        F.max("row_end_us").alias("__end"),
-        F.count(F.lit(1)).alias("row_count"),
-        sum_or_null(F.col("vc")).alias("vc_sum"),
-    )
+def _session_summary(tagged: DataFrame, rows: int, blocks) -> DataFrame:
+    specs = {"__end": ("max", F.col("row_end_us")), "row_count": ("count", F.lit(1)), "vc_sum": ("sum", F.col("vc").cast("bigint"))}
+    g = aggregate_blocks(tagged, rows, ["sensor_id", "session_start_us"], blocks, specs)
     return g.select(
         "sensor_id",
         F.timestamp_micros("session_start_us").alias("session_start"),
@@ -412,7 +409,7 @@ def sensor_session_window(spark: SparkSession, base: str, gap_seconds: int = 10)
     r = keyed_readings(spark, base)
     r, blocks = _blocked(r)
     tagged = sessions(r, "sensor_id", F.unix_micros("arrival"), F.lit(gap_seconds * 1_000_000), F.col("reading_id"), blocks)
-    return _session_summary(tagged)
+    return _session_summary(tagged, readings(spark, base).count(), blocks)
 
 
 SENSOR_SESSION_WINDOW_SQL = """
@@ -434,7 +431,7 @@ def sensor_dynamic_session_window(spark: SparkSession, base: str) -> DataFrame:
     gap = F.col("vc").cast("bigint") * 1_000_000
     r, blocks = _blocked(r)
     tagged = sessions(r, "sensor_id", F.unix_micros("arrival"), gap, F.col("reading_id"), blocks)
-    return _session_summary(tagged)
+    return _session_summary(tagged, readings(spark, base).count(), blocks)
 
 
 SENSOR_DYNAMIC_SESSION_WINDOW_SQL = SENSOR_SESSION_WINDOW_SQL.replace(
