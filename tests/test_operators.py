@@ -209,6 +209,33 @@ def test_sessions_with_hot_keys_match_plain_sessions(spark):
     assert summary(split, blocks) == summary(df, [])
 
 
+def _busy_sessions(spark, monkeypatch):
+    """A made-up key with 400 rows in 20 bursts, in tasks of about 20 rows, with its sessions and blocks."""
+    from weir.operators import scan
+
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 20)
+    df = spark.createDataFrame([("busy", i // 20 * 100 + i % 20, i) for i in range(400)], "k string, t bigint, i bigint")
+    us = F.col("t") * 1_000_000
+    split, blocks = scan.with_blocks(df, ["k"], us, rows_per_block=15)
+    return sessions(split, "k", us, F.lit(10_000_000), F.col("i"), blocks), blocks
+
+
+def test_rows_of_sessions_stay_in_small_tasks(spark, monkeypatch):
+    tagged, _ = _busy_sessions(spark, monkeypatch)
+    assert tagged.rdd.getNumPartitions() == 20
+
+
+def test_groups_over_many_blocks_are_summed_up_in_small_tasks(spark, monkeypatch):
+    from weir.operators.scan import aggregate_blocks
+
+    tagged, blocks = _busy_sessions(spark, monkeypatch)
+    specs = {"n": ("count", F.lit(1)), "total": ("sum", F.col("i")), "last": ("max", F.col("t"))}
+    found = aggregate_blocks(tagged, 400, ["k", "session_start_us"], blocks, specs)
+    assert found.rdd.getNumPartitions() >= 20
+    expected = [("busy", b * 100_000_000, 20, sum(range(b * 20, b * 20 + 20)), b * 100 + 19) for b in range(20)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_word_blocks_only_for_frequent_words(spark):
     from weir.operators.scan import with_key_blocks
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weir.functions.text import epoch_seconds_to_timestamp, millis_text
-from weir.operators.scan import segmented_scan
+from weir.operators.scan import in_small_tasks, segmented_scan
 from weir.session import checkpoint_root
 
 
@@ -97,6 +97,7 @@ def sessions(
         # first scan once in the shared checkpoint folder instead of computing it twice.
         checkpoint_root(df.sparkSession)
         x = x.checkpoint(eager=True)
+        x = in_small_tasks(x, x.count(), key, *[expr for _, expr in blocks])
     x = segmented_scan(x, [key], order, blocks, {"session_start_us": ("max", F.col("__start"))})
     return x.drop("__t", "__prev_end", "__start")
 
