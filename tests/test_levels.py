@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
+from weir.operators import scan
 from weir.operators.joins import as_of_join, interval_join
 from weir.operators.scan import with_blocks
 from weir.plans import levels
@@ -15,6 +16,17 @@ from weir.sources.tables import read_table
 from weir.streaming.carried import CarriedTables
 
 
+def test_copies_are_looked_for_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 20)
+    base = tempfile.mkdtemp(prefix="weir-levels-")
+    # made-up readings, a third of them delivered twice
+    rows = spark.range(300).selectExpr("id % 225 as reading_id", "'s' as sensor_id", "id % 225 as ts", "1 as vc", "timestamp_seconds(0) as arrival", "'f' as feed")
+    rows.coalesce(1).write.parquet(f"{base}/sensor_readings.parquet")
+    found = levels._readings(spark, base)
+    assert found.rdd.getNumPartitions() == 15
+    assert found.count() == 225
+
+
 def test_version_in_force(spark):
     versions = [("a", 10, 1, "old"), ("a", 20, 2, "wrong"), ("a", 20, 3, "right"), (None, 0, 4, "none"), ("b", 5, 5, "b")]
     rows = [("a", 9), ("a", 10), ("a", 19), ("a", 20), ("a", 20), ("a", 99), ("A", 50), (None, 50), ("b", -(1 << 63))]

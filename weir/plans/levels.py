@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weir.functions.text import epoch_seconds_to_timestamp
 from weir.operators.joins import as_of_join
-from weir.operators.scan import segmented_scan, with_blocks
+from weir.operators.scan import aggregate_blocks, in_small_tasks, segmented_scan, with_blocks
 from weir.operators.windows import tumbling_seconds
 from weir.session import new_run_dir
 from weir.sources.tables import read_table
@@ -21,7 +21,9 @@ HOUR = 3600
 
 
 def _readings(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "sensor_readings").dropDuplicates(["reading_id"])
+    rows = read_table(spark, base, "sensor_readings")
+    # Few readings have copies, so a task would hold all it reads if it looked for them before the shuffle.
+    return in_small_tasks(rows, rows.count(), "reading_id").dropDuplicates(["reading_id"])
 
 
 def registered(spark: SparkSession, readings: DataFrame, base: str, *columns: str) -> DataFrame:
@@ -92,13 +94,15 @@ def sensor_alarm_spells(spark: SparkSession, base: str) -> DataFrame:
     def of_high(column: str):
         return F.when(F.col("high"), F.col(column))
 
-    found = rows.withColumn("spell", spell).groupBy("sensor_id", "spell").agg(
-        F.min(F.when(F.col("high"), F.struct("ts", "reading_id"))).alias("first"),
-        F.max(of_high("ts")).alias("last_ts"),
-        F.count_if("high").alias("readings"),
-        F.max(of_high("vc")).alias("peak_vc"),
-        F.min(F.when(~F.col("high"), F.col("ts"))).alias("cleared_ts"),
-    )
+    specs = {
+        "first": ("min", F.when(F.col("high"), F.struct("ts", "reading_id"))),
+        "last_ts": ("max", of_high("ts")),
+        "readings": ("count", of_high("ts")),
+        "peak_vc": ("max", of_high("vc")),
+        "cleared_ts": ("min", F.when(~F.col("high"), F.col("ts"))),
+    }
+    count = read_table(spark, base, "sensor_readings").count()
+    found = aggregate_blocks(rows.withColumn("spell", spell), count, ["sensor_id", "spell"], blocks, specs)
     first = [F.col("first.reading_id").alias("first_id"), F.col("first.ts").alias("start_ts")]
     return found.where("readings > 0").select("sensor_id", *first, "last_ts", "readings", "peak_vc", "cleared_ts")
 
