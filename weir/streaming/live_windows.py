@@ -14,7 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from weir.operators import lateness as late
-from weir.operators.scan import segmented_scan, with_blocks
+from weir.operators.scan import aggregate_blocks, in_small_tasks, segmented_scan, with_blocks
 from weir.operators.windows import sessions
 from weir.session import ship_package
 from weir.streaming.carried import Batch
@@ -33,14 +33,17 @@ def session_step(rows: DataFrame, batch: Batch) -> None:
     clock = _with(rows.agg(F.max("start_us").alias("now")), batch.before("clock"))
     now = batch.write("clock", clock.agg(F.max("now").alias("now"))).first()["now"]
     # Rows with equal starts are one range, so that a start occurs once for each key.
-    both = _with(rows.where("end_us is not null"), batch.before("open")).groupBy("key", "start_us")
-    ranges = both.agg(F.max("end_us").alias("end_us"), F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
+    both = _with(rows.where("end_us is not null"), batch.before("open"))
+    count = both.count()
+    # Few rows share a start, so a task would hold nearly all it reads if it summed up before the shuffle.
+    ranges = in_small_tasks(both, count, "key", "start_us").groupBy("key", "start_us").agg(
+        F.max("end_us").alias("end_us"), F.sum("row_count").alias("row_count"), F.sum("total").alias("total")
+    )
     ranges, blocks = with_blocks(ranges, ["key"], F.col("start_us"))
     length = F.col("end_us") - F.col("start_us")
     tagged = sessions(ranges, "key", F.col("start_us"), length, F.col("end_us"), blocks)
-    merged = tagged.groupBy("key", "session_start_us").agg(
-        F.max("row_end_us").alias("end_us"), F.sum("row_count").alias("row_count"), F.sum("total").alias("total")
-    )
+    specs = {"end_us": ("max", F.col("row_end_us")), "row_count": ("sum", F.col("row_count")), "total": ("sum", F.col("total"))}
+    merged = aggregate_blocks(tagged.drop("end_us"), count, ["key", "session_start_us"], blocks, specs)
     merged = batch.write("sessions", merged.withColumnRenamed("session_start_us", "start_us"))
     # A row that starts right at the end of a session still belongs to it.
     over = F.col("end_us") < F.lit(now)
