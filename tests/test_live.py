@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck, duck_rows, spark_rows
+from weir.operators import scan
 from weir.plans import live
 from weir.sources.tables import SCHEMAS, read_table
+from weir.streaming import live_windows
 from weir.streaming.carried import CarriedTables
 from weir.streaming.joins import interval_join_stream, window_join_stream
 from weir.streaming.runner import run_available
@@ -70,6 +72,37 @@ def test_a_silent_sensor_closes_and_open_sessions_stay_small(spark, data_dir):
     assert tables.read("closed").count() > tables.latest("open").count() > 0
 
 
+def _made_up_readings(spark, monkeypatch):
+    """A stream of 300 made-up readings of 30 sensors, to be worked through in tasks of about 20 rows."""
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 20)
+    folder = tempfile.mkdtemp(prefix="weir-live-")
+    rows = spark.range(300).selectExpr(
+        "id as reading_id", "concat('s', id % 30) as sensor_id", "id as ts", "1 as vc", "timestamp_seconds(id) as arrival", "'f' as feed"
+    )
+    rows.coalesce(1).write.parquet(f"{folder}/in")
+    return spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(f"{folder}/in"), folder
+
+
+def test_live_sessions_merge_equal_starts_in_small_tasks(spark, monkeypatch):
+    stream, folder = _made_up_readings(spark, monkeypatch)
+    tasks = []
+
+    def blocks(ranges, *args):
+        tasks.append(ranges.rdd.getNumPartitions())
+        return scan.with_blocks(ranges, *args)
+
+    monkeypatch.setattr(live_windows, "with_blocks", blocks)
+    assert live.live_sessions(stream, folder).count() == 300
+    assert tasks == [15]
+
+
+def test_live_count_windows_are_summed_up_in_small_tasks(spark, monkeypatch):
+    stream, folder = _made_up_readings(spark, monkeypatch)
+    windows = live.live_count_windows(stream, folder)
+    assert windows.count() == 150
+    assert len(windows.inputFiles()) > 20
+
+
 def test_a_batch_is_worked_through_once(spark):
     """A replayed batch writes nothing, and one that failed halfway is not read."""
     tables = CarriedTables(spark, tempfile.mkdtemp(prefix="weir-live-"))

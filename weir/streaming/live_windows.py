@@ -138,19 +138,19 @@ def last_rows_step(size: int, slide: int):
 
     def step(rows: DataFrame, batch: Batch) -> None:
         recent = batch.before("recent")
-        order = [F.col("arrival"), F.col("id"), F.col("copy")]
-        # Copies are rows of their own; numbering them makes the order total.
-        copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        new = copies.select(*rows.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-        new, blocks = with_blocks(new, ["key"], F.unix_micros("arrival"))
-        new = segmented_scan(new, ["key"], order, blocks, {"n": ("count", F.lit(1))}).drop(*[b for b, _ in blocks], "copy")
+        new, blocks = with_blocks(rows, ["key"], F.unix_micros("arrival"))
+        # Copies are rows of their own; which of them comes first makes no difference.
+        new = segmented_scan(new, ["key"], [F.col("arrival"), F.col("id")], blocks, {"n": ("count", F.lit(1))}).drop(*[b for b, _ in blocks])
         if recent is not None:
             counts = recent.groupBy("key").agg(F.max("n").alias("earlier"))
             new = new.join(counts, "key", "left").withColumn("n", F.col("n") + F.coalesce("earlier", F.lit(0))).drop("earlier")
         new = batch.write("rows", new)
         both = _with(new.withColumn("new", F.lit(True)), None if recent is None else recent.withColumn("new", F.lit(False)))
         ends = F.filter(F.sequence(F.col("n"), F.col("n") + size - 1), lambda m: F.pmod(m, F.lit(slide)) == 0)
-        windows = both.withColumn("end_row", F.explode(ends)).groupBy("key", "end_row").agg(
+        held = both.withColumn("end_row", F.explode(ends))
+        # A window holds few rows, so summing up before the shuffle would only fill the tasks' memory.
+        held = in_small_tasks(held, both.count() * -(-size // slide), "key", "end_row")
+        windows = held.groupBy("key", "end_row").agg(
             F.count("*").alias("row_count"),
             F.min_by("id", "n").alias("first_id"),
             F.max_by("id", "n").alias("last_id"),
