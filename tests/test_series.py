@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import tempfile
 from functools import partial
@@ -74,3 +75,15 @@ def test_generated_words_go_on_after_a_crash(spark, data_dir, monkeypatch):
 def test_generated_words_for_a_table(spark, data_dir):
     base = f"{data_dir}/odd"
     assert streams.word_count_generator_stream(spark, base).count() == read_table(spark, base, "text_lines").count()
+
+
+def test_a_generated_stream_keeps_its_state_in_few_partitions(spark):
+    folder, name = tempfile.mkdtemp(prefix="weir-words-"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        assert streams.count_generated_words(spark, 500, folder, 500, 1).count() == 500
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    assert len([p for p in os.listdir(f"{folder}/checkpoint/state/0") if p.isdigit()]) == 16

@@ -22,7 +22,7 @@ from weir.sinks.files import (
 )
 from weir.sources.socket import generated_numbers
 from weir.sources.tables import read_table, read_table_stream
-from weir.streaming.runner import run_with_restart, stream_to_parquet
+from weir.streaming.runner import run_with_restart, state_partitions, stream_to_parquet
 from weir.streaming.totals import latest_totals, start_keyed_totals
 
 ROLL_BYTES = 1024 * 1024
@@ -164,7 +164,8 @@ def count_generated_words(spark: SparkSession, count: int, folder: str, rows_per
             batch.write.format("noop").mode("overwrite").save()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+    with state_partitions(spark):
+        query = writer.trigger(processingTime=f"{interval_seconds} seconds").start()
     try:
         # The source's offset is the number of seconds whose lines have been counted.
         seconds = 0

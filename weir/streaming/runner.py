@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+#: Partitions that keep the state of a stream with many small batches.
+STATE_PARTITIONS = 16
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, most: int = STATE_PARTITIONS) -> Iterator[None]:
+    """A stream that is first started in here keeps its state in at most ``most`` partitions.
+
+    In every batch each partition has a task, and each task tells the driver about the state of all partitions, so what
+    the driver gets from a batch grows with their square.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(most, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, then stop (``trigger(availableNow=True)``)."""
