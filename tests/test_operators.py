@@ -367,3 +367,24 @@ def test_accumulators_hold_few_keys_at_once(spark, monkeypatch):
     finally:
         spark.conf.set(size, before)
     assert sorted((r["k"] or 0, r["result"]) for r in got) == [(k, 13500 + 10 * k) for k in range(300)]
+
+
+def test_scan_of_a_small_file_with_many_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(2000).selectExpr("id", "id % 2 as k").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    out = segmented_scan(rows, ["k"], [F.col("id")], [("blk", F.floor(F.col("id") / 100))], {"n": ("sum", F.lit(1))})
+    assert "BroadcastHashJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.n) for r in out.collect()} == {(i, i // 2 + 1) for i in range(2000)}
+
+
+def test_running_word_count_deals_lines_before_it_splits_them(spark, tmp_path, monkeypatch):
+    from weir.operators import scan
+    from weir.plans.text import word_count_running
+
+    monkeypatch.setattr(scan, "ROWS_PER_BLOCK", 100)
+    lines = spark.range(50).selectExpr("id as line_id", "'f' as file", "cast(id as int) as line_no", "repeat('a b ', 10) as line")
+    lines.write.parquet(f"{tmp_path}/text_lines.parquet")
+    out = word_count_running(spark, str(tmp_path))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [file" in plan[plan.index("Generate") :]
+    assert sorted(r.cnt for r in out.where("word = 'a'").collect()) == list(range(1, 501))

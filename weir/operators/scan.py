@@ -92,7 +92,9 @@ def segmented_scan(
     for out, (op, _) in specs.items():
         x = x.withColumn(f"__scan_i_{out}", _AGG[op](f"__scan_v_{out}").over(inner_w))
 
-    y = x.join(carry, on=[*keys, *bnames], how="inner")
+    # Merged where the window left the rows. A small file can hold very many rows, and by its size Spark would
+    # broadcast them all and leave the rest of the scan to one task.
+    y = x.join(carry.hint("merge"), on=[*keys, *bnames], how="inner")
     for out, (op, _) in specs.items():
         y = y.withColumn(out, _combine(op, F.col(f"__scan_c_{out}"), F.col(f"__scan_i_{out}")))
     drop = [c for c in y.columns if c.startswith("__scan_")] + [b for b in bnames if b not in df.columns]

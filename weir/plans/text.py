@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weir.functions.text import pair_text, split_words
-from weir.operators.scan import segmented_scan, with_key_blocks
+from weir.operators.scan import in_small_tasks, segmented_scan, with_key_blocks
 from weir.session import new_run_dir
 from weir.sinks.files import read_lines, write_text_parts
 from weir.sources.tables import read_table, read_table_stream
@@ -62,7 +62,10 @@ WITH t AS ({TEXT_TOKENS_SQL}) SELECT word, count(*) AS cnt FROM t GROUP BY word
 
 def word_count_running(spark: SparkSession, base: str) -> DataFrame:
     """After every word, in (file, line, position) order, that word's count so far."""
-    t = tokens(text_lines(spark, base))
+    lines = text_lines(spark, base).select("file", "line_no", "line")
+    words = lines.agg(F.sum(F.size(split_words(F.col("line"))))).first()[0] or 0
+    # A line takes far less memory than its words, so lines are dealt to small tasks before they are split.
+    t = tokens(in_small_tasks(lines, words, "file", "line_no"))
     order = [F.col("file"), F.col("line_no"), F.col("pos")]
     t, blocks = with_key_blocks(
         t, ["word"], [("__file", F.col("file")), ("__lines", F.floor(F.col("line_no") / LINES_PER_BLOCK).cast("bigint"))]
