@@ -377,3 +377,31 @@ def test_exactly_once_lines_after_crash_before_commit(spark, monkeypatch):
     monkeypatch.setattr(files, "_commit", real_commit)
     run_available(exactly_once_lines(stream, f"{d}/out"), f"{d}/ck")
     assert Counter(r.line for r in read_lines(spark, f"{d}/out").collect()) == Counter(LINES)
+
+
+def test_running_values_of_a_large_key_are_made_in_slices(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import GroupedData
+
+    from weir.streaming.running import running_stream
+
+    class State:
+        exists, get = True, (5, 7, True, 3, True)
+
+        def update(self, value):
+            self.get = value
+
+    folds = []
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", lambda self, fold, *rest: folds.append(fold))
+    running_stream(spark.createDataFrame([], "k string, a long, b long, v long"), "k", ["a", "b"], "v")
+    n, state = 250_000, State()
+    at = np.random.default_rng(1).permutation(n)
+    rows = pd.DataFrame({"k": "x", "a": at // 10, "b": at % 10, "v": at})
+    parts = list(folds[0](("x",), iter([rows[:99_000], rows[99_000:]]), state))
+    assert max(map(len, parts)) <= 100_000
+    out = pd.concat(parts, ignore_index=True)
+    assert list(out.columns) == ["k", "a", "b", "run_count", "run_sum", "run_max"] and set(out["k"]) == {"x"}
+    assert (out["a"] * 10 + out["b"] == np.arange(n)).all() and (out["run_count"] == np.arange(6, n + 6)).all()
+    assert (out["run_sum"] == 7 + np.cumsum(np.arange(n))).all() and (out["run_max"] == np.maximum(3, np.arange(n))).all()
+    assert state.get == (n + 5, 7 + n * (n - 1) // 2, True, n - 1, True)

@@ -32,6 +32,37 @@ _STATE = T.StructType(
 )
 
 
+#: Rows of a key for which running values are made at once.
+ROWS_AT_ONCE = 100_000
+
+
+def _places(rows: pd.DataFrame, order: Sequence[str]) -> np.ndarray:
+    """Where the rows stand if sorted by ``order``; one column at a time takes far less memory than all together."""
+    places = np.arange(len(rows))
+    for name in reversed(order):
+        column = rows[name].take(places).reset_index(drop=True)
+        places = places[column.sort_values(kind="stable").index.to_numpy()]
+    return places
+
+
+def _run_on(rows: pd.DataFrame, value: str, so_far: tuple) -> tuple[pd.DataFrame, tuple]:
+    """Sorted ``rows`` with the running values after each, and the state after the last."""
+    count, total, has_total, maximum, has_max = so_far
+    there = rows[value].notna().to_numpy()
+    values = rows[value].fillna(0).to_numpy("int64")
+    lowest = np.iinfo("int64").min
+    sums = total + np.cumsum(values)
+    maxes = np.maximum.accumulate(np.where(there, values, lowest))
+    maxes = np.maximum(maxes, maximum if has_max else lowest)
+    missing = ~(has_total | np.logical_or.accumulate(there))
+    known = bool(not missing[-1])
+    out = rows.drop(columns=value)
+    out["run_count"] = count + np.arange(1, len(rows) + 1)
+    out["run_sum"] = pd.arrays.IntegerArray(sums, missing)
+    out["run_max"] = pd.arrays.IntegerArray(maxes, missing.copy())
+    return out, (count + len(rows), int(sums[-1]), known, int(maxes[-1]) if known else 0, known)
+
+
 def running_stream(stream: DataFrame, key: str, order: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
     """Per ``key``, after every row in ``order``: ``run_count``, ``run_sum`` and ``run_max``
     of the non-null ``value`` so far (sum and max null while there is none).
@@ -49,25 +80,16 @@ def running_stream(stream: DataFrame, key: str, order: Sequence[str], value: str
     names = [f.name for f in fields]
 
     def fold(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(list(order), kind="stable")
-        if state.exists:
-            count, total, has_total, maximum, has_max = state.get
-        else:
-            count, total, has_total, maximum, has_max = 0, 0, False, 0, False
-        there = rows[value].notna().to_numpy()
-        values = rows[value].fillna(0).to_numpy("int64")
-        lowest = np.iinfo("int64").min
-        sums = total + np.cumsum(values)
-        maxes = np.maximum.accumulate(np.where(there, values, lowest))
-        maxes = np.maximum(maxes, maximum if has_max else lowest)
-        missing = ~(has_total | np.logical_or.accumulate(there))
-        known = not missing[-1]
-        state.update((count + len(rows), int(sums[-1]), known, int(maxes[-1]) if known else 0, known))
-        out = rows[names].copy()
-        out["run_count"] = count + np.arange(1, len(rows) + 1)
-        out["run_sum"] = pd.arrays.IntegerArray(sums, missing)
-        out["run_max"] = pd.arrays.IntegerArray(maxes, missing.copy())
-        yield out
+        # A key may have very many rows: its own column is the same in all, and results are made for a slice at a time.
+        rows = pd.concat([c.drop(columns=key) for c in chunks], ignore_index=True, copy=False)
+        places = _places(rows, order)
+        so_far = state.get if state.exists else (0, 0, False, 0, False)
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            part = rows.take(places[start : start + ROWS_AT_ONCE]).reset_index(drop=True)
+            out, so_far = _run_on(part, value, so_far)
+            out[key] = k[0]
+            yield out[[*names, "run_count", "run_sum", "run_max"]]
+        state.update(so_far)
 
     ship_package(stream.sparkSession)
     return stream.select(*cols).groupBy(key).applyInPandasWithState(
