@@ -192,6 +192,21 @@ def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch, width, percen
     assert near_duplicates.without_copies(clashing, found).where("near_row = 'y' and row = 'x' and id = 1").count() == kept.count()
 
 
+def test_copies_are_dropped_without_shuffling_texts_that_are_there_once(spark, monkeypatch):
+    # Made up: repeated rows, copies under other ids, and missing ids and texts.
+    rows = [(i, sentence(i, 40)) for i in range(30)] + [(3, sentence(3, 40)), (90, sentence(4, 40)), (None, sentence(5, 40)), (91, None), (91, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    want = Counter([(i, sentence(i, 40)) for i in range(30)] + [(91, None)])
+    kept = near_duplicates.without_copies(table, near_duplicates.near_duplicate_groups(table))
+    assert Counter(map(tuple, kept.collect())) == want
+    assert "Join LeftAnti" in kept._jdf.queryExecution().optimizedPlan().toString()
+    # As with tables too large to be sent to all tasks.
+    for name in ("SMALL_TABLE_ROWS", "KEYS_FOR_ALL"):
+        monkeypatch.setattr(near_duplicates, name, 0)
+        kept = near_duplicates.without_copies(table, near_duplicates.near_duplicate_groups(table))
+        assert Counter(map(tuple, kept.collect())) == want
+
+
 def test_any_tokenizer_gives_its_own_ids():
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

@@ -34,6 +34,8 @@ MARGIN = 0.26
 DRAWS = 3
 PARITY_BITS = 1024
 SMALL_TABLE_ROWS = 500_000
+#: So many 64-bit keys are sent to all tasks, so that texts without one of them needn't be shuffled.
+KEYS_FOR_ALL = 4_000_000
 #: A band or node with more rows than this is worked on in several tasks.
 PART_ROWS = 500
 
@@ -100,11 +102,14 @@ def _for_each_part(facts: DataFrame, rows: str = "count") -> DataFrame:
     return facts.withColumn("part", F.explode(F.sequence(F.lit(0), _parts(rows) - 1)))
 
 
+def _for_all(table: DataFrame) -> DataFrame:
+    """``table``, to be sent to all tasks if it is small."""
+    return F.broadcast(table) if table.count() <= SMALL_TABLE_ROWS else table
+
+
 def _in_parts(table: DataFrame, key: str, sizes: DataFrame, spread_by: str) -> DataFrame:
     """``table`` with the part of each row. Only keys of ``sizes`` (key, count) with many rows have several."""
-    busy = sizes.where(F.col("count") > PART_ROWS).select(key, _parts("count").alias("parts"))
-    if busy.count() <= SMALL_TABLE_ROWS:
-        busy = F.broadcast(busy)
+    busy = _for_all(sizes.where(F.col("count") > PART_ROWS).select(key, _parts("count").alias("parts")))
     part = F.pmod(F.xxhash64(spread_by), F.coalesce("parts", F.lit(1))).cast("int")
     return table.join(busy, key, "left").withColumn("part", part).drop("parts")
 
@@ -113,8 +118,12 @@ def _with_set(pairs: DataFrame, sets: DataFrame, own: str, other: str) -> DataFr
     """Adds the full set of one node of each pair. A node of very many pairs is copied, so that tasks share its pairs."""
     sizes = saved(pairs.groupBy(own).count(), "pairs-of-nodes")
     hashes = sets.select(F.col("node").alias(own), F.col("hashes").alias(f"{own}_hashes"))
-    copies = _for_each_part(hashes.join(sizes, own)).drop("count")
-    return _in_parts(pairs, own, sizes, other).join(copies, [own, "part"]).drop("part")
+    if sizes.count() <= SMALL_TABLE_ROWS:
+        hashes = hashes.join(F.broadcast(sizes), own)
+    else:
+        # Sets are large, so they are shuffled once, to the pairs, and not to count those first.
+        hashes = hashes.join(_for_all(sizes.where(F.col("count") > PART_ROWS)), own, "left").fillna(1, "count")
+    return _in_parts(pairs, own, sizes, other).join(_for_each_part(hashes).drop("count"), [own, "part"]).drop("part")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -141,11 +150,16 @@ def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["node"], *columns], ["node", "hashes", "parity"])
 
     wanted = nodes.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-    if nodes.count() <= SMALL_TABLE_ROWS:
+    rows, count = docs.select("doc_id", "text"), nodes.count()
+    if count <= SMALL_TABLE_ROWS:
         wanted = F.broadcast(wanted)
+    elif count <= KEYS_FOR_ALL:
+        rows = rows.join(F.broadcast(wanted.select("key")), F.xxhash64("text") == F.col("key"), "left_semi")
     same = (F.xxhash64("text") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    found = docs.select("doc_id", "text").join(wanted, same).select("node", "text")
-    return saved(found.mapInArrow(read, "node binary, hashes array<long>, parity array<long>").dropDuplicates(["node"]), "full-sets")
+    found = rows.join(wanted, same).select("node", "text")
+    sets = saved(found.mapInArrow(read, "node binary, hashes array<long>, parity array<long>"), "full-sets")
+    # Only a document that is there twice gives a node two sets.
+    return sets if sets.count() == count else saved(sets.dropDuplicates(["node"]), "full-sets")
 
 
 def likely(percent: int) -> Column:
@@ -157,7 +171,7 @@ def likely(percent: int) -> Column:
 
 def without_loners(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Drops nodes with so many shingles that no other node of ``rows`` has that they can't be linked."""
-    hashes = sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("hashes").alias("h"))
+    hashes = sets.join(_for_all(rows.select("node").distinct()), "node", "left_semi").select("node", F.explode("hashes").alias("h"))
     alone = hashes.groupBy("h").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
     own = F.coalesce("own", F.lit(0))
     counted = rows.join(alone.groupBy("node").agg(F.count("*").alias("own")), "node", "left")
@@ -178,15 +192,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key", "n_shingles", "bands", "sketch")).alias("first")
     )
-    member = nodes.select("node", "first.*").select(
-        "node", "doc_id", "text_key", F.col("n_shingles").alias("size"), "sketch", F.explode("bands").alias("band")
-    )
-    member = saved(member, "bands")
+    nodes = saved(nodes.select("node", "first.*").withColumnRenamed("n_shingles", "size"), "nodes")
+    # Few nodes share a band, so what is known of a node is added only once those are found.
+    member = nodes.select("node", F.explode("bands").alias("band"))
     shared = saved(member.groupBy("band").count().where("count > 1"), "band-sizes")
     crowd = _in_parts(member, "band", shared, "node").join(_for_each_part(shared), ["band", "part"])
     crowd = saved(crowd, "shared-bands")
-    sets = full_sets(docs, crowd.dropDuplicates(["node"]), width)
-    roots = _linked(saved(crowd.join(sets.select("node", "parity"), "node"), "candidates"), sets, percent)
+    nodes = saved(nodes.drop("bands").join(crowd.select("node").distinct(), "node", "left_semi"), "candidates")
+    sets = full_sets(docs, nodes, width)
+    facts = saved(nodes.select("node", "size", "sketch").join(sets.select("node", "parity"), "node"), "facts")
+    roots = _linked(crowd, facts, sets, percent)
 
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     least = rows.where("node is not null").groupBy("node").agg(F.min(order).alias("least"))
@@ -209,6 +224,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group, and every row that is in none."""
+    groups = saved(groups.select("doc_id", "text_key", "first"), "groups-of-texts")
+    # Most texts are there once and stay. Only the others have to be brought together.
+    unclear = groups.groupBy("text_key").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+    unclear = saved(unclear.where("n > 1 or not first").select(F.col("text_key").alias("unclear_key")), "unclear-texts")
+    if unclear.count() > KEYS_FOR_ALL:
+        return _chosen(docs, groups)
+    same, unclear = F.xxhash64(docs["text"]) == F.col("unclear_key"), F.broadcast(unclear)
+    return docs.join(unclear, same, "left_anti").union(_chosen(docs.join(unclear, same, "left_semi"), groups))
+
+
+def _chosen(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``docs`` that are the first of their group, once each."""
     row = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
     keys = [row.alias("id"), F.xxhash64("text").alias("text")]
     chosen = groups.where("first").select(row.alias("id"), F.col("text_key").alias("text")).distinct()
@@ -217,11 +244,11 @@ def without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["id", "text"]).select("row.*")
 
 
-def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of all nodes with links."""
+def _linked(crowd: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root) of all nodes with links. ``known`` has size, sketch and parity of each node."""
     facts = ("size", "sketch", "parity", "root")
     side = {c: [F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in facts]] for c in "ab"}
-    links, roots, left = None, None, crowd.withColumn("root", F.col("node"))
+    links, roots, left = None, None, saved(crowd.join(known, "node").withColumn("root", F.col("node")), "open-bands")
     for draw in range(DRAWS + 1):
         if draw < DRAWS:
             order = F.xxhash64(F.lit(draw), "band", "node")
@@ -246,7 +273,7 @@ def _linked(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         # In a band of two nodes the first draw has compared all there is.
         open_bands = rooted.where("count > 2").groupBy("band", "count").agg(F.min("root").alias("x"), F.max("root").alias("y"))
         open_bands = _for_each_part(open_bands.where("x != y")).select("band", "part")
-        left = saved(rooted.join(open_bands, ["band", "part"]), "open-bands")
+        left = saved(rooted.join(open_bands, ["band", "part"]).join(known, "node"), "open-bands")
         if left.isEmpty():
             break
     return roots
