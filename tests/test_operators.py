@@ -372,7 +372,7 @@ def test_accumulators_hold_few_keys_at_once(spark, monkeypatch):
 def test_scan_of_a_small_file_with_many_rows_is_not_broadcast(spark, tmp_path):
     spark.range(2000).selectExpr("id", "id % 2 as k").write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")
-    out = segmented_scan(rows, ["k"], [F.col("id")], [("blk", F.floor(F.col("id") / 100))], {"n": ("sum", F.lit(1))})
+    out = segmented_scan(rows, ["k"], [F.col("id")], [("blk", F.floor(F.col("id") / 100))], {"n": ("sum", F.lit(1))}, merge=True)
     assert "BroadcastHashJoin" not in out._jdf.queryExecution().executedPlan().toString()
     assert {(r.id, r.n) for r in out.collect()} == {(i, i // 2 + 1) for i in range(2000)}
 

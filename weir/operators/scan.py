@@ -45,6 +45,7 @@ def segmented_scan(
     blocks: Sequence[tuple[str, Column]],
     specs: Mapping[str, tuple[str, Column]],
     inclusive: bool = True,
+    merge: bool = False,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``specs``.
 
@@ -54,7 +55,9 @@ def segmented_scan(
                  a block column already present in ``df`` (see :func:`with_blocks`) is kept;
                  with no blocks the scan is one window per key;
     ``specs``    ``out -> (op, value)`` with ``op`` in sum/count/max/min;
-    ``inclusive`` include the current row (``True``) or only strictly earlier rows.
+    ``inclusive`` include the current row (``True``) or only strictly earlier rows;
+    ``merge``    for rows split from far fewer ones: by the size of their file Spark would
+                 broadcast them all and leave the rest of the scan to one task.
     """
     if not blocks and not keys:
         raise ValueError("a scan over one global order needs blocks (see with_blocks)")
@@ -92,9 +95,7 @@ def segmented_scan(
     for out, (op, _) in specs.items():
         x = x.withColumn(f"__scan_i_{out}", _AGG[op](f"__scan_v_{out}").over(inner_w))
 
-    # Merged where the window left the rows. A small file can hold very many rows, and by its size Spark would
-    # broadcast them all and leave the rest of the scan to one task.
-    y = x.join(carry.hint("merge"), on=[*keys, *bnames], how="inner")
+    y = x.join(carry.hint("merge") if merge else carry, on=[*keys, *bnames], how="inner")
     for out, (op, _) in specs.items():
         y = y.withColumn(out, _combine(op, F.col(f"__scan_c_{out}"), F.col(f"__scan_i_{out}")))
     drop = [c for c in y.columns if c.startswith("__scan_")] + [b for b in bnames if b not in df.columns]

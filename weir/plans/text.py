@@ -70,7 +70,7 @@ def word_count_running(spark: SparkSession, base: str) -> DataFrame:
     t, blocks = with_key_blocks(
         t, ["word"], [("__file", F.col("file")), ("__lines", F.floor(F.col("line_no") / LINES_PER_BLOCK).cast("bigint"))]
     )
-    out = segmented_scan(t, ["word"], order, blocks, {"cnt": ("sum", F.lit(1).cast("bigint"))})
+    out = segmented_scan(t, ["word"], order, blocks, {"cnt": ("sum", F.lit(1).cast("bigint"))}, merge=True)
     return out.select("file", "line_no", "pos", "word", "cnt")
 
 
