@@ -245,6 +245,23 @@ def test_questions_are_found_with_other_names_at_sentence_starts(spark):
     assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in leaks} == {(0, 1, 100, True), (1, 1, 100, False), (2, 2, 100, True)}
 
 
+def test_only_places_that_can_match_a_question_are_read_in_all_ways(spark, monkeypatch):
+    # Made-up question and documents.
+    ask = "Near the harbour Anna sells 12 kg of fresh fish each day"
+    texts = [(1, "First this. " + ask.replace("Anna", "Boris").replace("12", "7.5")), (2, "Nothing here is like the question at all"), (3, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, ask)], "item_id long, text string")
+    items = contamination.templates(bench, contamination.names_in_question, "item_id")
+    keyed = docs.select("text", F.col("doc_id").alias("text_key"))
+    places = contamination._places_of(keyed, contamination._question_outlines(items)).collect()
+    assert [(r.text_key, sorted(r.places)) for r in places] == [(1, list(range(2, 10)))]
+
+    found = contamination.contaminated(docs, bench).collect()
+    monkeypatch.setattr(contamination, "BROADCAST_ROWS", 0)
+    assert found == contamination.contaminated(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.reworded) for r in found] == [(1, 1, True)]
+
+
 def test_copies_of_questions_are_found_in_other_case_and_lines(spark):
     # A made-up question and documents.
     ask = "A train leaves the old station and Anna travels 120 km in 3 hours before Anna stops for lunch near the river bank"

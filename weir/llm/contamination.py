@@ -22,8 +22,10 @@ SHORTEST = 3
 PERCENT = 80
 BROADCAST_ROWS = 1_000_000
 
-#: A number, a word or a unit sign, with the end of the sentence or line before it, if any.
-TOKEN = r"(?:[.!?:\n]\s*+)?(?:[0-9]++(?:[.,:/][0-9]++)*+|\p{L}++|[%€$£°])"
+#: A number, a word or a unit sign.
+BARE_TOKEN = r"(?:[0-9]++(?:[.,:/][0-9]++)*+|\p{L}++|[%€$£°])"
+#: The same with the end of the sentence or line before it, if any.
+TOKEN = r"(?:[.!?:\n]\s*+)?" + BARE_TOKEN
 BREAK = " \t\n\x0b\x0c\r"
 SENTENCE_END = ".!?:" + BREAK
 #: One line feed may only wrap a sentence; an empty line ends it.
@@ -95,6 +97,11 @@ def names_in_question(tokens: str) -> Column:
     return F.transform(tokens, kind)
 
 
+def _pairs(left: Column, right: Column) -> Column:
+    """A hash for each element of ``left`` with each of ``right``."""
+    return F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
+
+
 def _with_names(window: Column, i: Column) -> Column:
     """The hash of the window at ``i``, and one for each way to read its capitalised words as names."""
 
@@ -102,18 +109,15 @@ def _with_names(window: Column, i: Column) -> Column:
         word, kind, name = F.get("hashes", at), F.get("kinds", at), F.xxhash64(F.lit(NAME))
         return F.when(kind == WORD, F.array(word)).when(kind == ONLY_NAME, F.array(name)).otherwise(F.array(word, name))
 
-    def joined(left: Column, right: Column) -> Column:
-        return F.flatten(F.transform(left, lambda a: F.transform(right, lambda b: F.xxhash64(a, b))))
-
-    found = reduce(joined, [readings(i + k) for k in range(WINDOW)])
+    found = reduce(_pairs, [readings(i + k) for k in range(WINDOW)])
     has_names = F.exists(F.slice("kinds", i + 1, F.lit(WINDOW)), lambda kind: kind != WORD)
     return F.when(has_names, F.concat(F.array(window), found)).otherwise(F.array(window))
 
 
 def templates(rows: DataFrame, names: Callable[[str], Column], *keys: str) -> DataFrame:
-    """Adds tokens and windows (hashes for each WINDOW template words) to the keys of rows with a text.
+    """Adds tokens and windows (a hash for each WINDOW template words, with names as words) to the keys of rows with a text.
 
-    A window has one hash with its names as words, and more if it has names.
+    ``_with_names`` gives the other hashes of a window that has names.
     Unfold them with an outer explode: the filter that Spark derives from an inner one would
     compute them again, for every token.
     """
@@ -121,8 +125,43 @@ def templates(rows: DataFrame, names: Callable[[str], Column], *keys: str) -> Da
     out = out.withColumns({"hashes": F.transform(_template("tokens"), lambda w: F.xxhash64(w)), "kinds": names("tokens")})
     unit = F.xxhash64(F.lit(UNIT))
     out = out.withColumn("kinds", F.zip_with("kinds", "hashes", lambda kind, word: F.when(word == unit, WORD).otherwise(kind)))
-    out = with_window_hashes(out, "hashes", WINDOW, "windows")
-    return out.withColumn("windows", F.transform("windows", _with_names))
+    return with_window_hashes(out, "hashes", WINDOW, "windows")
+
+
+def _outline(value: Column) -> Column:
+    """The hash of a lower-cased token, the same for all numbers and for all words that can be units."""
+    number, unit = F.xxhash64(F.lit(NUMBER)), F.xxhash64(F.lit(UNIT))
+    return F.when(_is_number(value), number).when(value.isin(*UNITS), unit).otherwise(F.xxhash64(value))
+
+
+def _question_outlines(items: DataFrame) -> DataFrame:
+    """Outlines of the questions' windows, with any of their tokens read as names."""
+    words = items.select(F.transform("tokens", lambda t: F.array(_outline(_value(t)), F.xxhash64(F.lit(NAME)))).alias("words"))
+
+    def window(i: Column) -> Column:
+        a, b, c, d, e = (F.get("words", i + k) for k in range(WINDOW))
+        return _pairs(_pairs(_pairs(a, b), _pairs(c, d)), e)  # in the order of with_window_hashes
+
+    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW))
+    return words.select(F.explode(F.flatten(F.transform(starts, window))).alias("outline")).distinct()
+
+
+def _places_of(keyed: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Where texts have one of the outlines, with capitalised words as names: text_key, places.
+
+    No other window can match a question. This takes one short look at each token, so that not all
+    readings of all windows have to be tried.
+    """
+
+    def outline(token: Column) -> Column:
+        lower = F.lower(token)
+        named = F.when(_is_capitalised(token), F.xxhash64(F.lit(NAME))).otherwise(_outline(lower))
+        return F.when(token == lower, _outline(token)).otherwise(named)
+
+    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(BARE_TOKEN), F.lit(0))
+    rows = with_window_hashes(keyed.select("text_key", F.transform(tokens, outline).alias("words")), "words", WINDOW, "windows")
+    rows = rows.select("text_key", F.posexplode_outer("windows").alias("p", "outline"))
+    return rows.join(F.broadcast(outlines), "outline", "left_semi").groupBy("text_key").agg(F.collect_set("p").alias("places"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -141,7 +180,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ids = saved(asked.select("item_id", "question").distinct(), "question-ids")
     items = templates(asked.dropDuplicates(["question"]), names_in_question, "question")
     items = items.withColumn("is_slot", F.zip_with("hashes", "kinds", lambda h, kind: h.isin(*slots) | (kind != WORD)))
-    questions = items.select("question", F.posexplode_outer("windows").alias("q", "forms"), "is_slot")
+    questions = items.select("question", F.posexplode_outer(F.transform("windows", _with_names)).alias("q", "forms"), "is_slot")
     questions = questions.select("question", "q", F.explode_outer("forms").alias("window"), "is_slot")
     worded = F.exists(F.slice("is_slot", F.col("q") + 1, F.lit(WINDOW)), lambda s: ~s)
     questions = saved(questions.where(worded).select("question", "q", "window"), "question-windows")
@@ -150,9 +189,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lookup = F.broadcast(questions) if small else questions
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    windows = templates(keyed, names_in_document, "doc_id", "text_key")
-    windows = windows.select("doc_id", "text_key", F.posexplode_outer("windows").alias("p", "forms"))
-    windows = windows.select("doc_id", "text_key", "p", F.explode_outer("forms").alias("window"))
+    outlines = saved(_question_outlines(items), "question-outlines")
+    if outlines.count() <= BROADCAST_ROWS:
+        places = saved(_places_of(keyed, outlines), "outline-places")
+        near = keyed.join(F.broadcast(places) if places.count() <= BROADCAST_ROWS else places, "text_key")
+        windows = templates(near, names_in_document, "doc_id", "text_key", "places")
+    else:
+        windows = templates(keyed, names_in_document, "doc_id", "text_key").withColumn("places", F.transform("windows", lambda _, p: p))
+    forms = F.transform("places", lambda p: F.struct(p.alias("p"), _with_names(F.get("windows", p), p).alias("forms")))
+    windows = windows.select("doc_id", "text_key", F.explode_outer(forms).alias("x"))
+    windows = windows.select("doc_id", "text_key", "x.p", F.explode_outer("x.forms").alias("window"))
     hits = windows.join(lookup, "window").select("doc_id", "text_key", "question", "p", "q", (F.col("p") - F.col("q")).alias("shift"))
     hits = saved(hits.distinct(), "window-hits")
     pair = ["text_key", "question"]
