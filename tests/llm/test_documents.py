@@ -8,6 +8,7 @@ from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,6 +217,22 @@ def test_any_tokenizer_gives_its_own_ids():
             assert encoder.encode(text or "") == array("I", ids).tobytes()
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 300, 1 << 23])
+def test_texts_encoded_together_get_their_own_ids(encoder, slice_bytes):
+    # Made up: other white space, composed letters and the tokenizer's own marks.
+    texts = [t for _, t in TEXTS] + ["a\x1cb c\xa0d", "e\u0301 \u0130", "<|endoftext|> a", "It's Été, 12.", None]
+    ids = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(encoder.encode_all(pa.array(texts), slice_bytes)) == [array("I", i).tobytes() for i in ids]
+
+
+def test_a_word_of_many_texts_is_looked_up_once(encoder, monkeypatch):
+    looked_up = []
+    ids_of = encoder._ids_of
+    monkeypatch.setattr(encoder, "_ids_of", lambda words: looked_up.extend(words) or ids_of(words))
+    list(encoder.encode_all(pa.array(["one two one", "two one"])))
+    assert sorted(looked_up) == ["one", "two"]
+
+
 def test_questions_are_found_with_other_values(spark):
     # Made-up questions and documents.
     ask = "A train leaves the old station and {} travels {} km in {} hours before {} stops for lunch near the river bank"

@@ -100,8 +100,8 @@ def write_token_files(
         end = np.array([END_ID], "<u4").tobytes()
         start, size, held = 0, 0, []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                held.append((doc_id, encoder.encode(text.as_py() or "") + end))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_all(batch["text"]), strict=True):
+                held.append((doc_id, ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= file_ids:
                     yield write_file(folder, part, start, held, block_ids)

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -17,7 +22,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 NORMAL_STEPS = ["NFC", "Replace", "Lowercase"]
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Texts of these characters alone are split here; for others libraries may differ in case and composition.
-PLAIN = regex.compile(r"[\t-\r\x20-\x7e\xa0-\u012f\u2010-\u2027\u20ac]*+")
+PLAIN = re.compile(r"[\t-\r\x20-\x7e\xa0-\u012f\u2010-\u2027\u20ac]*+")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -47,7 +52,7 @@ class WordEncoder:
     other tokenizer encodes whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 250_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -61,12 +66,43 @@ class WordEncoder:
         self.byte_chars = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(self._ids_of(text.split())) if self._is_plain(text) else self._whole(text)
+
+    def encode_all(self, texts: pa.Array, slice_bytes: int = 1 << 23) -> Iterator[bytes]:
+        """``encode`` for each text, missing ones as empty.
+
+        It takes slices of about ``slice_bytes`` and looks up each distinct word of a slice once.
+        """
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // slice_bytes)) + 1).tolist(), len(texts)]
+        for first, last in zip(cuts, cuts[1:], strict=False):
+            part = [t or "" for t in texts.slice(first, last - first).to_pylist()]
+            plain = [self._is_plain(t) for t in part]
+            by_word = self._by_word([t for t, p in zip(part, plain, strict=True) if p])
+            for text, is_plain in zip(part, plain, strict=True):
+                yield next(by_word) if is_plain else self._whole(text)
+
+    def _by_word(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        ends = np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64)
+        places = np.concatenate(([0], ends))[np.cumsum([0, *pc.list_value_length(split).to_pylist()])].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for start, end in zip(places, places[1:], strict=False):
+            yield data[start:end].tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        return self.by_word and PLAIN.fullmatch(text) is not None and not any(s in text for s in self.special)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
         known = self.words
         if len(known) > self.max_words:
             known.clear()
-        return b"".join([known.get(w) or self._learn(w) for w in text.split()])
+        return [known.get(w) or self._learn(w) for w in words]
 
     def _learn(self, word: str) -> bytes:
         """Ids of a run without white space: a plain word, a word with its full stop or comma, or any mix."""
